@@ -75,8 +75,12 @@ def _bits_hex_le(x: Column) -> Column:
     """16 hex digits of a double's IEEE bits in little-endian byte order."""
     bits = F.call_function("java_method", F.lit("java.lang.Double"),
                            F.lit("doubleToRawLongBits"), x)
-    be = F.lpad(F.conv(bits, 10, 16), 16, "0")
-    return F.concat(*[F.substring(be, 15 - 2 * i, 2) for i in range(8)])
+    return _swap_bytes(F.lpad(F.conv(bits, 10, 16), 16, "0"))
+
+
+def _swap_bytes(h16: Column) -> Column:
+    """Reverse the byte order of 16 hex digits (reverse, then swap digit pairs)."""
+    return F.regexp_replace(F.reverse(h16), "(.)(.)", "$2$1")
 
 
 def point_to_wkb(p: Column | str) -> Column:
@@ -87,7 +91,7 @@ def point_to_wkb(p: Column | str) -> Column:
 
 
 def _double_from_hex(h16: Column, little_endian: Column) -> Column:
-    be = F.when(little_endian, F.concat(*[F.substring(h16, 15 - 2 * i, 2) for i in range(8)])).otherwise(h16)
+    be = F.when(little_endian, _swap_bytes(h16)).otherwise(h16)
     bits = F.call_function("java_method", F.lit("java.lang.Long"), F.lit("parseUnsignedLong"),
                            be, F.lit(16))
     dbl = F.call_function("java_method", F.lit("java.lang.Double"), F.lit("longBitsToDouble"),

@@ -56,6 +56,7 @@ def radius_join(
     cell_m: float | None = None,
     distance_col: str | None = None,
     salt: int = 1,
+    equal: list[tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Inner join of ``probe`` and ``build`` rows whose points are at most
     ``meters`` apart on the sphere.
@@ -65,6 +66,9 @@ def radius_join(
     ``distance_col`` is given, the distance in metres is added under it.
     ``salt > 1`` spreads each probe cube over that many tasks, copying the
     build side as many times, for inputs where a few cubes are very dense.
+    ``equal`` lists extra ``(probe column, build column)`` pairs that must be
+    equal; they join the cube indices as equi-join keys, so a self-join on
+    "same name within 30 m" never compares rows with different names.
     """
     if meters < 0:
         raise ValueError("meters must be non-negative")
@@ -79,17 +83,20 @@ def radius_join(
 
     right = build.where(valid_point(build_point))
     for name, rng in zip(_CELL, _cell_ranges(F.col(build_point), cell, reach)):
-        right = right.withColumn(name, F.explode(rng))
+        right = right.withColumn("_b" + name, F.explode(rng))
 
     keys = list(_CELL)
     if salt > 1:
         # Deterministic salt from the probe row's point, so a retried task
         # sees the same split.
         left = left.withColumn("_salt", F.pmod(F.xxhash64(F.col(probe_point)), F.lit(salt)))
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)).cast("array<bigint>")))
+        right = right.withColumn("_b_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt - 1).cast("bigint"))))
         keys.append("_salt")
 
-    joined = left.join(right, keys, "inner")
+    cond = [F.col(k) == F.col("_b" + k) for k in keys]
+    for pc, bc in equal or []:
+        cond.append(F.col(pc) == F.col(bc))
+    joined = left.join(right, cond, "inner").drop(*["_b" + k for k in keys])
     dist = distance_m(F.col(probe_point), F.col(build_point))
     if distance_col:
         joined = joined.withColumn(distance_col, dist).where(F.col(distance_col) <= F.lit(meters))

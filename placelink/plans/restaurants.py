@@ -194,11 +194,22 @@ def match_rule(max_edits: int = MAX_NAME_EDITS) -> Column:
     """Accept a pair on equal clean names, equal SIRETs, a null inspection
     clean name or an edit distance of at most ``max_edits``. A comparison
     with null is not true."""
+    return match_rule_on(F.col("osm_clean_name"), F.col("alimconfiance_clean_name"),
+                         F.col("osm_siret"), F.col("alimconfiance_siret"),
+                         F.col("distance_name_label"), max_edits)
+
+
+def match_rule_on(osm_clean: Column, insp_clean: Column, osm_siret: Column, insp_siret: Column,
+                  distance: Column | None = None, max_edits: int = MAX_NAME_EDITS) -> Column:
+    """``match_rule`` on explicit columns; the edit distance is computed from
+    the clean names when not given."""
+    if distance is None:
+        distance = name_distance(osm_clean, insp_clean)
     rule = (
-        (F.col("osm_clean_name") == F.col("alimconfiance_clean_name"))
-        | (F.col("osm_siret") == F.col("alimconfiance_siret"))
-        | F.col("alimconfiance_clean_name").isNull()
-        | (F.col("distance_name_label") <= F.lit(max_edits))
+        (osm_clean == insp_clean)
+        | (osm_siret == insp_siret)
+        | insp_clean.isNull()
+        | (distance <= F.lit(max_edits))
     )
     return F.coalesce(rule, F.lit(False))
 
