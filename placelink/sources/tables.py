@@ -88,7 +88,8 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return posixpath.join(path, names[-1]) if names else None
 
 
-def write_version(df: DataFrame, path: str) -> str:
+def write_version(df: DataFrame, path: str, fmt: str = "parquet",
+                  options: dict[str, str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``path`` and commit it.
 
     The data lands in a fresh ``v-<time>-<id>`` folder and a commit marker of
@@ -99,7 +100,7 @@ def write_version(df: DataFrame, path: str) -> str:
     spark = df.sparkSession
     name = "v-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     target = posixpath.join(path, name)
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(target)
     fs.create_marker(spark, posixpath.join(path, _COMMITS, name))
     return target
 
