@@ -4,8 +4,9 @@ Nodes of the first kind carry comparable ids; every component's label is
 the smallest first-kind id in it. Each round sends labels across the edges
 both ways with two joins and two aggregations, so the work is distributed
 and grows with the edges; the loop stops when no label changes (one count
-per round) and takes about half the component diameter in rounds. Labels
-are checkpointed every few rounds to keep the plan short.
+per round) and takes about half the component diameter in rounds. The
+edges are checkpointed once and the labels every few rounds, which keeps
+each round's plan short and lets a lost executor recompute from files.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ def connected_components(
     """
     left = left_nodes.columns[0]
     right = [c for c in edges.columns if c != left][0]
-    labels = left_nodes.select(left, F.col(left).alias("label"))
+    # The inputs are read every round: write them to the checkpoint folder
+    # once, so each round scans them instead of recomputing their lineage.
+    edges = edges.checkpoint()
+    labels = left_nodes.select(left, F.col(left).alias("label")).checkpoint()
     for i in range(max_rounds):
         right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         back = edges.join(right_labels, right).groupBy(left).agg(F.min("label").alias("_via"))

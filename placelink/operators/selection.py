@@ -54,6 +54,12 @@ def ordering_key(df: DataFrame, order: Sequence[tuple[Column, bool]]) -> list[Co
     return fields
 
 
+def _plain_column_name(c: Column, df: DataFrame) -> str | None:
+    """Name of ``c`` when it is just a column of ``df``."""
+    name = df.select(c).columns[0]
+    return name if name in df.columns and str(c) == str(F.col(name)) else None
+
+
 def pick_one(
     df: DataFrame,
     keys: Sequence[str],
@@ -66,16 +72,27 @@ def pick_one(
     Rows equal in every ordering term are broken on the remaining columns,
     so the result is deterministic. ``where`` restricts the candidates of the
     pick without dropping keys from ``extra_aggs``; keys with no candidate get
-    a null pick and are removed.
+    a null pick and are removed. A column ordered ascending is carried once,
+    as its ordering term; only the others travel in a payload struct.
     """
     payload_cols = [c for c in df.columns if c not in keys]
-    rank = F.struct(*ordering_key(df, order), F.struct(*payload_cols).alias("_row"))
+    carried = {}
+    for i, (c, is_desc) in enumerate(order):
+        name = _plain_column_name(c, df)
+        if name and not is_desc and name in payload_cols and name not in carried:
+            carried[name] = f"_v{i}"
+    rest = [c for c in payload_cols if c not in carried]
+    rank = F.struct(*ordering_key(df, order), F.struct(*rest).alias("_row"))
     if where is not None:
         rank = F.when(where, rank)
     out = df.groupBy(*keys).agg(F.min(rank).alias("_pick"), *extra_aggs)
     out = out.where(F.col("_pick").isNotNull())
     extra_names = [a for a in out.columns if a not in keys and a != "_pick"]
-    return out.select(*keys, *[F.col("_pick._row")[c].alias(c) for c in payload_cols], *extra_names)
+    picked = [
+        (F.col("_pick")[carried[c]] if c in carried else F.col("_pick._row")[c]).alias(c)
+        for c in payload_cols
+    ]
+    return out.select(*keys, *picked, *extra_names)
 
 
 def latest_per_key(
