@@ -103,3 +103,17 @@ def radius_join(
     else:
         joined = joined.where(dist <= F.lit(meters))
     return joined.drop(*keys)
+
+
+def cell_counts(df: DataFrame, point: str, meters: float = 30.0, cell_m: float | None = None) -> DataFrame:
+    """Points per grid cube as the radius join sees them (probe side), with
+    the cube's first point for orientation. Dense cubes are where a join on
+    skewed data needs ``salt``."""
+    cell = float(cell_m) if cell_m else max(4.0 * meters, 1.0)
+    rows = df.where(valid_point(point))
+    for name, c in zip(_CELL, _cells(F.col(point), cell)):
+        rows = rows.withColumn(name, c)
+    return rows.groupBy(*_CELL).agg(
+        F.count(F.lit(1)).alias("points"),
+        F.min(F.struct(F.col(point)["lat"].alias("lat"), F.col(point)["lon"].alias("lon"))).alias("_p"),
+    ).select(*_CELL, "points", F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat"))

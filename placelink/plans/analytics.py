@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placelink.operators.components import connected_components
-from placelink.operators.radius_join import radius_join
+from placelink.operators.radius_join import cell_counts, radius_join
 from placelink.operators.selection import asc, desc, pick_one
 from placelink.plans import linkage as L
 from placelink.plans import restaurants as R
@@ -257,3 +257,36 @@ def approx_rating_quantiles_by_department_job(spark: SparkSession, root: str) ->
 def approx_establishments_per_commune_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_establishments_per_commune(L.staged_inspections(spark, root))
 
+
+
+# ------------------------------------------------------------ added reports
+
+def dense_cells(inspections: DataFrame, places: DataFrame, top: int = 100) -> DataFrame:
+    """The ``top`` densest radius-join cubes of each side (a top-k report)."""
+    parts = []
+    for side, df, point in (("inspection", inspections, "geores"), ("place", places, "meta_geo_point")):
+        counts = cell_counts(df, point).select(F.lit(side).alias("side"), "*")
+        parts.append(counts.orderBy(F.col("points").desc(), "_cell_x", "_cell_y", "_cell_z").limit(top))
+    out = parts[0].unionByName(parts[1])
+    return out.select("side", F.col("_cell_x").alias("cell_x"), F.col("_cell_y").alias("cell_y"),
+                      F.col("_cell_z").alias("cell_z"), "points", "lon", "lat")
+
+
+def inspection_results_by_month(inspections: DataFrame) -> DataFrame:
+    """Per department and month: restaurant inspections per grade and the
+    grade's share of the month's inspections."""
+    rows = inspections.where(F.col("date_inspection").isNotNull()).select(
+        "dep_code", F.trunc("date_inspection", "MM").alias("month"),
+        F.col("app_code_synthese_eval_sanit").alias("grade"))
+    counts = rows.groupBy("dep_code", "month", "grade").agg(F.count(F.lit(1)).alias("inspections"))
+    totals = counts.groupBy("dep_code", "month").agg(F.sum("inspections").alias("_total"))
+    return counts.join(totals, ["dep_code", "month"]).select(
+        "dep_code", "month", "grade", "inspections", (F.col("inspections") / F.col("_total")).alias("share"))
+
+
+def dense_cells_job(spark: SparkSession, root: str) -> DataFrame:
+    return dense_cells(L.prepared_inspections(spark, root), L.prepared_places(spark, root))
+
+
+def inspection_results_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return inspection_results_by_month(L.prepared_inspections(spark, root))

@@ -202,3 +202,14 @@ select 'siret', e.siret, min(r.b) from edges e join reach r on r.a = e.place gro
 GRADE_DISTRIBUTION_BY_DEPARTMENT_SQL = f"""with m as ({RESTAURANT_MART_LATEST_RATINGS_SQL})
 select dep_name, app_code_synthese_eval_sanit, count(*) as entities from m group by all
 """
+
+INSPECTION_RESULTS_BY_MONTH_SQL = f"""with ac as ({PREPARE_INSPECTIONS_SQL}),
+c as (
+  select dep_code, cast(date_trunc('month', date_inspection) as date) as month,
+    app_code_synthese_eval_sanit as grade, count(*) as inspections
+  from ac where date_inspection is not null group by all
+)
+select dep_code, month, grade, inspections,
+  inspections / sum(inspections) over (partition by dep_code, month) as share
+from c
+"""

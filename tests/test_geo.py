@@ -105,3 +105,23 @@ def test_distance_matches_formula(spark):
     df = spark.createDataFrame([(p, q)], f"p {POINT}, q {POINT}")
     d = df.select(distance_m("p", "q")).first()[0]
     assert abs(d - haversine(p, q)) < 1e-9 and abs(d - 11.12) < 0.01
+
+
+def test_cell_counts_match_python_cells(spark):
+    from collections import Counter
+
+    from placelink.operators.radius_join import cell_counts
+
+    rng = random.Random(11)
+    pts = _random_points(rng, 300, (2.35, 48.85), 0.003) + [(2.35, 48.85)] * 40
+    df = spark.createDataFrame([(p,) for p in pts] + [(None,)], f"p {POINT}")
+
+    def cube(lon, lat):
+        la, lo = math.radians(lat), math.radians(lon)
+        xyz = (EARTH_RADIUS_M * math.cos(la) * math.cos(lo), EARTH_RADIUS_M * math.cos(la) * math.sin(lo),
+               EARTH_RADIUS_M * math.sin(la))
+        return tuple(math.floor(v / 120.0) for v in xyz)
+
+    want = Counter(cube(*p) for p in pts)
+    got = {(r["_cell_x"], r["_cell_y"], r["_cell_z"]): r["points"] for r in cell_counts(df, "p").collect()}
+    assert got == dict(want)

@@ -63,6 +63,7 @@ CASES = {
     "entity_clusters": (A.entity_clusters_job, AS.ENTITY_CLUSTERS_SQL),
     "grade_distribution_by_department": (A.grade_distribution_by_department_job,
                                          AS.GRADE_DISTRIBUTION_BY_DEPARTMENT_SQL),
+    "inspection_results_by_month": (A.inspection_results_by_month_job, AS.INSPECTION_RESULTS_BY_MONTH_SQL),
     "land_snapshot": (RF.land_snapshot_job, RS.LAND_SNAPSHOT_SQL),
     "refresh_inspections": (RF.refresh_inspections_job, RS.REFRESH_INSPECTIONS_SQL),
     "upsert_places": (RF.upsert_places_job, RS.UPSERT_PLACES_SQL),
