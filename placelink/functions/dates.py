@@ -28,6 +28,11 @@ def month_start(as_of: dt.date | str) -> dt.date:
     return d.replace(day=1)
 
 
+def date_label(value: dt.date | str) -> str:
+    """``YYYY-MM-DD`` label of a run date, as used for snapshot partitions."""
+    return as_date(value).isoformat()
+
+
 def ntz_literal(value: dt.datetime | dt.date | str) -> Column:
     """A zone-less timestamp literal, read the same under any session zone."""
     if isinstance(value, dt.datetime):

@@ -57,6 +57,8 @@ def radius_join(
     distance_col: str | None = None,
     salt: int = 1,
     equal: list[tuple[str, str]] | None = None,
+    rows_per_task: int | None = None,
+    max_hot_cells: int = 10_000,
 ) -> DataFrame:
     """Inner join of ``probe`` and ``build`` rows whose points are at most
     ``meters`` apart on the sphere.
@@ -69,6 +71,13 @@ def radius_join(
     ``equal`` lists extra ``(probe column, build column)`` pairs that must be
     equal; they join the cube indices as equi-join keys, so a self-join on
     "same name within 30 m" never compares rows with different names.
+
+    ``rows_per_task`` splits only the hot cubes: probe rows are counted per
+    cube (combined map-side), and each of the ``max_hot_cells`` densest cubes
+    above ``rows_per_task`` rows is spread over ``ceil(rows / rows_per_task)``
+    buckets, with the build rows of that cube copied to each bucket. The hot
+    list is broadcast and holds at most ``max_hot_cells`` rows; cubes beyond
+    it are joined unsplit, so results never depend on it.
     """
     if meters < 0:
         raise ValueError("meters must be non-negative")
@@ -86,7 +95,22 @@ def radius_join(
         right = right.withColumn("_b" + name, F.explode(rng))
 
     keys = list(_CELL)
-    if salt > 1:
+    if rows_per_task:
+        counts = left.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("_rows"))
+        hot = (counts.where(F.col("_rows") > F.lit(rows_per_task))
+               .orderBy(F.col("_rows").desc()).limit(max_hot_cells)
+               .select(*_CELL, F.ceil(F.col("_rows") / F.lit(rows_per_task)).alias("_buckets")))
+        hot = F.broadcast(hot)
+        left = left.join(hot, list(_CELL), "left").withColumn(
+            "_salt", F.when(F.col("_buckets").isNull(), F.lit(0).cast("bigint")).otherwise(
+                F.pmod(F.xxhash64(*[F.col(c) for c in probe.columns]), F.col("_buckets")))).drop("_buckets")
+        bhot = hot.select(*[F.col(c).alias("_b" + c) for c in _CELL], "_buckets")
+        right = right.join(bhot, ["_b" + c for c in _CELL], "left").withColumn(
+            "_b_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                            F.coalesce(F.col("_buckets"), F.lit(1)).cast("bigint") - 1))
+        ).drop("_buckets")
+        keys.append("_salt")
+    elif salt > 1:
         # Deterministic salt from the probe row's point, so a retried task
         # sees the same split.
         left = left.withColumn("_salt", F.pmod(F.xxhash64(F.col(probe_point)), F.lit(salt)))

@@ -103,6 +103,12 @@ def tripadvisor_worklist(mart: DataFrame, search_log: DataFrame, as_of: dt.date
     return rows.select("osm_name", lat.alias("latitude"), lon.alias("longitude"), "meta_osm_id", "ranking")
 
 
+def order_worklist(rows: DataFrame) -> DataFrame:
+    """Worklist rows in calling order (rank, then id). Only the final output
+    needs an order; sorting inside the plan would be dropped by Catalyst."""
+    return rows.orderBy("ranking", "meta_osm_id")
+
+
 def text_search_requests(google_worklist_rows: DataFrame) -> DataFrame:
     """One request text per id: name, street, postal code and town joined by
     spaces, nulls skipped; the smallest text when an id has several."""

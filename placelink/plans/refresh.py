@@ -217,7 +217,10 @@ def place_changes(registry: DataFrame, export: DataFrame, key: str = "meta_osm_i
     rows = both.groupBy(*cols).agg(F.min("_side").alias("_lo"), F.max("_side").alias("_hi"))
     row_diff = rows.groupBy(key).agg(F.count_if(F.col("_lo") == F.col("_hi")).alias("_one_sided_rows"))
     others = [c for c in cols if c != key]
-    cells = both.select(key, "_side", F.explode(F.array(*[
+    # Only keys whose row sets differ can have changed columns; the others
+    # skip the per-cell comparison.
+    differing = row_diff.where(F.col("_one_sided_rows") > 0).select(key)
+    cells = both.join(differing, key, "left_semi").select(key, "_side", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"),
                  F.to_json(F.struct(F.col(c).alias("v")), {"ignoreNullFields": "false"}).alias("value"))
         for c in others])).alias("_cell"))

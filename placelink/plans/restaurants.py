@@ -84,6 +84,10 @@ PLACE_TYPES = ("restaurant", "fast_food")
 MATCH_RADIUS_M = 30.0
 MAX_NAME_EDITS = 3
 
+# Probe rows per task above which a radius-join cube is split (see
+# ``radius_join``); AQE's skew handling covers skewed partitions too.
+HOT_CELL_ROWS = 1_000_000
+
 
 # ---------------------------------------------------------------- staging
 
@@ -175,7 +179,7 @@ def candidate_pairs(
         F.col("meta_geo_point").alias("geo_osm"),
         "type", "stars", "meta_osm_id",
     )
-    pairs = radius_join(insp, plc, "geo_alimconfiance", "geo_osm", meters)
+    pairs = radius_join(insp, plc, "geo_alimconfiance", "geo_osm", meters, rows_per_task=HOT_CELL_ROWS)
     pairs = pairs.withColumn(
         "distance_name_label", name_distance("osm_clean_name", "alimconfiance_clean_name")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placelink.functions.dates import as_date
+from placelink.functions.dates import as_date, date_label
 from placelink.sources import fs
 
 # Schema of every response log: key, payload, UTC wall-clock call time.
@@ -57,9 +57,8 @@ def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
 def land_snapshot(df: DataFrame, root: str, dataset: str, snapshot_date: dt.date | str) -> str:
     """Keep a dated copy of an export under ``<root>/<dataset>``, partitioned
     by ``snapshot_date``. Rerunning a date replaces that date only."""
-    day = as_date(snapshot_date)
     path = posixpath.join(root, dataset)
-    (df.withColumn("snapshot_date", F.lit(day.isoformat()).cast("date"))
+    (df.withColumn("snapshot_date", F.lit(date_label(snapshot_date)).cast("date"))
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("snapshot_date")
@@ -72,7 +71,7 @@ def read_snapshot(spark: SparkSession, root: str, dataset: str,
     """Read all snapshots of ``dataset``, or one date (partition-pruned)."""
     df = spark.read.parquet(posixpath.join(root, dataset))
     if snapshot_date is not None:
-        df = df.where(F.col("snapshot_date") == F.lit(as_date(snapshot_date).isoformat()).cast("date"))
+        df = df.where(F.col("snapshot_date") == F.lit(date_label(snapshot_date)).cast("date"))
     return df
 
 

@@ -125,3 +125,19 @@ def test_cell_counts_match_python_cells(spark):
     want = Counter(cube(*p) for p in pts)
     got = {(r["_cell_x"], r["_cell_y"], r["_cell_z"]): r["points"] for r in cell_counts(df, "p").collect()}
     assert got == dict(want)
+
+
+def test_radius_join_splits_hot_cells(spark):
+    """A cube holding a large share of the probe rows is split over buckets
+    and the result still equals the brute-force pairs."""
+    rng = random.Random(5)
+    hot = [(2.35, 48.85)] * 50 + _random_points(rng, 150, (2.35, 48.85), 0.0002)
+    cold = _random_points(rng, 100, (2.36, 48.86), 0.001)
+    left = hot + cold
+    right = _random_points(rng, 80, (2.35, 48.85), 0.0004) + [(2.35, 48.85)] * 3
+    ldf = spark.createDataFrame([(i, p) for i, p in enumerate(left)], f"i long, p {POINT}")
+    rdf = spark.createDataFrame([(j, q) for j, q in enumerate(right)], f"j long, q {POINT}")
+    out = radius_join(ldf, rdf, "p", "q", 30.0, rows_per_task=20, max_hot_cells=3)
+    got = sorted(map(tuple, out.select("i", "j").collect()))
+    want = sorted((i, j) for i, p in enumerate(left) for j, q in enumerate(right) if haversine(p, q) <= 30.0)
+    assert len(want) > 1000 and got == want
