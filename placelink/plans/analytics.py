@@ -281,9 +281,10 @@ def inspection_results_by_month(inspections: DataFrame) -> DataFrame:
         "dep_code", F.trunc("date_inspection", "MM").alias("month"),
         F.col("app_code_synthese_eval_sanit").alias("grade"))
     counts = rows.groupBy("dep_code", "month", "grade").agg(F.count(F.lit(1)).alias("inspections"))
-    totals = counts.groupBy("dep_code", "month").agg(F.sum("inspections").alias("_total"))
-    return counts.join(totals, ["dep_code", "month"]).select(
-        "dep_code", "month", "grade", "inspections", (F.col("inspections") / F.col("_total")).alias("share"))
+    # A window over the aggregated rows (a few per department and month)
+    # groups null departments together, as the counts do.
+    total = F.sum("inspections").over(Window.partitionBy("dep_code", "month"))
+    return counts.select("dep_code", "month", "grade", "inspections", (F.col("inspections") / total).alias("share"))
 
 
 def dense_cells_job(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placelink.functions.dates import as_date, date_label
+from placelink.functions.dates import date_label
 from placelink.sources import fs
 
 # Schema of every response log: key, payload, UTC wall-clock call time.
