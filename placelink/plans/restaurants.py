@@ -85,8 +85,10 @@ MATCH_RADIUS_M = 30.0
 MAX_NAME_EDITS = 3
 
 # Probe rows per task above which a radius-join cube is split (see
-# ``radius_join``); AQE's skew handling covers skewed partitions too.
-HOT_CELL_ROWS = 1_000_000
+# ``radius_join``). Off by default: counting cubes re-reads the probe side,
+# and adaptive execution's skew-join handling already splits hot partitions.
+# Set it when the probe side is a materialised table.
+HOT_CELL_ROWS: int | None = None
 
 
 # ---------------------------------------------------------------- staging
@@ -156,6 +158,7 @@ def candidate_pairs(
     places: DataFrame,
     meters: float = MATCH_RADIUS_M,
     with_wkb: bool = True,
+    hot_cell_rows: int | None = HOT_CELL_ROWS,
 ) -> DataFrame:
     """Every prepared inspection and prepared place within ``meters``.
 
@@ -179,7 +182,7 @@ def candidate_pairs(
         F.col("meta_geo_point").alias("geo_osm"),
         "type", "stars", "meta_osm_id",
     )
-    pairs = radius_join(insp, plc, "geo_alimconfiance", "geo_osm", meters, rows_per_task=HOT_CELL_ROWS)
+    pairs = radius_join(insp, plc, "geo_alimconfiance", "geo_osm", meters, rows_per_task=hot_cell_rows)
     pairs = pairs.withColumn(
         "distance_name_label", name_distance("osm_clean_name", "alimconfiance_clean_name")
     )
