@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.functions.geo import EARTH_RADIUS_M, cartesian, distance_m, valid_point
+from placelink.functions.geo import cartesian, distance_m, valid_point
 
 # Slack added to the search box, in metres, against floating-point rounding.
 SLACK_M = 0.001

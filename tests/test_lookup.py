@@ -1,7 +1,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 import golden
 from placelink.operators.lookup import lookup, successful
