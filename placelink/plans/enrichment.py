@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelink.functions import payloads as P
@@ -18,6 +18,7 @@ from placelink.functions.dates import month_of, month_start, ntz_literal
 from placelink.functions.geo import rounded_lat_lon
 from placelink.functions.text import clean_name, decimal_text, join_present, name_distance, url_quote
 from placelink.operators.selection import top_k_with_ties
+from placelink.operators.sequence import hour_bucket, last_marked_before, previous_value
 
 GOOGLE_QUOTA = 5000
 TRIPADVISOR_QUOTA = 2375
@@ -194,14 +195,13 @@ def google_ratings_with_response(text_search_log: DataFrame) -> DataFrame:
 
 def rating_changes(ratings_with_response: DataFrame) -> DataFrame:
     """Successive fetches of an id whose extracted rating changed (null is a
-    value: 4.5 to null is a change, null to null is not)."""
-    w = Window.partitionBy("meta_osm_id").orderBy("created_at", "response")
-    prev = F.lag("google_rating").over(w)
-    has_prev = F.lag(F.lit(1)).over(w).isNotNull()
-    out = ratings_with_response.select(
-        "meta_osm_id", "created_at", prev.alias("previous_rating"), F.col("google_rating").alias("rating"),
-        has_prev.alias("_has_prev"))
-    return out.where(F.col("_has_prev") & ~F.col("previous_rating").eqNullSafe(F.col("rating"))).drop("_has_prev")
+    value: 4.5 to null is a change, null to null is not). Fetches are ordered
+    by time, then response text; hot ids are split by hour."""
+    rows = previous_value(ratings_with_response, "meta_osm_id", ["created_at", "response"], "google_rating",
+                          hour_bucket("created_at"), out="previous_rating")
+    changed = F.col("has_previous") & ~F.col("previous_rating").eqNullSafe(F.col("google_rating"))
+    return rows.where(changed).select("meta_osm_id", "created_at", "previous_rating",
+                                      F.col("google_rating").alias("rating"))
 
 
 def display_name_mismatch(latest_google: DataFrame, staged_places: DataFrame, max_edits: int = 3) -> DataFrame:
@@ -218,8 +218,8 @@ def display_name_mismatch(latest_google: DataFrame, staged_places: DataFrame, ma
 
 def misfiled_details(search_log: DataFrame, details_log: DataFrame) -> DataFrame:
     """Details responses not backed by the first hit of the latest preceding
-    location search of the same id (an as-of join done as one window over
-    both logs, partitioned by id)."""
+    location search of the same id: an as-of join done as an ordered scan
+    over both logs per id (split by hour, so a hot id is not one task)."""
     s = search_log.select(
         "meta_osm_id", "created_at", F.lit(0).alias("_kind"),
         F.struct(F.col("created_at").alias("at"),
@@ -229,9 +229,9 @@ def misfiled_details(search_log: DataFrame, details_log: DataFrame) -> DataFrame
         "meta_osm_id", "created_at", F.lit(1).alias("_kind"),
         F.lit(None).cast("struct<at:timestamp_ntz,loc:string>").alias("_search"),
         P.top_level_location_id(P.document("response")).alias("details_location_id"))
-    w = (Window.partitionBy("meta_osm_id").orderBy("created_at", "_kind", F.col("_search.loc").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = s.unionByName(d).withColumn("_prev", F.last("_search", ignorenulls=True).over(w))
+    both = last_marked_before(
+        s.unionByName(d), "meta_osm_id", ["created_at", "_kind", F.col("_search.loc").asc_nulls_first()],
+        "_search", hour_bucket("created_at"), out="_prev")
     out = both.where(F.col("_kind") == 1).select(
         "meta_osm_id", "created_at", "details_location_id",
         F.col("_prev.loc").alias("search_location_id"), F.col("_prev.at").alias("search_created_at"))
