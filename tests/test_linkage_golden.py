@@ -97,3 +97,24 @@ def test_tripadvisor_worklist_rounds_coordinates(spark):
     rows = X.tripadvisor_worklist(mart, details, dt.date(2024, 12, 1), 2).collect()
     assert sorted((r["meta_osm_id"], r["latitude"], r["longitude"], r["ranking"]) for r in rows) == [
         (1, 48.8, 2.35, 1), (1, 48.8, 2.35, 1)]
+
+
+def test_mart_does_not_depend_on_partitioning(spark):
+    import oracle
+    from conftest import data_dir
+    from placelink.plans import linkage as L
+
+    folder = data_dir("odd")
+    results = []
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled",
+                                          "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        for parts, adaptive, broadcast in (("3", "true", "-1"), ("17", "false", "10485760")):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+            results.append(oracle.spark_rows(L.restaurant_mart(spark, folder)))
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert results[0] == results[1] and sum(results[0].values()) > 0
