@@ -38,7 +38,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a Parquet table delivered as a file or folder, or written by this
     library (a versioned table is read at its current version)."""
     path = table_path(spark, root, name)
-    return spark.read.parquet(current_version(spark, path) or path)
+    return spread(spark.read.parquet(current_version(spark, path) or path))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a small input over the cluster's cores.
+
+    A file with one row group is read by one task, which would then clean
+    and stage every row alone. When the scan yields fewer partitions than
+    the session's default parallelism, rows are dealt round-robin over that
+    many partitions; large inputs keep their file splits and no shuffle.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
