@@ -137,8 +137,10 @@ def nearby_duplicate_places(places: DataFrame, meters: float = R.MATCH_RADIUS_M)
     The clean name is an equi-join key next to the grid cells, so only
     same-name rows are compared.
     """
+    # Repeated rows of one id add nothing to "smallest distance per id pair",
+    # so each (id, name, point) enters the self-join once.
     base = places.where(F.col("meta_osm_id").isNotNull() & F.col("meta_geo_point").isNotNull()
-                        & (F.col("clean_name") != "")).select("meta_osm_id", "clean_name", "meta_geo_point")
+                        & (F.col("clean_name") != "")).select("meta_osm_id", "clean_name", "meta_geo_point").distinct()
     a = base.select(F.col("meta_osm_id").alias("id_a"), F.col("clean_name"), F.col("meta_geo_point").alias("_pa"))
     b = base.select(F.col("meta_osm_id").alias("id_b"), F.col("clean_name").alias("_b_name"),
                     F.col("meta_geo_point").alias("_pb"))

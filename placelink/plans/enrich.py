@@ -26,7 +26,8 @@ from placelink.sources import fs
 from placelink.sources.archive import archive_responses
 from placelink.sources.tables import RESPONSE_LOG_SCHEMA, current_version, write_version
 
-# Fields asked of the map search (sent as the field mask with each call).
+# Fields a map-search ``fetch`` asks for (its response field mask); the
+# rating extraction reads rating, userRatingCount and displayName.text.
 TEXT_SEARCH_FIELDS = "places.displayName,places.rating,places.userRatingCount,places.formattedAddress"
 
 LOGS = {"google": [L.TEXT_SEARCH_LOG], "tripadvisor": [L.LOCATION_SEARCH_LOG, L.LOCATION_DETAILS_LOG]}
@@ -101,7 +102,11 @@ def resume(spark: SparkSession, work: str, provider: str) -> int:
 
 def google_enrichment(spark: SparkSession, mart: DataFrame, work: str, fetch: Fetch, run_date: dt.date | str,
                       quota: int = X.GOOGLE_QUOTA, calls_per_second: float = 10.0, tasks: int = 4) -> DataFrame:
-    """One monthly map-search run; returns the run's written responses."""
+    """One monthly map-search run; returns the run's written responses.
+
+    Each request is the JSON body ``{"textQuery": ...}``; ``fetch`` sends it
+    with ``TEXT_SEARCH_FIELDS`` as the field mask and its own credentials.
+    """
     resume(spark, work, "google")
     run_id = _run_id()
     log = read_run_log(spark, work, L.TEXT_SEARCH_LOG)
