@@ -324,26 +324,24 @@ def extract_tripadvisor_ratings(log: DataFrame) -> DataFrame:
     )
 
 
+GOOGLE_RATING_FIELDS = ["created_at", "google_rating", "google_nb_rating", "google_display_name"]
+
+
+def latest_google_key() -> Column:
+    """Ordering struct whose ``max`` is an id's latest map rating: latest
+    call, then larger rating, count and display name, nulls last (a not-null
+    flag precedes each value)."""
+    parts = []
+    for i, c in enumerate(GOOGLE_RATING_FIELDS):
+        parts += [F.col(c).isNotNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
+    return F.struct(*parts)
+
+
 def latest_google_rating(ratings: DataFrame) -> DataFrame:
-    """Each id's most recent extracted map rating; ties on time go to the
-    larger rating, count, then display name (nulls last)."""
-    order = [desc("created_at"), desc("google_rating"), desc("google_nb_rating")]
-    keyed = ratings.where(F.col("meta_osm_id").isNotNull())
-    return _pick_latest_with_text(keyed, order, "google_display_name")
-
-
-def _pick_latest_with_text(df: DataFrame, order: list, text_col: str) -> DataFrame:
-    # Strings cannot be negated, so the descending text term is the largest
-    # text, chosen with max over the not-null flag and the text.
-    fields = []
-    for i, (c, _) in enumerate(order):
-        fields += [c.isNotNull().alias(f"_n{i}"), c.alias(f"_v{i}")]
-    fields += [F.col(text_col).isNotNull().alias("_nt"), F.col(text_col).alias("_vt")]
-    payload = [c for c in df.columns if c != "meta_osm_id"]
-    best = df.groupBy("meta_osm_id").agg(
-        F.max(F.struct(*fields, F.struct(*payload).alias("_row"))).alias("_pick")
-    )
-    return best.select("meta_osm_id", *[F.col("_pick._row")[c].alias(c) for c in payload])
+    """Each id's most recent extracted map rating (see ``latest_google_key``)."""
+    best = ratings.where(F.col("meta_osm_id").isNotNull()).groupBy("meta_osm_id").agg(
+        F.max(latest_google_key()).alias("_m"))
+    return best.select("meta_osm_id", *[F.col(f"_m._v{i}").alias(c) for i, c in enumerate(GOOGLE_RATING_FIELDS)])
 
 
 def latest_tripadvisor_rating(ratings: DataFrame) -> DataFrame:

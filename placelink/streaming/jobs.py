@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,12 +49,13 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start(df: DataFrame, checkpoint: str, available_now: bool, **kw):
-    writer = df.writeStream.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    for k, v in kw.items():
-        writer = getattr(writer, k)(*v) if isinstance(v, tuple) else getattr(writer, k)(v)
-    return writer.start()
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+
+
+def _start_merge(df: DataFrame, checkpoint: str, available_now: bool, table: str, keys: list[str]) -> StreamingQuery:
+    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode("update")
+    return _trigger(writer, available_now).foreachBatch(merge_by_key(table, keys)).start()
 
 
 # --------------------------------------------------------------- staging
@@ -63,7 +64,8 @@ def stream_inspection_staging(source: DataFrame, sink: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
     """Stage each arriving inspection row and append it to the staged table."""
     staged = R.stage_inspections(source.select(*R.INSPECTION_COLUMNS))
-    return _start(staged, checkpoint, available_now, format="parquet", outputMode="append", option=("path", sink))
+    writer = staged.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, available_now).format("parquet").option("path", sink).start()
 
 
 # ------------------------------------------------- keyed merge into table
@@ -88,25 +90,11 @@ def read_merged(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
     return spark.read.parquet(current) if current else spark.createDataFrame([], empty_schema)
 
 
-def _latest_google_key() -> Column:
-    # Latest call first; on equal times the larger rating, count, then name
-    # (nulls last), as a max over flags and values.
-    parts = []
-    for i, c in enumerate(["created_at", "google_rating", "google_nb_rating", "google_display_name"]):
-        parts += [F.col(c).isNotNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
-    return F.struct(*parts)
-
-
 def stream_google_ratings(log: DataFrame, table: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep each id's latest extracted map rating current in ``table``."""
-    ratings = R.extract_google_ratings(log).where(F.col("meta_osm_id").isNotNull())
-    latest = ratings.groupBy("meta_osm_id").agg(F.max(_latest_google_key()).alias("_m")).select(
-        "meta_osm_id",
-        F.col("_m._v0").alias("created_at"), F.col("_m._v1").alias("google_rating"),
-        F.col("_m._v2").alias("google_nb_rating"), F.col("_m._v3").alias("google_display_name"))
-    return _start(latest, checkpoint, available_now, outputMode="update",
-                  foreachBatch=merge_by_key(table, ["meta_osm_id"]))
+    latest = R.latest_google_rating(R.extract_google_ratings(log))
+    return _start_merge(latest, checkpoint, available_now, table, ["meta_osm_id"])
 
 
 def stream_response_archive(log: DataFrame, table: str, checkpoint: str,
@@ -116,8 +104,7 @@ def stream_response_archive(log: DataFrame, table: str, checkpoint: str,
         "meta_osm_id", "created_at", document("response").alias("response"))
     latest = rows.groupBy("meta_osm_id").agg(F.max(F.struct("created_at", "response")).alias("_m")).select(
         "meta_osm_id", F.col("_m.created_at").alias("created_at"), F.col("_m.response").alias("response"))
-    return _start(latest, checkpoint, available_now, outputMode="update",
-                  foreachBatch=merge_by_key(table, ["meta_osm_id"]))
+    return _start_merge(latest, checkpoint, available_now, table, ["meta_osm_id"])
 
 
 def stream_seen_ids(logs: dict[str, DataFrame], run_date: dt.date | str, table: str, checkpoint: str,
@@ -128,8 +115,7 @@ def stream_seen_ids(logs: dict[str, DataFrame], run_date: dt.date | str, table:
         part = X.month_to_date(log, run_date).select(F.lit(provider).alias("provider"), "meta_osm_id")
         tagged = part if tagged is None else tagged.unionByName(part)
     seen = tagged.groupBy("provider", "meta_osm_id").agg(F.count(F.lit(1)).alias("calls"))
-    return _start(seen, checkpoint, available_now, outputMode="update",
-                  foreachBatch=merge_by_key(table, ["provider", "meta_osm_id"]))
+    return _start_merge(seen, checkpoint, available_now, table, ["provider", "meta_osm_id"])
 
 
 def quota_from_seen(spark: SparkSession, seen: DataFrame, quotas: dict[str, int]) -> DataFrame:
