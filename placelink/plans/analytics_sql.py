@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data checks and linkage reports.
+"""Expected-result SQL (DuckDB dialect) for the data checks and linkage reports.
 
 Written the plain way: correlated ``EXISTS`` for match status, window
 ranking for nearest and latest rows, a recursive reachability query for

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the linkage jobs.
+"""Expected-result SQL (DuckDB dialect) for the linkage jobs.
 
 Each constant states, the plain way, what the job of the same name returns
 over tables registered as views under their own names. They are written

@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the enrichment-planning and log jobs,
-at their default run date (month start 2025-01-01, reference time
+"""Expected-result SQL (DuckDB dialect) for the enrichment-planning and log jobs,
+at their default run date (month start 2025-01-01, as-of time
 2025-01-20). Written the plain way: ``NOT IN`` and ``RANK()`` over the whole
 mart, ``LAG`` over each id, a correlated latest search.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the table-writing runs, at their
+"""Expected-result SQL (DuckDB dialect) for the table-writing runs, at their
 default run date 2025-01-20: what each run's output table holds."""
 
 from __future__ import annotations

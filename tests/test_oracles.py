@@ -1,4 +1,4 @@
-"""Each job against its reference SQL over the shared test tables."""
+"""Each job against its expected-result SQL over the shared test tables."""
 
 import pytest
 
@@ -95,7 +95,7 @@ select count(*) from (
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_expected_sql(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     if name in MERGING and con.execute(CONFLICTING_KEYS_SQL).fetchone()[0] > 0:
