@@ -162,7 +162,9 @@ def siret_conflicts(accepted: DataFrame) -> DataFrame:
 def entity_clusters(accepted: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Connected components of places and SIRETs linked by accepted pairs;
     each node's cluster is the smallest place id of its component."""
-    rows = accepted.select("meta_osm_id", "alimconfiance_siret")
+    # Nodes and edges both come from the distinct (id, SIRET) rows, written
+    # to the checkpoint folder once so the accepted pairs are computed once.
+    rows = accepted.select("meta_osm_id", "alimconfiance_siret").distinct().checkpoint()
     places = rows.where(F.col("meta_osm_id").isNotNull()).select(F.col("meta_osm_id").alias("place")).distinct()
     edges = rows.where(F.col("meta_osm_id").isNotNull() & F.col("alimconfiance_siret").isNotNull()
                        & (F.col("alimconfiance_siret") != "")).select(
