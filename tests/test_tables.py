@@ -2,6 +2,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import golden
@@ -117,3 +119,36 @@ def test_stars_text_stages_leniently(spark):
     _, places, _, _ = golden.tables(spark)
     staged = R.stage_places(places.withColumn("stars", F.lit("3S")))
     assert staged.where(F.col("stars").isNotNull()).count() == 0
+
+
+def _model_merge(target, source):
+    """Plain statement of the merge rule on (key, value) rows."""
+    src_keys = {k for k, _ in source if k is not None}
+    tgt_keys = {k for k, _ in target if k is not None}
+    by_key = {}
+    for k, v in source:
+        by_key.setdefault(k, []).append(v)
+    out = [(k, v) for k, v in target if k is None or k not in src_keys]
+    out += [(k, by_key[k][0]) for k, _ in target if k is not None and k in src_keys]
+    out += [(k, v) for k, v in source if k is None or k not in tgt_keys]
+    return sorted(out, key=str)
+
+
+_keys = st.one_of(st.none(), st.sampled_from(["1", "2", "3", "4", "5"]))
+_rows = st.lists(st.tuples(_keys, st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))), max_size=8)
+
+
+@settings(max_examples=25, deadline=None)
+@given(_rows, _rows)
+def test_merge_matches_model(spark, target, source):
+    counts = {}
+    for k, _ in source:
+        counts[k] = counts.get(k, 0) + 1
+    conflict = any(k is not None and counts.get(k, 0) >= 2 for k, _ in target)
+    t, s = _kv(spark, target), _kv(spark, source)
+    if conflict:
+        with pytest.raises(DuplicateSourceKeys):
+            checked_merge(t, s, "k")
+        return
+    got = sorted(map(tuple, checked_merge(t, s, "k").collect()), key=str)
+    assert got == _model_merge(target, source)
