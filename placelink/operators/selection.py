@@ -19,14 +19,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def asc(c: Column | str) -> tuple[Column, bool]:
+def asc(c: Column | str) -> tuple[Column, bool, str | None]:
     """Ascending, nulls last."""
-    return (_col(c), False)
+    return (_col(c), False, c if isinstance(c, str) else None)
 
 
-def desc(c: Column | str) -> tuple[Column, bool]:
+def desc(c: Column | str) -> tuple[Column, bool, str | None]:
     """Descending, nulls last."""
-    return (_col(c), True)
+    return (_col(c), True, c if isinstance(c, str) else None)
+
+
+def _term(t: tuple) -> tuple[Column, bool, str | None]:
+    return t if len(t) == 3 else (t[0], t[1], None)
 
 
 def _descending_value(c: Column, dtype: T.DataType) -> Column:
@@ -44,26 +48,30 @@ def _descending_value(c: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"descending order on {dtype} needs a numeric, date or time column")
 
 
-def ordering_key(df: DataFrame, order: Sequence[tuple[Column, bool]]) -> list[Column]:
-    """Struct fields whose ascending order is ``order`` with nulls last."""
+def ordering_key(df: DataFrame, order: Sequence[tuple]) -> list[Column]:
+    """Struct fields whose ascending order is ``order`` with nulls last.
+
+    Types of named columns come from one schema lookup; only unnamed
+    descending terms are analysed on their own (analysing a deep plan once
+    per term would cost seconds of driver time).
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
     fields = []
-    for i, (c, is_desc) in enumerate(order):
-        dtype = df.select(c).schema.fields[0].dataType
+    for i, t in enumerate(order):
+        c, is_desc, name = _term(t)
         fields.append(c.isNull().alias(f"_n{i}"))
-        fields.append((_descending_value(c, dtype) if is_desc else c).alias(f"_v{i}"))
+        if is_desc:
+            dtype = types[name] if name in types else df.select(c).schema.fields[0].dataType
+            fields.append(_descending_value(c, dtype).alias(f"_v{i}"))
+        else:
+            fields.append(c.alias(f"_v{i}"))
     return fields
 
 
-def _plain_column_name(c: Column, df: DataFrame) -> str | None:
-    """Name of ``c`` when it is just a column of ``df``."""
-    name = df.select(c).columns[0]
-    return name if name in df.columns and str(c) == str(F.col(name)) else None
-
-
 def pick_one(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[tuple[Column, bool]],
+    order: Sequence[tuple],
     extra_aggs: Sequence[Column] = (),
     where: Column | None = None,
 ) -> DataFrame:
@@ -77,8 +85,8 @@ def pick_one(
     """
     payload_cols = [c for c in df.columns if c not in keys]
     carried = {}
-    for i, (c, is_desc) in enumerate(order):
-        name = _plain_column_name(c, df)
+    for i, t in enumerate(order):
+        _, is_desc, name = _term(t)
         if name and not is_desc and name in payload_cols and name not in carried:
             carried[name] = f"_v{i}"
     rest = [c for c in payload_cols if c not in carried]
@@ -98,7 +106,7 @@ def pick_one(
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[tuple[Column, bool]],
+    order: Sequence[tuple],
 ) -> DataFrame:
     """Row per key that comes first in ``order``; columns keep their order."""
     return pick_one(df, keys, order).select(*df.columns)
