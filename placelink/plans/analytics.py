@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from placelink.operators.components import connected_components
 from placelink.operators.radius_join import cell_counts, radius_join
 from placelink.operators.selection import asc, desc, pick_one
+from placelink.operators.sequence import previous_value
 from placelink.plans import linkage as L
 from placelink.plans import restaurants as R
 
@@ -79,15 +80,15 @@ def nearest_place_per_inspection(inspections: DataFrame, places: DataFrame,
 
 def inspection_grade_changes(inspections: DataFrame) -> DataFrame:
     """Per SIRET, distinct (date, grade) in order; rows whose grade differs
-    from the previous one (null is a value)."""
+    from the previous one (null is a value). The scan runs per SIRET and
+    month, so a SIRET with a very long history is not one task."""
     g = F.col("app_code_synthese_eval_sanit")
     pts = inspections.where(F.col("siret").isNotNull() & F.col("date_inspection").isNotNull()).select(
         "siret", "date_inspection", g.alias("grade")).distinct()
-    w = Window.partitionBy("siret").orderBy(F.col("date_inspection").asc_nulls_first(),
-                                            F.col("grade").asc_nulls_first())
-    out = pts.select("siret", "date_inspection", F.lag("grade").over(w).alias("previous_grade"), "grade",
-                     F.row_number().over(w).alias("_pos"))
-    return out.where((F.col("_pos") > 1) & ~F.col("previous_grade").eqNullSafe(F.col("grade"))).drop("_pos")
+    rows = previous_value(pts, "siret", ["date_inspection", "grade"], "grade",
+                          F.trunc("date_inspection", "MM"), out="previous_grade")
+    changed = F.col("has_previous") & ~F.col("previous_grade").eqNullSafe(F.col("grade"))
+    return rows.where(changed).select("siret", "date_inspection", "previous_grade", "grade")
 
 
 # -------------------------------------------------------------- per place
