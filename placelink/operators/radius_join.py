@@ -59,6 +59,7 @@ def radius_join(
     equal: list[tuple[str, str]] | None = None,
     rows_per_task: int | None = None,
     max_hot_cells: int = 10_000,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join of ``probe`` and ``build`` rows whose points are at most
     ``meters`` apart on the sphere.
@@ -77,7 +78,9 @@ def radius_join(
     above ``rows_per_task`` rows is spread over ``ceil(rows / rows_per_task)``
     buckets, with the build rows of that cube copied to each bucket. The hot
     list is broadcast and holds at most ``max_hot_cells`` rows; cubes beyond
-    it are joined unsplit, so results never depend on it.
+    it are joined unsplit, so results never depend on it. ``hot`` passes a
+    list made by ``hot_cells`` from a cheaper source (for example the probe
+    rows before deduplication), so the probe side is not computed twice.
     """
     if meters < 0:
         raise ValueError("meters must be non-negative")
@@ -95,11 +98,9 @@ def radius_join(
         right = right.withColumn("_b" + name, F.explode(rng))
 
     keys = list(_CELL)
-    if rows_per_task:
-        counts = left.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("_rows"))
-        hot = (counts.where(F.col("_rows") > F.lit(rows_per_task))
-               .orderBy(F.col("_rows").desc()).limit(max_hot_cells)
-               .select(*_CELL, F.ceil(F.col("_rows") / F.lit(rows_per_task)).alias("_buckets")))
+    if rows_per_task or hot is not None:
+        if hot is None:
+            hot = hot_cells(probe, probe_point, meters, rows_per_task, max_hot_cells, cell)
         hot = F.broadcast(hot)
         left = left.join(hot, list(_CELL), "left").withColumn(
             "_salt", F.when(F.col("_buckets").isNull(), F.lit(0).cast("bigint")).otherwise(
@@ -129,6 +130,17 @@ def radius_join(
     return joined.drop(*keys)
 
 
+def hot_cells(df: DataFrame, point: str, meters: float = 30.0, rows_per_task: int = 1_000_000,
+              max_hot_cells: int = 10_000, cell_m: float | None = None) -> DataFrame:
+    """The densest cubes holding more than ``rows_per_task`` rows of ``df``,
+    with the number of buckets to split each into. At most ``max_hot_cells``
+    rows (a bounded top-k), so the list is safe to broadcast."""
+    counts = cell_counts(df, point, meters, cell_m)
+    return (counts.where(F.col("points") > F.lit(rows_per_task))
+            .orderBy(F.col("points").desc()).limit(max_hot_cells)
+            .select(*_CELL, F.ceil(F.col("points") / F.lit(rows_per_task)).alias("_buckets")))
+
+
 def cell_counts(df: DataFrame, point: str, meters: float = 30.0, cell_m: float | None = None) -> DataFrame:
     """Points per grid cube as the radius join sees them (probe side), with
     the cube's first point for orientation. Dense cubes are where a join on

@@ -37,7 +37,7 @@ def inspection_match_status(inspections: DataFrame, places: DataFrame,
         F.col("name").alias("_p_name"), F.col("clean_name").alias("osm_clean_name"),
         F.col("siret").alias("osm_siret"), F.col("meta_geo_point").alias("_p_point"),
     )
-    pairs = radius_join(inspections, plc, "geores", "_p_point", meters, rows_per_task=R.HOT_CELL_ROWS)
+    pairs = radius_join(inspections, plc, "geores", "_p_point", meters, rows_per_task=None)
     rule = R.match_rule_on(
         osm_clean=F.col("osm_clean_name"), insp_clean=F.col("clean_name"),
         osm_siret=F.col("osm_siret"), insp_siret=F.col("siret"))
@@ -68,7 +68,7 @@ def nearest_place_per_inspection(inspections: DataFrame, places: DataFrame,
     nearest one (ties: smallest id, then smallest name, nulls last)."""
     plc = places.select(F.col("name").alias("osm_name"), F.col("meta_geo_point").alias("_p_point"), "meta_osm_id")
     pairs = radius_join(inspections, plc, "geores", "_p_point", meters, distance_col="distance_m",
-                        rows_per_task=R.HOT_CELL_ROWS)
+                        rows_per_task=None)
     keys = [c for c in inspections.columns]
     best = pick_one(pairs.select(*keys, "distance_m", "meta_osm_id", "osm_name"), keys,
                     [asc("distance_m"), asc("meta_osm_id"), asc("osm_name")])
@@ -146,7 +146,7 @@ def nearby_duplicate_places(places: DataFrame, meters: float = R.MATCH_RADIUS_M)
     b = base.select(F.col("meta_osm_id").alias("id_b"), F.col("clean_name").alias("_b_name"),
                     F.col("meta_geo_point").alias("_pb"))
     pairs = radius_join(a, b, "_pa", "_pb", meters, distance_col="distance_m", equal=[("clean_name", "_b_name")],
-                        rows_per_task=R.HOT_CELL_ROWS)
+                        rows_per_task=None)
     pairs = pairs.where(F.col("id_a") < F.col("id_b"))
     return pairs.groupBy("id_a", "id_b").agg(
         F.min(F.struct("distance_m", "clean_name")).alias("_m")).select(

@@ -105,7 +105,8 @@ def build_mart(spark: SparkSession, work: str, logs_root: str | None = None,
     replace_table(report, stg, CHECK_REPORT)
     if checks_gate:
         gate(read_table(spark, stg, CHECK_REPORT))
-    pairs = R.candidate_pairs(R.prepare_inspections(si), R.prepare_places(sp), with_wkb=False)
+    pairs = R.candidate_pairs(R.prepare_inspections(si), R.prepare_places(sp), with_wkb=False,
+                              hot=R.restaurant_hot_cells(si))
     replace_table(R.link_restaurants(pairs, sg, st), mart, MART)
     return read_table(spark, mart, MART)
 

@@ -27,7 +27,7 @@ from placelink.functions.text import (
     strict_long,
     trim_text,
 )
-from placelink.operators.radius_join import radius_join
+from placelink.operators.radius_join import hot_cells, radius_join
 from placelink.operators.selection import asc, desc, pick_one
 
 # Columns of the raw inspection export, in order.
@@ -84,11 +84,10 @@ PLACE_TYPES = ("restaurant", "fast_food")
 MATCH_RADIUS_M = 30.0
 MAX_NAME_EDITS = 3
 
-# Probe rows per task above which a radius-join cube is split (see
-# ``radius_join``). Off by default: counting cubes re-reads the probe side,
-# and adaptive execution's skew-join handling already splits hot partitions.
-# Set it when the probe side is a materialised table.
-HOT_CELL_ROWS: int | None = None
+# Inspections per task above which a radius-join cube is split over
+# buckets (see ``radius_join``); adaptive execution's skew join also splits
+# skewed partitions.
+HOT_CELL_ROWS = 200_000
 
 
 # ---------------------------------------------------------------- staging
@@ -158,14 +157,15 @@ def candidate_pairs(
     places: DataFrame,
     meters: float = MATCH_RADIUS_M,
     with_wkb: bool = True,
-    hot_cell_rows: int | None = HOT_CELL_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Every prepared inspection and prepared place within ``meters``.
 
     Many-to-many; repeated place rows give repeated pairs. Places are the
     side copied to neighbouring grid cells (the smaller input). With
     ``with_wkb=False`` the two WKB columns are left out, for plans that
-    compute them after aggregating.
+    compute them after aggregating. ``hot`` is an optional list of dense
+    cubes to split (``hot_cells`` over the inspection points).
     """
     insp = inspections.select(
         F.col("app_libelle_etablissement").alias("alimconfiance_name"),
@@ -182,7 +182,7 @@ def candidate_pairs(
         F.col("meta_geo_point").alias("geo_osm"),
         "type", "stars", "meta_osm_id",
     )
-    pairs = radius_join(insp, plc, "geo_alimconfiance", "geo_osm", meters, rows_per_task=hot_cell_rows)
+    pairs = radius_join(insp, plc, "geo_alimconfiance", "geo_osm", meters, hot=hot)
     pairs = pairs.withColumn(
         "distance_name_label", name_distance("osm_clean_name", "alimconfiance_clean_name")
     )
@@ -382,13 +382,23 @@ def link_restaurants(
 
 # ------------------------------------------------------------- end to end
 
+def restaurant_hot_cells(staged_inspections: DataFrame, meters: float = MATCH_RADIUS_M) -> DataFrame:
+    """Dense cubes of restaurant inspections, counted before deduplication
+    (an over-count only makes a split more likely, never changes results);
+    this reads just the point and category columns."""
+    rows = staged_inspections.where(F.col("filtre").isin(*RESTAURANT_FILTER)).select("geores")
+    return hot_cells(rows, "geores", meters, HOT_CELL_ROWS)
+
+
 def pairs_from_raw(raw_inspections: DataFrame, raw_places: DataFrame,
                    meters: float = MATCH_RADIUS_M, with_wkb: bool = True) -> DataFrame:
+    staged = stage_inspections(raw_inspections)
     return candidate_pairs(
-        prepare_inspections(stage_inspections(raw_inspections)),
+        prepare_inspections(staged),
         prepare_places(stage_places(raw_places)),
         meters,
         with_wkb=with_wkb,
+        hot=restaurant_hot_cells(staged, meters),
     )
 
 
