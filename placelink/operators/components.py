@@ -1,12 +1,11 @@
-"""Connected components of a bipartite graph by min-label propagation.
-
-Nodes of the first kind carry comparable ids; every component's label is
-the smallest first-kind id in it. Each round sends labels across the edges
-both ways with two joins and two aggregations, so the work is distributed
-and grows with the edges; the loop stops when no label changes (one count
-per round) and takes about half the component diameter in rounds. The
-edges are checkpointed once and the labels every few rounds, which keeps
-each round's plan short and lets a lost executor recompute from files.
+"""Connected components by alternating large-star and small-star steps.
+
+Both steps replace links by links to smaller nodes and keep what is
+connected, until every node links straight to the smallest node of its
+component. The number of rounds grows with the logarithm of a component's
+size, also for long chains, and each round is two joins and two
+aggregations. The links are checkpointed every round, so each round's plan is
+short and a lost executor recomputes from files.
 """
 
 from __future__ import annotations
@@ -14,42 +13,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
+from placelink.session import work_root
 
 
-def connected_components(
-    left_nodes: DataFrame,
-    edges: DataFrame,
-    max_rounds: int = 100,
-    work_dir: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Label each node with the smallest left id of its component.
+def connected_components(edges: DataFrame, a: str, b: str, node: str = "node",
+                         component: str = "component") -> DataFrame:
+    """Each node of ``edges`` with the smallest node of its component.
 
-    ``left_nodes`` has one column of distinct left ids; ``edges`` has the
-    left id column and one right id column. Returns ``(left labels, right
-    labels)`` with columns ``(<left>, label)`` and ``(<right>, label)``.
-    Right nodes appear only through edges, so every component holds a left
-    node.
+    Columns ``a`` and ``b`` hold the linked nodes and have one comparable
+    type. Links with a null end or from a node to itself are ignored, so a
+    node that has no other link is not in the result.
     """
-    left = left_nodes.columns[0]
-    right = [c for c in edges.columns if c != left][0]
-    # The inputs are read every round: write them to the checkpoint folder
-    # once, so each round scans them instead of recomputing their lineage.
-    edges = edges.checkpoint()
-    labels = left_nodes.select(left, F.col(left).alias("label"))
-    for i in range(max_rounds):
-        right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        back = edges.join(right_labels, right).groupBy(left).agg(F.min("label").alias("_via"))
-        new = labels.join(back, left, "left").select(
-            left, F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label"))
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), left).where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-    return labels, right_labels
+    work_root(edges.sparkSession)
+    links = edges.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
+    state = _state(links)
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        before, state = state, _state(links)
+        if state == before:
+            return links.select(F.col("high").alias(node), F.col("low").alias(component)).unionByName(
+                links.select(F.col("low").alias(node), F.col("low").alias(component)).distinct())
+
+
+def _state(links: DataFrame) -> tuple:
+    """Number of links and a sum over them that changes with any link."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of every node to its smallest neighbour."""
+    least = links.select(F.col("high").alias("at"), F.col("low").alias("least")).unionByName(
+        links.select(F.col("low").alias("at"), F.col("low").alias("least"))).groupBy("at").agg(
+        F.min("least").alias("least"))
+    return links.join(least, F.col("low") == F.col("at")).select("high", F.col("least").alias("low")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy(F.col("high").alias("at")).agg(F.min("low").alias("least"))
+    moved = links.join(least, F.col("high") == F.col("at")).where(F.col("low") != F.col("least")).select(
+        F.col("low").alias("high"), F.col("least").alias("low"))
+    return moved.unionByName(least.select(F.col("at").alias("high"), F.col("least").alias("low"))).distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placelink.operators.components import connected_components
+from placelink.session import work_root
 from placelink.operators.radius_join import cell_counts, radius_join
 from placelink.operators.selection import asc, desc, pick_one
 from placelink.operators.sequence import previous_value
@@ -160,21 +161,24 @@ def siret_conflicts(accepted: DataFrame) -> DataFrame:
         "distance_name_label", "date_inspection")
 
 
-def entity_clusters(accepted: DataFrame, work_dir: str | None = None) -> DataFrame:
+def entity_clusters(accepted: DataFrame) -> DataFrame:
     """Connected components of places and SIRETs linked by accepted pairs;
     each node's cluster is the smallest place id of its component."""
-    # Nodes and edges both come from the distinct (id, SIRET) rows, written
-    # to the checkpoint folder once so the accepted pairs are computed once.
-    rows = accepted.select("meta_osm_id", "alimconfiance_siret").distinct().checkpoint()
-    places = rows.where(F.col("meta_osm_id").isNotNull()).select(F.col("meta_osm_id").alias("place")).distinct()
-    edges = rows.where(F.col("meta_osm_id").isNotNull() & F.col("alimconfiance_siret").isNotNull()
-                       & (F.col("alimconfiance_siret") != "")).select(
-        F.col("meta_osm_id").alias("place"), F.col("alimconfiance_siret").alias("siret")).distinct()
-    labels_p, labels_s = connected_components(places, edges, work_dir=work_dir)
-    return labels_p.select(F.lit("place").alias("node_kind"), F.col("place").cast("string").alias("node_id"),
-                           F.col("label").alias("cluster_id")).unionByName(
-        labels_s.select(F.lit("siret").alias("node_kind"), F.col("siret").alias("node_id"),
-                        F.col("label").alias("cluster_id")))
+    work_root(accepted.sparkSession)
+    # Places, nodes and links all come from the distinct (id, SIRET) rows,
+    # checkpointed once so the accepted pairs are computed once.
+    rows = accepted.where(F.col("meta_osm_id").isNotNull()).select(
+        F.col("meta_osm_id").alias("place"), F.nullif("alimconfiance_siret", F.lit("")).alias("siret")
+    ).distinct().checkpoint()
+    place, siret = F.concat(F.lit("p"), F.col("place")), F.concat(F.lit("s"), F.col("siret"))
+    groups = connected_components(rows.select(place.alias("a"), siret.alias("b")), "a", "b")
+    places = rows.select("place", place.alias("node")).distinct().join(groups, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    names = places.groupBy("component").agg(F.min("place").alias("cluster_id"))
+    nodes = places.select("node", "component").unionByName(groups.where(F.col("node").startswith("s")))
+    return nodes.join(names, "component").select(
+        F.when(F.col("node").startswith("p"), "place").otherwise("siret").alias("node_kind"),
+        F.expr("substring(node, 2)").alias("node_id"), "cluster_id")
 
 
 # ------------------------------------------------------- mart summaries
