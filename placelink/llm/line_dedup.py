@@ -18,100 +18,96 @@ from pyspark.sql import functions as F
 
 from placelink.session import work_root
 
-# A line with the separators that follow it; the parts of a text add up to it.
-LINE = r"[^\n.,;:!?]*[\n.,;:!?]+\s*|[^\n.,;:!?]+$"
-# Words of a repeated run from which it counts as a copied passage.
-MIN_WORDS = 25
+# A line (group 1) with the separators that follow it. The matches add up to the text.
+LINE = r"(?s)(?=.)([^\n.,;:!?]*+)[\n.,;:!?]*+\s*+"
+# Characters of a repeated run from which it counts as a copied passage (some 25 words).
+MIN_CHARACTERS = 150
 WINDOW = 4
 
-_WORD_SHIFT = 56
-
-
-def _lines(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
+_HASH_BITS = 53
 
 
 def _key(line: Column) -> Column:
-    """Words of a line (127 at most) in the upper byte, then a 56-bit hash of it.
+    """Length of a line (1,023 at most) in the upper bits, then a 53-bit hash of it.
 
     The greatest key of a window thus belongs to its longest line, which is
     rarely a common phrase.
     """
-    bare = F.trim(F.translate(line, "\n\t\r", "   "))
-    words = F.when(bare == "", 0).otherwise(F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit(""))) + 1)
-    return F.shiftleft(F.least(words, F.lit(127)).cast("long"), _WORD_SHIFT).bitwiseOR(
-        F.shiftrightunsigned(F.xxhash64(bare), 8))
+    return F.shiftleft(F.least(F.length(line), F.lit(1023)).cast("long"), _HASH_BITS).bitwiseOR(
+        F.shiftrightunsigned(F.xxhash64(line), 64 - _HASH_BITS))
+
 
+def _short(key: Column) -> Column:
+    """The lower 31 bits of a key, which are enough to compare aligned lines."""
+    return key.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
 
-def repeated_runs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_WORDS,
-                  window: int = WINDOW) -> DataFrame:
+
+def repeated_runs(docs: DataFrame, doc_id: str, text: str, window: int = WINDOW) -> DataFrame:
     """Runs of lines that an earlier document has too: ``doc`` and ``runs``.
 
     ``doc`` is the document's id and a hash of its text, which tells rows of
     one id apart and orders documents; ``runs`` lists the first and last line
-    (from 0) of each run of at least ``min_words`` words.
+    (from 0) of each run.
     """
     work_root(docs.sparkSession)
-    keys = docs.where(F.length(text) > 0).select(
-        _document(doc_id, text), F.transform(_lines(F.col(text)), _key).alias("keys")).distinct().checkpoint()
-
+    keys = docs.where(F.length(text) > 0).select(_document(doc_id, text), F.transform(
+        F.regexp_extract_all(text, F.lit(LINE), F.lit(1)), _key).alias("keys"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("keys") - window + 1, F.lit(1)))
-    prints = keys.select("doc", F.explode(F.array_distinct(F.transform(
-        starts, lambda i: F.array_max(F.slice("keys", i, window))))).alias("print"))
+    lines = keys.select("doc", F.transform("keys", _short).alias("lines"), F.array_distinct(F.transform(
+        starts, lambda i: F.array_max(F.slice("keys", i, window)))).alias("prints")).checkpoint()
+
     # The first document of every fingerprint that several documents have.
+    prints = lines.select("doc", F.explode("prints").alias("print"))
     first = prints.groupBy("print").agg(F.min("doc").alias("origin"), F.max("doc").alias("last")).where(
         "origin < last").select("print", "origin")
     shared = prints.join(first, "print").where("doc > origin").groupBy("doc", "origin").agg(
-        F.collect_set("print").alias("prints"))
+        F.collect_set(_short(F.col("print"))).alias("prints"))
 
-    pairs = shared.join(keys.select(F.col("doc").alias("origin"), F.col("keys").alias("origin_keys")), "origin")
-    pairs = pairs.select("doc", "prints", "origin_keys").join(keys, "doc")
+    pairs = shared.join(lines.select(F.col("doc").alias("origin"), F.col("lines").alias("origin_lines")), "origin")
+    pairs = pairs.select("doc", "prints", "origin_lines").join(lines.select("doc", "lines"), "doc")
     # Fingerprints of one passage lie equally far apart in both documents.
-    shifts = F.array_distinct(F.transform("prints", lambda p: F.array_position("origin_keys", p)
-                                          - F.array_position("keys", p)))
-    runs = pairs.withColumn("shift", F.explode(shifts)).select("doc", _matching_runs(min_words).alias("runs"))
-    return runs.where(F.size("runs") > 0).groupBy("doc").agg(F.flatten(F.collect_set("runs")).alias("runs"))
+    shifts = F.array_distinct(F.transform("prints", lambda p: F.array_position("origin_lines", p)
+                                          - F.array_position("lines", p)))
+    runs = pairs.withColumn("shift", F.explode(shifts)).select("doc", _matching_runs().alias("runs"))
+    return runs.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set("runs"))).alias("runs"))
 
 
 def _document(doc_id: str, text: str) -> Column:
-    return F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash")).alias("doc")
+    return F.struct(F.col(doc_id).alias("id"), F.hash(text).alias("hash")).alias("doc")
 
 
-def _matching_runs(min_words: int) -> Column:
-    """Longest runs of lines with ``keys[i] = origin_keys[i + shift]``."""
-    none = F.lit(-1)
-    run = lambda a, b: F.struct(a.cast("int").alias("first"), b.cast("int").alias("last"))
-    start = F.struct(none.alias("first"), F.lit(0).cast("long").alias("words"),
-                     F.array().cast("array<struct<first:int,last:int>>").alias("runs"))
+def _matching_runs() -> Column:
+    """Longest runs of lines with ``lines[i] = origin_lines[i + shift]``."""
+    start = F.struct(F.lit(-1).alias("first"), F.array().cast("array<struct<first:int,last:int>>").alias("runs"))
 
     def step(state: Column, i: Column) -> Column:
-        key = F.get("keys", i)
-        same = F.coalesce(key == F.get("origin_keys", (i + F.col("shift")).cast("int")), F.lit(False))
-        words = F.shiftrightunsigned(key, _WORD_SHIFT)
-        longer = F.struct(F.when(state["first"] < 0, i).otherwise(state["first"]).alias("first"),
-                          (state["words"] + words).alias("words"), state["runs"].alias("runs"))
-        ended = F.struct(none.alias("first"), F.lit(0).cast("long").alias("words"), F.when(
-            state["words"] >= min_words, F.concat(state["runs"], F.array(run(state["first"], i - 1)))
-        ).otherwise(state["runs"]).alias("runs"))
-        return F.when(same, longer).otherwise(ended)
+        same = F.get("lines", i) == F.get("origin_lines", (i + F.col("shift")).cast("int"))
+        run = F.struct(state["first"].alias("first"), (i - 1).alias("last"))
+        return F.when(same, F.when(state["first"] >= 0, state).otherwise(
+            F.struct(i.alias("first"), state["runs"].alias("runs")))
+        ).when(state["first"] < 0, state).otherwise(
+            F.struct(F.lit(-1).alias("first"), F.concat(state["runs"], F.array(run)).alias("runs")))
 
     # One step beyond the last line ends a run that reaches it.
-    return F.aggregate(F.sequence(F.lit(0), F.size("keys")), start, step, lambda s: s["runs"])
+    return F.aggregate(F.sequence(F.lit(0), F.size("lines")), start, step, lambda s: s["runs"])
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                           min_words: int = MIN_WORDS, window: int = WINDOW) -> DataFrame:
+                           min_characters: int = MIN_CHARACTERS, window: int = WINDOW) -> DataFrame:
     """``docs`` with passages removed that an earlier document (smaller id) has.
 
-    The first document keeps its passage. A later copy of a whole text becomes
-    empty; no row is dropped. Null and empty texts stay as they are. Rows that
-    are equal in id and text count as one document. Rows with a null id come
-    first in the order. All columns are kept.
+    A passage is a run of whole lines with at least ``min_characters``. The
+    first document keeps it. A later copy of a whole text becomes empty; no row
+    is dropped. Null and empty texts stay as they are. Rows that are equal in
+    id and text count as one document. Rows with a null id come first in the
+    order. All columns are kept.
     """
-    runs = repeated_runs(docs, doc_id, text, min_words, window)
-    marked = docs.withColumn("_doc", _document(doc_id, text))
-    out = marked.join(runs.withColumnRenamed("doc", "_doc").withColumnRenamed("runs", "_runs"), "_doc", "left")
-    kept = F.filter(_lines(F.col(text)), lambda line, i: ~F.exists(
-        "_runs", lambda r: i.between(r["first"], r["last"])))
-    cut = F.when(F.col("_runs").isNull(), F.col(text)).otherwise(F.array_join(kept, ""))
+    runs = repeated_runs(docs, doc_id, text, window).select(F.col("doc").alias("_doc"), F.col("runs").alias("_runs"))
+    out = docs.withColumn("_doc", _document(doc_id, text)).join(runs, "_doc", "left")
+    out = out.withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.regexp_extract_all(
+        text, F.lit(LINE), F.lit(0))))
+    size = lambda r: F.length(F.array_join(F.slice("_lines", r["first"] + 1, r["last"] - r["first"] + 1), ""))
+    out = out.withColumn("_runs", F.filter("_runs", lambda r: size(r) >= min_characters))
+    kept = F.filter("_lines", lambda line, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
+    cut = F.when(F.size("_runs") > 0, F.array_join(kept, "")).otherwise(F.col(text))
     return out.select(*[cut.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
