@@ -41,10 +41,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep the document with the smallest id of every near-duplicate group, once if its row repeats."""
     groups = simhash.near_duplicate_groups(docs)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first"))
-    return docs.join(first.distinct(), F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    return docs.join(first.distinct(), F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(
+        ["doc_id", "text"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
