@@ -17,9 +17,8 @@ and the antimeridian need no special case. Null and out-of-range points
 never match.
 
 Partitioning: both sides shuffle on the cube index, so the join scales with
-the data. A dense area spreads over many cubes; a single hot cube is split
-by adaptive execution's skew-join handling, or by ``salt`` buckets that
-spread the probe side and copy the (smaller) build side.
+the data. A cube with more than ``ROWS_PER_TASK`` probe rows is split over
+buckets, and the (smaller) build side of that cube is copied to each.
 """
 
 from __future__ import annotations
@@ -32,6 +31,9 @@ from placelink.functions.geo import cartesian, distance_m, valid_point
 # Slack added to the search box, in metres, against floating-point rounding.
 SLACK_M = 0.001
 
+# Probe rows of one cube that are joined in one task.
+ROWS_PER_TASK = 200_000
+
 _CELL = ("_cell_x", "_cell_y", "_cell_z")
 
 
@@ -57,8 +59,7 @@ def radius_join(
     distance_col: str | None = None,
     salt: int = 1,
     equal: list[tuple[str, str]] | None = None,
-    rows_per_task: int | None = None,
-    max_hot_cells: int = 10_000,
+    rows_per_task: int = ROWS_PER_TASK,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join of ``probe`` and ``build`` rows whose points are at most
@@ -73,14 +74,11 @@ def radius_join(
     equal; they join the cube indices as equi-join keys, so a self-join on
     "same name within 30 m" never compares rows with different names.
 
-    ``rows_per_task`` splits only the hot cubes: probe rows are counted per
-    cube (combined map-side), and each of the ``max_hot_cells`` densest cubes
-    above ``rows_per_task`` rows is spread over ``ceil(rows / rows_per_task)``
-    buckets, with the build rows of that cube copied to each bucket. The hot
-    list is broadcast and holds at most ``max_hot_cells`` rows; cubes beyond
-    it are joined unsplit, so results never depend on it. ``hot`` passes a
-    list made by ``hot_cells`` from a cheaper source (for example the probe
-    rows before deduplication), so the probe side is not computed twice.
+    Probe rows are counted per cube (combined map-side), and every cube is
+    spread over ``ceil(rows / rows_per_task)`` buckets, with the build rows of
+    that cube copied to each bucket. ``hot`` passes a list made by
+    ``hot_cells`` from a cheaper source (for example the probe rows before
+    deduplication), so the probe side is not computed twice.
     """
     if meters < 0:
         raise ValueError("meters must be non-negative")
@@ -98,10 +96,9 @@ def radius_join(
         right = right.withColumn("_b" + name, F.explode(rng))
 
     keys = list(_CELL)
-    if rows_per_task or hot is not None:
+    if salt == 1:
         if hot is None:
-            hot = hot_cells(probe, probe_point, meters, rows_per_task, max_hot_cells, cell)
-        hot = F.broadcast(hot)
+            hot = hot_cells(probe, probe_point, meters, rows_per_task, cell)
         left = left.join(hot, list(_CELL), "left").withColumn(
             "_salt", F.when(F.col("_buckets").isNull(), F.lit(0).cast("bigint")).otherwise(
                 F.pmod(F.xxhash64(*[F.col(c) for c in probe.columns]), F.col("_buckets")))).drop("_buckets")
@@ -111,7 +108,7 @@ def radius_join(
                                             F.coalesce(F.col("_buckets"), F.lit(1)).cast("bigint") - 1))
         ).drop("_buckets")
         keys.append("_salt")
-    elif salt > 1:
+    else:
         # Deterministic salt from the probe row's point, so a retried task
         # sees the same split.
         left = left.withColumn("_salt", F.pmod(F.xxhash64(F.col(probe_point)), F.lit(salt)))
@@ -130,15 +127,13 @@ def radius_join(
     return joined.drop(*keys)
 
 
-def hot_cells(df: DataFrame, point: str, meters: float = 30.0, rows_per_task: int = 1_000_000,
-              max_hot_cells: int = 10_000, cell_m: float | None = None) -> DataFrame:
-    """The densest cubes holding more than ``rows_per_task`` rows of ``df``,
-    with the number of buckets to split each into. At most ``max_hot_cells``
-    rows (a bounded top-k), so the list is safe to broadcast."""
+def hot_cells(df: DataFrame, point: str, meters: float = 30.0, rows_per_task: int = ROWS_PER_TASK,
+              cell_m: float | None = None) -> DataFrame:
+    """Every cube holding more than ``rows_per_task`` rows of ``df``, with the
+    number of buckets to split it into."""
     counts = cell_counts(df, point, meters, cell_m)
-    return (counts.where(F.col("points") > F.lit(rows_per_task))
-            .orderBy(F.col("points").desc()).limit(max_hot_cells)
-            .select(*_CELL, F.ceil(F.col("points") / F.lit(rows_per_task)).alias("_buckets")))
+    return counts.where(F.col("points") > F.lit(rows_per_task)).select(
+        *_CELL, F.ceil(F.col("points") / F.lit(rows_per_task)).alias("_buckets"))
 
 
 def cell_counts(df: DataFrame, point: str, meters: float = 30.0, cell_m: float | None = None) -> DataFrame:

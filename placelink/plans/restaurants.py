@@ -84,11 +84,6 @@ PLACE_TYPES = ("restaurant", "fast_food")
 MATCH_RADIUS_M = 30.0
 MAX_NAME_EDITS = 3
 
-# Inspections per task above which a radius-join cube is split over
-# buckets (see ``radius_join``); adaptive execution's skew join also splits
-# skewed partitions.
-HOT_CELL_ROWS = 200_000
-
 
 # ---------------------------------------------------------------- staging
 
@@ -352,13 +347,33 @@ def latest_tripadvisor_rating(ratings: DataFrame) -> DataFrame:
     return pick_one(keyed, ["meta_osm_id"], order).select(*ratings.columns)
 
 
+# Tasks that the rating rows of one place are spread over.
+RATING_BUCKETS = 16
+
+
 def attach_ratings(entities: DataFrame, google: DataFrame, tripadvisor: DataFrame) -> DataFrame:
     """Left-join every rating row of each provider on ``meta_osm_id``: g and
     t matching rows give max(g,1) * max(t,1) rows; a null id matches none."""
-    g = google.select("meta_osm_id", "google_rating", "google_nb_rating", "google_display_name")
-    t = tripadvisor.select("meta_osm_id", "tripadvisor_rating", "tripadvisor_nb_rating")
-    out = entities.join(g, "meta_osm_id", "left").join(t, "meta_osm_id", "left")
-    return out.select(*MART_COLUMNS)
+    g = google.select("meta_osm_id", "created_at", "google_rating", "google_nb_rating", "google_display_name")
+    t = tripadvisor.select("meta_osm_id", "created_at", "tripadvisor_rating", "tripadvisor_nb_rating")
+    return _join_ratings(_join_ratings(entities, g), t).select(*MART_COLUMNS)
+
+
+def _join_ratings(entities: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Left join on ``meta_osm_id`` that spreads an id's rating rows over buckets.
+
+    An entity with ratings is copied to every bucket, and copies that meet no
+    rating are dropped. Entities without ratings get a bucket by their own hash,
+    so many null or unrated ids do not meet in one task either.
+    """
+    rated = ratings.groupBy("meta_osm_id").agg(F.lit(True).alias("_rated"))
+    spread = F.when(F.col("_rated"), F.sequence(F.lit(0), F.lit(RATING_BUCKETS - 1))).otherwise(
+        F.array((-1 - F.pmod(F.hash("alimconfiance_name", "osm_name"), F.lit(RATING_BUCKETS))).cast("int")))
+    left = entities.join(rated, "meta_osm_id", "left").withColumn("_bucket", F.explode(spread))
+    right = ratings.withColumn("_bucket", F.pmod(F.hash(*ratings.columns), F.lit(RATING_BUCKETS))).withColumn(
+        "_found", F.lit(True)).drop("created_at")
+    joined = left.join(right, ["meta_osm_id", "_bucket"], "left")
+    return joined.where("_rated is null or _found").drop("_rated", "_found", "_bucket")
 
 
 def link_restaurants(
@@ -387,7 +402,7 @@ def restaurant_hot_cells(staged_inspections: DataFrame, meters: float = MATCH_RA
     (an over-count only makes a split more likely, never changes results);
     this reads just the point and category columns."""
     rows = staged_inspections.where(F.col("filtre").isin(*RESTAURANT_FILTER)).select("geores")
-    return hot_cells(rows, "geores", meters, HOT_CELL_ROWS)
+    return hot_cells(rows, "geores", meters)
 
 
 def pairs_from_raw(raw_inspections: DataFrame, raw_places: DataFrame,

@@ -137,7 +137,7 @@ def test_radius_join_splits_hot_cells(spark):
     right = _random_points(rng, 80, (2.35, 48.85), 0.0004) + [(2.35, 48.85)] * 3
     ldf = spark.createDataFrame([(i, p) for i, p in enumerate(left)], f"i long, p {POINT}")
     rdf = spark.createDataFrame([(j, q) for j, q in enumerate(right)], f"j long, q {POINT}")
-    out = radius_join(ldf, rdf, "p", "q", 30.0, rows_per_task=20, max_hot_cells=3)
+    out = radius_join(ldf, rdf, "p", "q", 30.0, rows_per_task=20)
     got = sorted(map(tuple, out.select("i", "j").collect()))
     want = sorted((i, j) for i, p in enumerate(left) for j, q in enumerate(right) if haversine(p, q) <= 30.0)
     assert len(want) > 1000 and got == want
@@ -152,7 +152,7 @@ def test_radius_join_with_precomputed_hot_list(spark):
     ldf = spark.createDataFrame([(i, p) for i, p in enumerate(left)], f"i long, p {POINT}")
     rdf = spark.createDataFrame([(j, q) for j, q in enumerate(right)], f"j long, q {POINT}")
     # An over-counted source (every row twice) only makes splits more likely.
-    hot = hot_cells(ldf.unionByName(ldf), "p", 30.0, rows_per_task=25, max_hot_cells=5)
+    hot = hot_cells(ldf.unionByName(ldf), "p", 30.0, rows_per_task=25)
     assert hot.count() >= 1
     got = sorted(map(tuple, radius_join(ldf, rdf, "p", "q", 30.0, hot=hot).select("i", "j").collect()))
     want = sorted((i, j) for i, p in enumerate(left) for j, q in enumerate(right) if haversine(p, q) <= 30.0)

@@ -118,3 +118,22 @@ def test_mart_does_not_depend_on_partitioning(spark):
         for k, v in old.items():
             spark.conf.set(k, v)
     assert results[0] == results[1] and sum(results[0].values()) > 0
+
+
+def test_ratings_of_a_frequent_place_are_spread_over_tasks(spark):
+    entities = R.restaurant_mart(*golden.tables(spark)).drop(
+        "google_rating", "google_nb_rating", "google_display_name", "tripadvisor_rating", "tripadvisor_nb_rating")
+    first = entities.agg({"meta_osm_id": "min"}).first()[0]
+    google = spark.range(500).selectExpr(
+        f"cast(if(id < 400, '{first}', null) as bigint) as meta_osm_id", "current_timestamp() as created_at",
+        "cast(id % 5 as double) as google_rating", "id as google_nb_rating", "'x' as google_display_name")
+    tripadvisor = spark.range(3).selectExpr(
+        f"cast('{first}' as bigint) as meta_osm_id", "current_timestamp() as created_at",
+        "cast(id as double) as tripadvisor_rating", "id as tripadvisor_nb_rating")
+    joined = R.attach_ratings(entities.distinct(), google, tripadvisor)
+    others = entities.distinct().where(f"meta_osm_id is null or meta_osm_id != {first}").count()
+    own = entities.distinct().where(f"meta_osm_id = {first}").count()
+    assert joined.count() == others + own * 400 * 3
+    assert joined.where("google_nb_rating is not null").select("google_nb_rating", "tripadvisor_nb_rating",
+                                                               "alimconfiance_name").distinct().count() == own * 1200
+    assert "_bucket" in joined._jdf.queryExecution().optimizedPlan().toString()
