@@ -43,18 +43,23 @@ def key_pattern(key: str) -> str:
     return '"' + key + r'"\s*:\s*'
 
 
+def _first_number(doc: Column, pattern: str) -> Column:
+    """Capture of the first match; a number is never empty, so '' means no match."""
+    return F.nullif(F.regexp_extract(doc, pattern, 1), F.lit(""))
+
+
 def first_unquoted_number(doc: Column, key: str) -> Column:
     """First ``"key": <number>`` value in text order, as text."""
-    return extract_first(doc, key_pattern(key) + _NUMBER)
+    return _first_number(doc, key_pattern(key) + _NUMBER)
 
 
 def first_unquoted_integer(doc: Column, key: str) -> Column:
-    return extract_first(doc, key_pattern(key) + r"(-?[0-9]+)(?![0-9.eE])")
+    return _first_number(doc, key_pattern(key) + r"(-?[0-9]+)(?![0-9.eE])")
 
 
 def first_quoted_decimal(doc: Column, key: str) -> Column:
     """First ``"key": "<digits and points>"`` value in text order, as text."""
-    return extract_first(doc, key_pattern(key) + r'"([0-9.]+)"')
+    return _first_number(doc, key_pattern(key) + r'"([0-9.]+)"')
 
 
 def has_key(doc: Column, key: str) -> Column:

@@ -110,12 +110,12 @@ def url_quote(c: Column | str) -> Column:
 
 
 def is_whole_number(c: Column | str) -> Column:
-    return _col(c).rlike(r"^[+-]?[0-9]+$")
+    return _col(c).rlike(r"\A[+-]?[0-9]+\z")
 
 
 # A plain decimal number: optional sign, digits with at most one point,
 # optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def lenient_double(c: Column | str) -> Column:
@@ -146,12 +146,13 @@ def _try_cast(c: Column, to: str) -> Column:
 def decimal_text(c: Column | str, min_fraction_digits: int = 0) -> Column:
     """Shortest plain decimal text (no exponent) that reads back to the double.
 
-    Tries 0 to 17 fraction digits and keeps the first that round-trips, so it
-    stays JVM-side. ``min_fraction_digits=1`` writes ``3.0`` rather than ``3``.
+    ``min_fraction_digits=1`` writes ``3.0`` rather than ``3``.
     """
-    col = _col(c)
-    out = col.cast("string")
-    for p in range(17, min_fraction_digits - 1, -1):
-        text = F.format_string(f"%.{p}f", col)
-        out = F.when(text.cast("double") == col, text).otherwise(out)
-    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(out)
+    text = _col(c).cast("string")
+    # Very small and very large numbers come with an exponent; a decimal has none.
+    small = F.abs(_col(c)) < 1
+    plain = F.when(small, text.try_cast("decimal(38,37)").cast("string")).otherwise(
+        text.try_cast("decimal(38,10)").cast("string"))
+    plain = F.regexp_replace(plain, r"(\.[0-9]+?)0+\z", "$1")
+    text = F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+    return text if min_fraction_digits else F.regexp_replace(text, r"\.0\z", "")

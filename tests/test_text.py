@@ -11,6 +11,7 @@ from placelink.functions.text import (
     clean_name,
     decimal_text,
     full_address,
+    is_whole_number,
     join_present,
     lenient_double,
     lenient_long,
@@ -106,3 +107,21 @@ def test_decimal_text_is_shortest_round_trip(spark):
         assert float(plain) == v and "e" not in plain.lower()
         assert float(one) == v and "." in one
     assert got[3] == ("3", "3.0") and got[4] == ("0.0005", "0.0005") and got[0][0] == "48.8566"
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_decimal_text_has_no_exponent(spark, ansi):
+    values = [0.00012345678901234567, -0.00001, 12345678.5, 48.85, 3.0, 0.0]
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = spark.createDataFrame([(v,) for v in values], "x double").select(decimal_text("x").alias("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert [float(r["t"]) for r in rows] == values
+    assert not any("E" in r["t"] for r in rows)
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    row = spark.createDataFrame([("4\n", "12\n")], "a string, b string").select(
+        lenient_double("a").alias("a"), is_whole_number("b").alias("b")).first()
+    assert row["a"] is None and row["b"] is False
