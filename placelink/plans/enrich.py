@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from placelink.functions.dates import month_of
 from placelink.operators.lookup import Fetch, lookup, successful
@@ -37,12 +38,17 @@ def log_path(work: str, log: str) -> str:
     return posixpath.join(work, "logs", log)
 
 
-def read_run_log(spark: SparkSession, work: str, log: str) -> DataFrame:
-    """A run folder's log; an absent log is empty."""
+def read_run_log(spark: SparkSession, work: str, log: str, since: dt.date | str | None = None) -> DataFrame:
+    """A run folder's log; an absent log, or one without rows, is empty. With
+    ``since`` only the months from that date on are read."""
     path = log_path(work, log)
     if not fs.exists(spark, path):
         return spark.createDataFrame([], RESPONSE_LOG_SCHEMA)
-    return spark.read.parquet(path).select("meta_osm_id", "response", "created_at")
+    schema = T.StructType([*RESPONSE_LOG_SCHEMA.fields, T.StructField("fetch_month", T.StringType())])
+    rows = spark.read.schema(schema).parquet(path)
+    if since is not None:
+        rows = rows.where(F.col("fetch_month") >= str(since)[:7])
+    return rows.select("meta_osm_id", "response", "created_at")
 
 
 def append_responses(rows: DataFrame, work: str, log: str) -> None:
@@ -75,8 +81,9 @@ def _logged_marker(work: str, provider: str, step: str, run_id: str) -> str:
 def _log_calls(spark: SparkSession, calls: DataFrame, work: str, provider: str, step: str,
                run_id: str, log: str) -> None:
     """Append a written call table's successful rows not yet in the log."""
-    new = successful(calls).join(read_run_log(spark, work, log), ["meta_osm_id", "response", "created_at"],
-                                 "left_anti")
+    first = calls.agg(F.min("created_at")).first()[0]
+    logged = read_run_log(spark, work, log, first).select("meta_osm_id", "created_at")
+    new = successful(calls).join(logged, ["meta_osm_id", "created_at"], "left_anti")
     append_responses(new, work, log)
     fs.create_marker(spark, _logged_marker(work, provider, step, run_id))
 
@@ -109,7 +116,7 @@ def google_enrichment(spark: SparkSession, mart: DataFrame, work: str, fetch: Fe
     """
     resume(spark, work, "google")
     run_id = _run_id()
-    log = read_run_log(spark, work, L.TEXT_SEARCH_LOG)
+    log = read_run_log(spark, work, L.TEXT_SEARCH_LOG, run_date)
     requests = X.text_search_requests(X.google_worklist(mart, log, run_date, quota)).select(
         "meta_osm_id", F.to_json(F.struct(F.col("text_query").alias("textQuery"))).alias("request"))
     calls = _write_calls(lookup(requests, fetch, calls_per_second=calls_per_second, tasks=tasks),
@@ -126,13 +133,13 @@ def tripadvisor_enrichment(spark: SparkSession, mart: DataFrame, work: str, sear
     first hit, logged under the place's own id. Returns the details calls."""
     resume(spark, work, "tripadvisor")
     run_id = _run_id()
-    search_log = read_run_log(spark, work, L.LOCATION_SEARCH_LOG)
+    search_log = read_run_log(spark, work, L.LOCATION_SEARCH_LOG, run_date)
     requests = X.geo_search_requests(X.tripadvisor_worklist(mart, search_log, run_date, quota)).select(
         "meta_osm_id", F.col("query").alias("request"))
     searches = _write_calls(lookup(requests, search, calls_per_second=calls_per_second, tasks=tasks),
                             work, "tripadvisor", "search", run_id)
     _log_calls(spark, searches, work, "tripadvisor", "search", run_id, L.LOCATION_SEARCH_LOG)
-    hits = X.details_requests(successful(searches)).select(
+    hits = pending_details(spark, work, run_date).select(
         "meta_osm_id", F.concat(F.lit("location/"), F.col("location_id"), F.lit("/details?language=fr&currency=EUR"))
         .alias("request"))
     found = _write_calls(lookup(hits, details, calls_per_second=calls_per_second, tasks=tasks),
@@ -143,5 +150,23 @@ def tripadvisor_enrichment(spark: SparkSession, mart: DataFrame, work: str, sear
     return found
 
 
+def pending_details(spark: SparkSession, work: str, run_date: dt.date | str) -> DataFrame:
+    """First hit of each id's latest location search this month, for ids
+    whose details were not asked for since the month began.
+
+    Searches of an interrupted run are included, so their details are fetched
+    by the next run.
+    """
+    hits = X.details_requests(X.month_to_date(read_run_log(spark, work, L.LOCATION_SEARCH_LOG, run_date), run_date))
+    latest = hits.groupBy("meta_osm_id").agg(F.max(F.struct("created_at", "location_id")).alias("_hit")).select(
+        "meta_osm_id", "_hit.location_id")
+    asked = read_run_log(spark, work, L.LOCATION_DETAILS_LOG, run_date).select("meta_osm_id", "created_at")
+    root = _calls_root(work, "tripadvisor", "details")
+    runs = [current_version(spark, posixpath.join(root, name)) for name in fs.list_names(spark, root)]
+    if any(runs):
+        asked = asked.unionByName(spark.read.parquet(*filter(None, runs)).select("meta_osm_id", "created_at"))
+    return latest.join(X.month_to_date(asked, run_date).select("meta_osm_id"), "meta_osm_id", "left_anti")
+
+
 def _run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pytest
 
 import golden
 from placelink.operators.lookup import lookup, successful
@@ -73,3 +74,41 @@ def test_resume_does_not_refetch_or_relog(spark, scratch_dir):
     log = E.read_run_log(spark, scratch_dir, L.TEXT_SEARCH_LOG)
     assert sorted(r["meta_osm_id"] for r in log.collect()) == [1, 2, 3, 8, 9]
     assert E.resume(spark, scratch_dir, "google") == 0
+
+
+def test_details_of_an_interrupted_run_are_fetched_once(spark, scratch_dir):
+    mart = R.restaurant_mart(*golden.tables(spark))
+    run, asked = dt.date(2025, 1, 20), []
+
+    def search(req):
+        # Made-up answer: every place has a hit.
+        return SEARCH["q1"]
+
+    def details(req):
+        return 200, '{"location_id": "901", "rating": "4.0", "num_reviews": "37"}'
+
+    with pytest.MonkeyPatch.context() as patch:
+        # The run stops after its searches are logged.
+        patch.setattr(E, "pending_details", lambda *a: asked.append(a) or 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            E.tripadvisor_enrichment(spark, mart, scratch_dir, search, details, run, quota=4,
+                                     calls_per_second=1000, tasks=1)
+    searched = [r["meta_osm_id"] for r in E.read_run_log(spark, scratch_dir, L.LOCATION_SEARCH_LOG).collect()]
+    assert asked and searched
+    for _ in range(2):
+        E.tripadvisor_enrichment(spark, mart, scratch_dir, search, details, run, quota=4,
+                                 calls_per_second=1000, tasks=1)
+    everything = [r["meta_osm_id"] for r in E.read_run_log(spark, scratch_dir, L.LOCATION_SEARCH_LOG).collect()]
+    found = [r["meta_osm_id"] for r in E.read_run_log(spark, scratch_dir, L.LOCATION_DETAILS_LOG).collect()]
+    assert set(searched) <= set(everything) and sorted(found) == sorted(everything)
+
+
+def test_a_run_without_any_answer_leaves_a_readable_log(spark, scratch_dir):
+    mart = R.restaurant_mart(*golden.tables(spark))
+    run = dt.date(2025, 1, 20)
+    # Made-up answers: the service is down, then it works.
+    E.google_enrichment(spark, mart, scratch_dir, lambda req: (500, "down"), run, calls_per_second=1000, tasks=1)
+    assert E.read_run_log(spark, scratch_dir, L.TEXT_SEARCH_LOG).count() == 0
+    found = E.google_enrichment(spark, mart, scratch_dir, lambda req: (200, '{"places": []}'), run,
+                                calls_per_second=1000, tasks=1)
+    assert found.count() == E.read_run_log(spark, scratch_dir, L.TEXT_SEARCH_LOG).count() > 0
