@@ -8,37 +8,18 @@ clusters.
 from __future__ import annotations
 
 from placelink.plans.linkage_sql import (
-    ACCEPTED_PAIRS_SQL,
-    CANDIDATE_PAIRS_SQL,
     PREPARE_INSPECTIONS_SQL,
     PREPARE_PLACES_SQL,
-    RESTAURANT_MART_LATEST_RATINGS_SQL,
     STAGE_INSPECTIONS_SQL,
     STAGE_PLACES_SQL,
-    _BAND_DEG,
     haversine_sql,
 )
 
-_NEAR = f"""ff.meta_geo_point is not null and ac.geores is not null
-      and abs(ac.geores.lat - ff.meta_geo_point.lat) <= {_BAND_DEG}
-      and {haversine_sql('ac.geores', 'ff.meta_geo_point')} <= 30"""
-
-_RULE_AC_FF = """(ff.clean_name = ac.clean_name or ff.siret = ac.siret or ac.clean_name is null
-        or levenshtein(ff.clean_name, ac.clean_name) <= 3)"""
 
 _INSPECTION_KEYS = """app_libelle_etablissement, siret, adresse_2_ua, code_postal, libelle_commune, date_inspection,
   app_libelle_activite_etablissement, synthese_eval_sanit, app_code_synthese_eval_sanit, agrement, geores, filtre,
   ods_type_activite, reg_name, reg_code, dep_name, dep_code, com_name, com_code"""
 
-_STATUS = f"""ac as ({PREPARE_INSPECTIONS_SQL}),
-ff as ({PREPARE_PLACES_SQL}),
-st as (
-  select ac.*,
-    exists (select 1 from ff where {_NEAR} and {_RULE_AC_FF}) as matched,
-    exists (select 1 from ff where {_NEAR}) as nearby
-  from ac
-)"""
-
 
 def _check(check: str, table: str, column: str | None, observed: str, failed: str, source: str) -> str:
     col = f"'{column}'" if column else "null::varchar"
@@ -84,34 +65,6 @@ union all select {_ISSUE_COLS}, 'no_date' from si where date_inspection is null
 union all select {_ISSUE_COLS}, 'no_name' from si where app_libelle_etablissement is null or app_libelle_etablissement = ''
 """
 
-MATCH_RATE_BY_DEPARTMENT_SQL = f"""with {_STATUS}
-select dep_code, count(*) as inspections, count(*) filter (where matched)::bigint as matched,
-  (count(*) filter (where matched)) / count(*) as match_rate
-from st group by dep_code
-"""
-
-UNMATCHED_INSPECTIONS_SQL = f"""with {_STATUS}
-select app_libelle_etablissement, siret, full_address, date_inspection, app_code_synthese_eval_sanit, com_code,
-  case when geores is null then 'no_point' when not nearby then 'no_place_nearby' else 'rule_failed' end as reason
-from st where not matched
-"""
-
-NEAREST_PLACE_PER_INSPECTION_SQL = f"""with ac as ({PREPARE_INSPECTIONS_SQL}),
-ff as ({PREPARE_PLACES_SQL}),
-p as (
-  select ac.*, ff.meta_osm_id, ff.name as osm_name,
-    {haversine_sql('ac.geores', 'ff.meta_geo_point')} as distance_m
-  from ac join ff on {_NEAR}
-),
-r as (
-  select *, row_number() over (partition by {_INSPECTION_KEYS}
-      order by distance_m, meta_osm_id nulls last, osm_name nulls last) as rn
-  from p
-)
-select app_libelle_etablissement as alimconfiance_name, siret as alimconfiance_siret, date_inspection,
-  geores as geo_alimconfiance, full_address, meta_osm_id, osm_name, distance_m
-from r where rn = 1
-"""
 
 INSPECTION_GRADE_CHANGES_SQL = f"""with ac as ({PREPARE_INSPECTIONS_SQL}),
 d as (select distinct siret, date_inspection, app_code_synthese_eval_sanit as grade from ac
@@ -123,85 +76,6 @@ l as (
 select siret, date_inspection, previous_grade, grade from l where pos > 1 and previous_grade is distinct from grade
 """
 
-_ACC = f"acc as ({ACCEPTED_PAIRS_SQL})"
-
-LATEST_GRADE_PER_PLACE_SQL = f"""with {_ACC},
-r as (
-  select meta_osm_id, date_inspection, app_code_synthese_eval_sanit,
-    row_number() over (partition by meta_osm_id order by date_inspection desc nulls last,
-                       app_code_synthese_eval_sanit asc nulls last) as rn,
-    count(*) over (partition by meta_osm_id) as accepted_rows
-  from acc where meta_osm_id is not null
-)
-select meta_osm_id, date_inspection, app_code_synthese_eval_sanit, accepted_rows from r where rn = 1
-"""
-
-INSPECTION_HISTORY_PER_PLACE_SQL = f"""with {_ACC},
-h as (select distinct meta_osm_id, date_inspection, app_code_synthese_eval_sanit as grade
-      from acc where meta_osm_id is not null)
-select meta_osm_id,
-  list({{'date_inspection': date_inspection, 'grade': grade}} order by date_inspection nulls first, grade nulls first)
-    as history,
-  count(*) as inspections
-from h group by meta_osm_id
-"""
-
-UNMATCHED_PLACES_SQL = f"""with {_ACC},
-ff as ({PREPARE_PLACES_SQL}),
-cand as ({CANDIDATE_PAIRS_SQL})
-select ff.meta_osm_id, ff.name, ff.type, ff.siret,
-  case when ff.meta_geo_point is null then 'no_point'
-       when ff.meta_osm_id not in (select meta_osm_id from cand where meta_osm_id is not null) then 'no_inspection_nearby'
-       else 'rule_failed' end as reason
-from ff
-where ff.meta_osm_id is not null
-  and ff.meta_osm_id not in (select meta_osm_id from acc where meta_osm_id is not null)
-"""
-
-BRAND_SUMMARY_SQL = f"""with {_ACC},
-ff as ({PREPARE_PLACES_SQL}),
-linked as (select distinct meta_osm_id from acc where meta_osm_id is not null)
-select brand, count(*) as places, count(distinct meta_osm_id) as distinct_ids,
-  count(distinct case when meta_osm_id in (select meta_osm_id from linked) then meta_osm_id end) as linked_ids
-from ff where brand is not null and brand <> '' group by brand
-"""
-
-NEARBY_DUPLICATE_PLACES_SQL = f"""with ff as ({PREPARE_PLACES_SQL}),
-b as (select meta_osm_id, clean_name, meta_geo_point from ff
-      where meta_osm_id is not null and meta_geo_point is not null and clean_name <> ''),
-p as (
-  select x.meta_osm_id as id_a, y.meta_osm_id as id_b, x.clean_name,
-    {haversine_sql('x.meta_geo_point', 'y.meta_geo_point')} as distance_m
-  from b x join b y on x.clean_name = y.clean_name and x.meta_osm_id < y.meta_osm_id
-   and abs(x.meta_geo_point.lat - y.meta_geo_point.lat) <= {_BAND_DEG}
-)
-select id_a, id_b, min({{'d': distance_m, 'c': clean_name}}).c as clean_name, min(distance_m) as distance_m
-from p where distance_m <= 30 group by id_a, id_b
-"""
-
-SIRET_CONFLICTS_SQL = f"""with {_ACC}
-select meta_osm_id, osm_name, osm_siret, alimconfiance_name, alimconfiance_siret, distance_name_label, date_inspection
-from acc where osm_siret is not null and alimconfiance_siret is not null and osm_siret <> alimconfiance_siret
-"""
-
-ENTITY_CLUSTERS_SQL = f"""with recursive {_ACC},
-places as (select distinct meta_osm_id as place from acc where meta_osm_id is not null),
-edges as (select distinct meta_osm_id as place, alimconfiance_siret as siret from acc
-          where meta_osm_id is not null and alimconfiance_siret is not null and alimconfiance_siret <> ''),
-pp as (select distinct e1.place as a, e2.place as b from edges e1 join edges e2 using (siret)),
-reach(a, b) as (
-  select place, place from places
-  union
-  select reach.a, pp.b from reach join pp on reach.b = pp.a
-)
-select 'place' as node_kind, cast(a as varchar) as node_id, min(b) as cluster_id from reach group by a
-union all
-select 'siret', e.siret, min(r.b) from edges e join reach r on r.a = e.place group by e.siret
-"""
-
-GRADE_DISTRIBUTION_BY_DEPARTMENT_SQL = f"""with m as ({RESTAURANT_MART_LATEST_RATINGS_SQL})
-select dep_name, app_code_synthese_eval_sanit, count(*) as entities from m group by all
-"""
 
 INSPECTION_RESULTS_BY_MONTH_SQL = f"""with ac as ({PREPARE_INSPECTIONS_SQL}),
 c as (

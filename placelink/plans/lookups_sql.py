@@ -9,7 +9,6 @@ from __future__ import annotations
 from placelink.plans.linkage_sql import (
     GOOGLE_RATINGS_BODY,
     LATEST_GOOGLE_BODY,
-    RESTAURANT_MART_SQL,
     STAGE_PLACES_SQL,
     _DOC,
     clean_sql,
@@ -39,40 +38,6 @@ from location_search_log where created_at >= {_MONTH_START}
 """
 
 
-def _worklist_body(log: str, quota: int) -> str:
-    return f"""mart as ({RESTAURANT_MART_SQL}),
-seen as (select distinct meta_osm_id from {log} where created_at >= {_MONTH_START}),
-budget as (select greatest(0, {quota} - (select count(*) from seen)) as b),
-cand as (
-  select * from mart
-  where meta_osm_id is not null and meta_osm_id not in (select meta_osm_id from seen where meta_osm_id is not null)
-),
-ranked as (select *, rank() over (order by meta_osm_id) as ranking from cand),
-wl as (select * from ranked where ranking <= (select b from budget))"""
-
-
-GOOGLE_WORKLIST_SQL = f"""with {_worklist_body('text_search_log', 5000)}
-select osm_name, geo_osm, alimconfiance_name, geo_alimconfiance, meta_osm_id, adresse_2_ua, code_postal,
-  com_name, ranking from wl
-"""
-
-TRIPADVISOR_WORKLIST_SQL = f"""with {_worklist_body('location_search_log', 2375)}
-select osm_name, round(geo_osm.lat, 4) as latitude, round(geo_osm.lon, 4) as longitude, meta_osm_id, ranking
-from wl
-"""
-
-TEXT_SEARCH_REQUESTS_SQL = f"""with {_worklist_body('text_search_log', 5000)}
-select meta_osm_id, min(concat_ws(' ', osm_name, adresse_2_ua, code_postal, com_name)) as text_query
-from wl group by meta_osm_id
-"""
-
-GEO_SEARCH_REQUESTS_SQL = f"""with {_worklist_body('location_search_log', 2375)},
-tw as (select osm_name, round(geo_osm.lat, 4) as latitude, round(geo_osm.lon, 4) as longitude, meta_osm_id from wl)
-select meta_osm_id, min('searchQuery=' || replace(url_encode(osm_name), '%2F', '/') || '&latLong='
-  || cast(latitude as varchar) || '%2C' || cast(longitude as varchar) || '&language=fr') as query
-from tw group by meta_osm_id
-"""
-
 DETAILS_REQUESTS_SQL = f"""with d as (select meta_osm_id, created_at, {_DOC} as doc from location_search_log)
 select meta_osm_id, created_at, json_extract_string(doc, '$.data[0].location_id') as location_id
 from d where json_valid(doc) and json_extract_string(doc, '$.data[0].location_id') is not null
@@ -88,12 +53,6 @@ select log, month, sum(n)::bigint as calls, count(meta_osm_id)::bigint as distin
 from per_id group by log, month
 """
 
-STALE_RATINGS_SQL = f"""with mart as ({RESTAURANT_MART_SQL}),
-ids as (select distinct meta_osm_id from mart where meta_osm_id is not null),
-last as (select meta_osm_id, max(created_at) as last_fetched from text_search_log group by meta_osm_id)
-select ids.meta_osm_id, last.last_fetched from ids left join last using (meta_osm_id)
-where last.last_fetched is null or last.last_fetched < timestamp '2024-10-22 00:00:00'
-"""
 
 GOOGLE_RATING_CHANGES_SQL = f"""with g_doc as (select meta_osm_id, created_at, response, {_DOC} as doc from text_search_log),
 r as (

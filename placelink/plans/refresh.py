@@ -34,15 +34,15 @@ from placelink.sources.tables import (
 )
 from placelink.sources.upsert import checked_merge, upsert
 
-RAW_INSPECTIONS = "export_alimconfiance"
-RAW_PLACES = "osm_france_food_service"
+RAW_INSPECTIONS = "inspections"
+RAW_PLACES = "places"
 STAGED = {
     "inspections": "stg_inspections",
     "places": "stg_places",
     "google": "stg_google_ratings",
     "tripadvisor": "stg_tripadvisor_ratings",
 }
-MART = "restaurants_final_matching"
+MART = "linked_restaurants"
 CHECK_REPORT = "quality_report"
 
 
@@ -140,6 +140,38 @@ def _seed_raw(spark: SparkSession, root: str, work: str, *, inspections: bool =
         replace_table(L.raw_places(spark, root), _layer(work, "raw"), RAW_PLACES)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a result as a table of a fresh run folder and read it back."""
+    spark = df.sparkSession
+    work = new_run_folder(spark, "staging")
+    replace_table(df, work, name)
+    return read_table(spark, work, name)
+
+
+def stage_inspections_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the staged inspections table."""
+    return _written(L.staged_inspections(spark, root), STAGED["inspections"])
+
+
+def stage_places_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the staged places table."""
+    return _written(L.staged_places(spark, root), STAGED["places"])
+
+
+def inspection_quality_issues_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the quarantine table of staged inspections that break a rule."""
+    return _written(QP.inspection_quality_issues(spark, root), "inspection_quality_issues")
+
+
+def run_quality_checks_job(spark: SparkSession, root: str, checks_gate: bool = False) -> DataFrame:
+    """Write the check report; with ``checks_gate`` a failed check then raises,
+    which keeps later steps such as publishing from running."""
+    report = _written(QP.run_quality_checks(spark, root), CHECK_REPORT)
+    if checks_gate:
+        gate(report)
+    return report
+
+
 def land_snapshot_job(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Land the place export under the run date and read that date back."""
     work = new_run_folder(spark, "land")

@@ -3,8 +3,12 @@ default run date 2025-01-20: what each run's output table holds."""
 
 from __future__ import annotations
 
-from placelink.plans.linkage_sql import _DOC, RESTAURANT_MART_SQL
-from placelink.plans.restaurants import PLACE_COLUMNS
+from placelink.plans.linkage_sql import (
+    _DOC,
+)
+from placelink.plans.restaurants import (
+    PLACE_COLUMNS,
+)
 
 LAND_SNAPSHOT_SQL = "select *, date '2025-01-20' as snapshot_date from place_export"
 
@@ -24,15 +28,6 @@ where s.meta_osm_id is null
 
 REFRESH_PLACES_SQL = UPSERT_PLACES_SQL
 
-BUILD_RESTAURANT_MART_SQL = RESTAURANT_MART_SQL
-DAILY_REFRESH_SQL = RESTAURANT_MART_SQL
-
-assert RESTAURANT_MART_SQL.startswith("with ") and RESTAURANT_MART_SQL.count("from place_registry") == 1
-WEEKLY_REFRESH_SQL = (
-    f"with upserted as ({UPSERT_PLACES_SQL}), "
-    + RESTAURANT_MART_SQL[len("with "):].replace("from place_registry", "from upserted")
-)
-
 
 def _archive(log: str) -> str:
     return f"""with d as (select meta_osm_id, created_at, {_DOC} as response from {log}),

@@ -1,6 +1,6 @@
 """Keyed merge of a weekly export into a table, without a table format.
 
-``merge_on_key`` builds the merged rows lazily with joins on the key:
+``merge_on_key`` builds the merged rows lazily with one full outer join:
 matched target rows take the source row's values (unconditionally, nulls
 included), unmatched target rows stay, unmatched source rows are inserted,
 and rows with a null key never match. ``upsert`` checks that no target row
@@ -23,13 +23,12 @@ class DuplicateSourceKeys(ValueError):
 def merge_on_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Merged rows in the target's column order (see module docstring)."""
     cols = target.columns
-    source = source.select(*cols)
-    target_keys = target.select(key).where(F.col(key).isNotNull()).distinct()
-    source_keys = source.select(key).where(F.col(key).isNotNull()).distinct()
-    updated = target.select(key).join(source, key, "inner").select(*cols)
-    unchanged = target.join(source_keys, key, "left_anti").select(*cols)
-    inserted = source.join(target_keys, key, "left_anti").select(*cols)
-    return unchanged.unionByName(updated).unionByName(inserted)
+    null_key = F.col(key).isNull()
+    t = target.where(~null_key).select(F.col(key).alias("_key"), F.struct(*cols).alias("_target"))
+    s = source.where(~null_key).select(F.col(key).alias("_key"), F.struct(*cols).alias("_source"))
+    row = F.coalesce("_source", "_target").alias("_row")
+    merged = t.join(s, "_key", "full_outer").select(row).select("_row.*")
+    return merged.unionByName(target.where(null_key)).unionByName(source.select(*cols).where(null_key))
 
 
 def conflicting_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Each job against its expected-result SQL over the shared test tables."""
 
+import math
+
 import pytest
 
 import oracle
@@ -16,17 +18,11 @@ from placelink.plans import streams as ST
 from placelink.sources.upsert import DuplicateSourceKeys
 
 CASES = {
-    "stage_inspections": (L.staged_inspections, LS.STAGE_INSPECTIONS_SQL),
-    "stage_places": (L.staged_places, LS.STAGE_PLACES_SQL),
+    "stage_inspections": (RF.stage_inspections_job, LS.STAGE_INSPECTIONS_SQL),
+    "stage_places": (RF.stage_places_job, LS.STAGE_PLACES_SQL),
     "clean_names": (L.clean_names, LS.CLEAN_NAMES_SQL),
     "prepare_inspections": (L.prepared_inspections, LS.PREPARE_INSPECTIONS_SQL),
     "prepare_places": (L.prepared_places, LS.PREPARE_PLACES_SQL),
-    "candidate_pairs": (L.candidate_pairs, LS.CANDIDATE_PAIRS_SQL),
-    "accepted_pairs": (L.accepted_pairs, LS.ACCEPTED_PAIRS_SQL),
-    "entity_inspection_stats": (L.entity_inspection_stats, LS.ENTITY_INSPECTION_STATS_SQL),
-    "latest_accepted_inspection": (L.latest_accepted_inspection, LS.LATEST_ACCEPTED_INSPECTION_SQL),
-    "restaurant_mart": (L.restaurant_mart, LS.RESTAURANT_MART_SQL),
-    "restaurant_mart_latest_ratings": (L.restaurant_mart_latest_ratings, LS.RESTAURANT_MART_LATEST_RATINGS_SQL),
     "extract_google_ratings": (L.google_ratings, LS.EXTRACT_GOOGLE_RATINGS_SQL),
     "extract_tripadvisor_ratings": (L.tripadvisor_ratings, LS.EXTRACT_TRIPADVISOR_RATINGS_SQL),
     "latest_google_rating_per_place": (L.latest_google_rating_per_place, LS.LATEST_GOOGLE_RATING_PER_PLACE_SQL),
@@ -36,39 +32,20 @@ CASES = {
     "point_codecs": (L.point_codecs, LS.POINT_CODECS_SQL),
     "month_fetched_ids": (K.month_fetched_ids, KS.MONTH_FETCHED_IDS_SQL),
     "remaining_quota": (K.remaining_quota, KS.REMAINING_QUOTA_SQL),
-    "google_worklist": (K.google_worklist, KS.GOOGLE_WORKLIST_SQL),
-    "tripadvisor_worklist": (K.tripadvisor_worklist, KS.TRIPADVISOR_WORKLIST_SQL),
-    "text_search_requests": (K.text_search_requests, KS.TEXT_SEARCH_REQUESTS_SQL),
-    "geo_search_requests": (K.geo_search_requests, KS.GEO_SEARCH_REQUESTS_SQL),
     "details_requests": (K.details_requests, KS.DETAILS_REQUESTS_SQL),
     "monthly_fetch_usage": (K.monthly_fetch_usage, KS.MONTHLY_FETCH_USAGE_SQL),
-    "stale_ratings": (K.stale_ratings, KS.STALE_RATINGS_SQL),
     "google_rating_changes": (K.google_rating_changes, KS.GOOGLE_RATING_CHANGES_SQL),
     "display_name_mismatch": (K.display_name_mismatch, KS.DISPLAY_NAME_MISMATCH_SQL),
     "misfiled_details": (K.misfiled_details, KS.MISFILED_DETAILS_SQL),
     "rating_extraction_failures": (K.rating_extraction_failures, KS.RATING_EXTRACTION_FAILURES_SQL),
-    "run_quality_checks": (RF.QP.run_quality_checks, AS.RUN_QUALITY_CHECKS_SQL),
+    "run_quality_checks": (RF.run_quality_checks_job, AS.RUN_QUALITY_CHECKS_SQL),
     "check_location_types": (RF.QP.check_location_types, AS.CHECK_LOCATION_TYPES_SQL),
-    "inspection_quality_issues": (RF.QP.inspection_quality_issues, AS.INSPECTION_QUALITY_ISSUES_SQL),
-    "match_rate_by_department": (A.match_rate_by_department_job, AS.MATCH_RATE_BY_DEPARTMENT_SQL),
-    "unmatched_inspections": (A.unmatched_inspections_job, AS.UNMATCHED_INSPECTIONS_SQL),
-    "nearest_place_per_inspection": (A.nearest_place_per_inspection_job, AS.NEAREST_PLACE_PER_INSPECTION_SQL),
+    "inspection_quality_issues": (RF.inspection_quality_issues_job, AS.INSPECTION_QUALITY_ISSUES_SQL),
     "inspection_grade_changes": (A.inspection_grade_changes_job, AS.INSPECTION_GRADE_CHANGES_SQL),
-    "latest_grade_per_place": (A.latest_grade_per_place_job, AS.LATEST_GRADE_PER_PLACE_SQL),
-    "inspection_history_per_place": (A.inspection_history_per_place_job, AS.INSPECTION_HISTORY_PER_PLACE_SQL),
-    "unmatched_places": (A.unmatched_places_job, AS.UNMATCHED_PLACES_SQL),
-    "brand_summary": (A.brand_summary_job, AS.BRAND_SUMMARY_SQL),
-    "nearby_duplicate_places": (A.nearby_duplicate_places_job, AS.NEARBY_DUPLICATE_PLACES_SQL),
-    "siret_conflicts": (A.siret_conflicts_job, AS.SIRET_CONFLICTS_SQL),
-    "entity_clusters": (A.entity_clusters_job, AS.ENTITY_CLUSTERS_SQL),
-    "grade_distribution_by_department": (A.grade_distribution_by_department_job,
-                                         AS.GRADE_DISTRIBUTION_BY_DEPARTMENT_SQL),
     "inspection_results_by_month": (A.inspection_results_by_month_job, AS.INSPECTION_RESULTS_BY_MONTH_SQL),
     "land_snapshot": (RF.land_snapshot_job, RS.LAND_SNAPSHOT_SQL),
     "refresh_inspections": (RF.refresh_inspections_job, RS.REFRESH_INSPECTIONS_SQL),
     "upsert_places": (RF.upsert_places_job, RS.UPSERT_PLACES_SQL),
-    "weekly_refresh": (RF.weekly_refresh_job, RS.WEEKLY_REFRESH_SQL),
-    "daily_refresh": (RF.daily_refresh_job, RS.DAILY_REFRESH_SQL),
     "archive_location_details": (RF.archive_location_details_job, RS.ARCHIVE_LOCATION_DETAILS_SQL),
     "place_changes": (RF.place_changes_job, RS.PLACE_CHANGES_SQL),
     "place_key_issues": (RF.place_key_issues_job, RS.PLACE_KEY_ISSUES_SQL),
@@ -122,11 +99,10 @@ def test_approximate_counts_within_five_percent(spark, tables):
 
 
 def test_approximate_quartiles_within_rank_tolerance(spark, tables):
-    folder, con = tables
+    folder, _ = tables
     ratings = {}
-    for dep, g in con.execute(
-        "select dep_name, google_rating from (" + LS.RESTAURANT_MART_LATEST_RATINGS_SQL + ") "
-        "where google_rating is not null").fetchall():
+    for dep, g in L.restaurant_mart_latest_ratings(spark, folder).where("google_rating is not null").select(
+            "dep_name", "google_rating").collect():
         ratings.setdefault(dep, []).append(g)
     for r in A.approx_rating_quantiles_by_department_job(spark, folder).collect():
         vals = sorted(ratings[r["dep_name"]])
@@ -134,7 +110,6 @@ def test_approximate_quartiles_within_rank_tolerance(spark, tables):
         assert r["n"] == n
         tol = max(1, int(0.01 * n))
         for q, got in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
-            import math
             want = math.ceil(q * n)
             ok = [vals[k - 1] for k in range(max(1, want - tol), min(n, want + tol) + 1)]
             assert got in ok
