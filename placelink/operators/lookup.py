@@ -41,13 +41,18 @@ def _ship_by_value(fn: Callable) -> None:
 
 def lookup(
     requests: DataFrame,
-    fetch: Fetch,
+    fetch: Fetch | DataFrame,
     key: str = "meta_osm_id",
     request_col: str = "request",
     calls_per_second: float = 10.0,
     tasks: int = 4,
 ) -> DataFrame:
-    """One ``fetch`` call per request row; see the module docstring."""
+    """One ``fetch`` call per request row; see the module docstring.
+
+    ``fetch`` may also be a table of recorded answers (``answered``).
+    """
+    if isinstance(fetch, DataFrame):
+        return answered(requests.select(F.col(key).alias("meta_osm_id"), F.col(request_col).alias("request")), fetch)
     if calls_per_second <= 0 or tasks < 1:
         raise ValueError("calls_per_second must be positive and tasks at least 1")
     gap = tasks / calls_per_second
@@ -86,6 +91,22 @@ def lookup(
     return rows.repartition(tasks, key).mapInPandas(run, RESPONSE_SCHEMA)
 
 
+def answered(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Responses to ``requests`` from recorded ``answers`` (``request``,
+    ``status``, ``response``, ``answered_at``), without calling a service.
+
+    Of several answers to one request the latest counts, then the largest
+    response. A request without an answer is a failed call.
+    """
+    latest = answers.groupBy("request").agg(
+        F.max(F.struct("answered_at", "response", "status")).alias("_answer"))
+    rows = requests.join(latest, "request", "left")
+    return rows.select(
+        "meta_osm_id", "request", F.col("_answer.status").cast("int").alias("status"), "_answer.response",
+        F.col("_answer.answered_at").alias("created_at"),
+        F.when(F.col("_answer").isNull(), "no recorded answer").alias("error"))
+
+
 def successful(responses: DataFrame) -> DataFrame:
     """Responses with HTTP status 200, as log rows (key, payload, time)."""
     return responses.where(F.col("status") == 200).select("meta_osm_id", "response", "created_at")

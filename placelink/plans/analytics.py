@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placelink.functions.text import WHITE_SPACE
 from placelink.operators.components import connected_components
-from placelink.session import work_root
 from placelink.operators.radius_join import cell_counts, radius_join
 from placelink.operators.selection import asc, desc, pick_one
 from placelink.operators.sequence import previous_value
 from placelink.plans import linkage as L
 from placelink.plans import restaurants as R
+from placelink.session import work_root
 
 # --------------------------------------------------------- per inspection
 
@@ -179,6 +180,65 @@ def entity_clusters(accepted: DataFrame) -> DataFrame:
         F.expr("substring(node, 2)").alias("node_id"), "cluster_id")
 
 
+def siret_place_crosswalk(accepted: DataFrame) -> DataFrame:
+    """One-to-one links between place ids and inspected SIRETs.
+
+    Pairs are ranked: tagged with the same SIRET first, then by name distance,
+    id and SIRET. A pair becomes a link if neither its id nor its SIRET is in
+    a better link. Each round links every pair that ranks first for both its
+    id and its SIRET among the pairs still open, which gives the same links
+    as going through all pairs one by one. The best open pair is always
+    linked, so the rounds end.
+    """
+    work_root(accepted.sparkSession)
+    siret = F.col("alimconfiance_siret")
+    pairs = accepted.where(F.col("meta_osm_id").isNotNull() & (siret != "")).groupBy(
+        "meta_osm_id", siret.alias("siret")).agg(
+        F.bool_or(F.coalesce(F.col("osm_siret") == siret, F.lit(False))).alias("same_siret"),
+        F.min("distance_name_label").cast("bigint").alias("name_distance"))
+    rank = F.struct((~F.col("same_siret")).alias("other_siret"), F.col("name_distance").isNull().alias("no_name"),
+                    "name_distance", "meta_osm_id", "siret")
+    open_pairs = pairs.select(rank.alias("rank")).checkpoint()
+    links = open_pairs.limit(0)
+    while not open_pairs.isEmpty():
+        best = lambda key: open_pairs.groupBy(f"rank.{key}").agg(F.min("rank").alias("rank")).select("rank.*")
+        by_siret = best("siret").select("meta_osm_id", "siret")
+        linked = best("meta_osm_id").join(by_siret, ["meta_osm_id", "siret"], "left_semi").select(
+            F.struct("other_siret", "no_name", "name_distance", "meta_osm_id", "siret").alias("rank")).checkpoint()
+        links = links.unionByName(linked)
+        for key in ("meta_osm_id", "siret"):
+            taken = linked.select(F.col(f"rank.{key}").alias("_taken"))
+            open_pairs = open_pairs.join(taken, F.col(f"rank.{key}") == F.col("_taken"), "left_anti")
+        open_pairs = open_pairs.checkpoint()
+    return links.select("rank.meta_osm_id", "rank.siret", (~F.col("rank.other_siret")).alias("same_siret"),
+                        "rank.name_distance")
+
+
+def match_rule_quality(pairs: DataFrame, most_edits: int = 10) -> DataFrame:
+    """Precision and recall of accepting candidate pairs by name distance alone,
+    for each limit from 0 to ``most_edits``.
+
+    A pair of place id and inspected SIRET is judged where both sides carry a
+    SIRET (white space ignored); it is right if the SIRETs are equal.
+    """
+    bare = lambda c: F.translate(c, WHITE_SPACE, "")
+    rows = pairs.select("meta_osm_id", "distance_name_label", bare("osm_siret").alias("tagged"),
+                        bare("alimconfiance_siret").alias("siret"))
+    judged = rows.where("meta_osm_id is not null and distance_name_label is not null and tagged != '' and siret != ''")
+    judged = judged.groupBy("meta_osm_id", "siret").agg(
+        F.min("distance_name_label").alias("distance"), F.bool_or(F.col("tagged") == F.col("siret")).alias("right"))
+    within = lambda n: F.col("distance") <= n
+    # A global aggregation has one row also without any pair.
+    limits = judged.agg(F.array(*[F.struct(
+        F.lit(n).cast("bigint").alias("max_edits"), F.count_if(within(n)).alias("linked"),
+        F.count_if(within(n) & F.col("right")).alias("correct"),
+        F.count_if(~within(n) & F.col("right")).alias("missed")) for n in range(most_edits + 1)]).alias("limits"))
+    ratio = lambda part, whole: F.try_divide(F.col(part).cast("double"), whole.cast("double"))
+    return limits.select(F.inline("limits")).select(
+        "*", ratio("correct", F.col("linked")).alias("precision"),
+        ratio("correct", F.col("correct") + F.col("missed")).alias("recall"))
+
+
 # ------------------------------------------------------- mart summaries
 
 def grade_distribution_by_department(mart_latest: DataFrame) -> DataFrame:
@@ -255,6 +315,14 @@ def entity_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     return entity_clusters(R.accepted_pairs(_pairs(spark, root)))
 
 
+def siret_place_crosswalk_job(spark: SparkSession, root: str) -> DataFrame:
+    return siret_place_crosswalk(R.accepted_pairs(_pairs(spark, root)))
+
+
+def match_rule_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    return match_rule_quality(_pairs(spark, root))
+
+
 def grade_distribution_by_department_job(spark: SparkSession, root: str) -> DataFrame:
     return grade_distribution_by_department(L.restaurant_mart_latest_ratings(spark, root))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placelink.functions.dates import month_of
-from placelink.operators.lookup import Fetch, lookup, successful
+from placelink.operators.lookup import RESPONSE_SCHEMA, Fetch, lookup, successful
 from placelink.plans import enrichment as X
 from placelink.plans import linkage as L
 from placelink.sources import fs
@@ -107,12 +107,13 @@ def resume(spark: SparkSession, work: str, provider: str) -> int:
     return done
 
 
-def google_enrichment(spark: SparkSession, mart: DataFrame, work: str, fetch: Fetch, run_date: dt.date | str,
+def google_enrichment(spark: SparkSession, mart: DataFrame, work: str, fetch: Fetch | DataFrame, run_date: dt.date | str,
                       quota: int = X.GOOGLE_QUOTA, calls_per_second: float = 10.0, tasks: int = 4) -> DataFrame:
     """One monthly map-search run; returns the run's written responses.
 
     Each request is the JSON body ``{"textQuery": ...}``; ``fetch`` sends it
-    with ``TEXT_SEARCH_FIELDS`` as the field mask and its own credentials.
+    with ``TEXT_SEARCH_FIELDS`` as the field mask and its own credentials. Recorded
+    answers in its place replay the service.
     """
     resume(spark, work, "google")
     run_id = _run_id()
@@ -126,7 +127,8 @@ def google_enrichment(spark: SparkSession, mart: DataFrame, work: str, fetch: Fe
     return calls
 
 
-def tripadvisor_enrichment(spark: SparkSession, mart: DataFrame, work: str, search: Fetch, details: Fetch,
+def tripadvisor_enrichment(spark: SparkSession, mart: DataFrame, work: str, search: Fetch | DataFrame,
+                           details: Fetch | DataFrame,
                            run_date: dt.date | str, quota: int = X.TRIPADVISOR_QUOTA,
                            calls_per_second: float = 25.0, tasks: int = 4) -> DataFrame:
     """One review-site run: location search, then details for each search's
@@ -154,18 +156,23 @@ def pending_details(spark: SparkSession, work: str, run_date: dt.date | str) ->
     """First hit of each id's latest location search this month, for ids
     whose details were not asked for since the month began.
 
-    Searches of an interrupted run are included, so their details are fetched
-    by the next run.
+    Written calls of all runs count, so a search whose run stopped before its
+    details call gets it from the next run.
     """
-    hits = X.details_requests(X.month_to_date(read_run_log(spark, work, L.LOCATION_SEARCH_LOG, run_date), run_date))
+    searches = successful(_written_calls(spark, work, "search"))
+    hits = X.details_requests(X.month_to_date(searches, run_date))
     latest = hits.groupBy("meta_osm_id").agg(F.max(F.struct("created_at", "location_id")).alias("_hit")).select(
         "meta_osm_id", "_hit.location_id")
-    asked = read_run_log(spark, work, L.LOCATION_DETAILS_LOG, run_date).select("meta_osm_id", "created_at")
-    root = _calls_root(work, "tripadvisor", "details")
+    asked = X.month_to_date(_written_calls(spark, work, "details"), run_date)
+    return latest.join(asked.select("meta_osm_id"), "meta_osm_id", "left_anti")
+
+
+def _written_calls(spark: SparkSession, work: str, step: str) -> DataFrame:
+    """Committed review-site calls of one step of all runs."""
+    root = _calls_root(work, "tripadvisor", step)
     runs = [current_version(spark, posixpath.join(root, name)) for name in fs.list_names(spark, root)]
-    if any(runs):
-        asked = asked.unionByName(spark.read.parquet(*filter(None, runs)).select("meta_osm_id", "created_at"))
-    return latest.join(X.month_to_date(asked, run_date).select("meta_osm_id"), "meta_osm_id", "left_anti")
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(*filter(None, runs)) if any(runs) else spark.createDataFrame(
+        [], RESPONSE_SCHEMA)
 
 
 def _run_id() -> str:

@@ -40,14 +40,15 @@ def remaining_quota(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -
 
 
 def google_worklist(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Map-search worklist: mart rows not searched this month within quota."""
-    return X.google_worklist(L.restaurant_mart(spark, root), read_log(spark, root, L.TEXT_SEARCH_LOG), run_date)
+    """Map-search worklist: mart rows not searched this month within quota, in calling order."""
+    return X.order_worklist(
+        X.google_worklist(L.restaurant_mart(spark, root), read_log(spark, root, L.TEXT_SEARCH_LOG), run_date))
 
 
 def tripadvisor_worklist(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Review-site worklist: mart rows not searched this month within quota."""
-    return X.tripadvisor_worklist(
-        L.restaurant_mart(spark, root), read_log(spark, root, L.LOCATION_SEARCH_LOG), run_date)
+    """Review-site worklist: mart rows not searched this month within quota, in calling order."""
+    return X.order_worklist(X.tripadvisor_worklist(
+        L.restaurant_mart(spark, root), read_log(spark, root, L.LOCATION_SEARCH_LOG), run_date))
 
 
 def text_search_requests(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:

@@ -85,20 +85,28 @@ def refresh_places(export: DataFrame, work: str, run_date: dt.date | str,
 
 def build_mart(spark: SparkSession, work: str, logs_root: str | None = None,
                checks_gate: bool = False) -> DataFrame:
-    """Stage the raw tables, derive candidates and publish the mart.
+    """Build the mart from the raw tables of a work folder (``build_models``).
+    A missing response log is an empty log."""
+    raw = _layer(work, "raw")
+    logs = logs_root or raw
+    return build_models(read_table(spark, raw, RAW_INSPECTIONS), read_table(spark, raw, RAW_PLACES),
+                        read_log(spark, logs, L.TEXT_SEARCH_LOG), read_log(spark, logs, L.LOCATION_DETAILS_LOG),
+                        work, checks_gate)
+
+
+def build_models(inspections: DataFrame, places: DataFrame, text_search_log: DataFrame, details_log: DataFrame,
+                 work: str, checks_gate: bool = False) -> DataFrame:
+    """Stage raw tables, derive candidates and write the mart.
 
     Writes the four staged tables and the check report, then the mart as a
-    new version. A missing response log is an empty log. With
-    ``checks_gate`` a failed check stops the run before the mart is
-    published.
+    new version. With ``checks_gate`` a failed check stops the run before the
+    mart is written.
     """
-    raw, stg, mart = _layer(work, "raw"), _layer(work, "staging"), _layer(work, "mart")
-    logs = logs_root or raw
-    staged_i = R.stage_inspections(read_table(spark, raw, RAW_INSPECTIONS))
-    staged_p = R.stage_places(read_table(spark, raw, RAW_PLACES))
-    google = R.extract_google_ratings(read_log(spark, logs, L.TEXT_SEARCH_LOG))
-    trip = R.extract_tripadvisor_ratings(read_log(spark, logs, L.LOCATION_DETAILS_LOG))
-    for name, df in zip(STAGED.values(), (staged_i, staged_p, google, trip)):
+    spark = inspections.sparkSession
+    stg, mart = _layer(work, "staging"), _layer(work, "mart")
+    staged = (R.stage_inspections(inspections), R.stage_places(places), R.extract_google_ratings(text_search_log),
+              R.extract_tripadvisor_ratings(details_log))
+    for name, df in zip(STAGED.values(), staged):
         replace_table(df, stg, name)
     si, sp, sg, st = (read_table(spark, stg, n) for n in STAGED.values())
     report = QP.quality_report(si, sp)
@@ -199,9 +207,9 @@ def refresh_places_job(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE
 
 
 def build_restaurant_mart_job(spark: SparkSession, root: str) -> DataFrame:
-    work = new_run_folder(spark, "build")
-    _seed_raw(spark, root, work)
-    return build_mart(spark, work, logs_root=root)
+    return build_models(L.raw_inspections(spark, root), L.raw_places(spark, root),
+                        read_log(spark, root, L.TEXT_SEARCH_LOG), read_log(spark, root, L.LOCATION_DETAILS_LOG),
+                        new_run_folder(spark, "build"))
 
 
 def daily_refresh_job(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:

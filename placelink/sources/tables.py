@@ -120,11 +120,18 @@ def ensure_table(spark: SparkSession, root: str, name: str, schema: T.StructType
     return True
 
 
-def publish(df: DataFrame, root: str, name: str, kind: str = "table") -> DataFrame:
-    """Expose a model: ``table`` writes a new version and returns a reader of
-    it; ``view`` registers a temporary view and returns ``df`` unchanged."""
+def publish(df: DataFrame, name: str, folder: str | None = None, kind: str = "table") -> DataFrame:
+    """Make a model readable by name in the session's catalog.
+
+    ``table`` writes a new version under ``folder`` and points the catalog
+    table ``name`` to it; earlier versions stay on disk. ``view`` registers a
+    temporary view, computed when it is read.
+    """
+    spark = df.sparkSession
     if kind == "view":
         df.createOrReplaceTempView(name)
-        return df
-    written = replace_table(df, root, name)
-    return df.sparkSession.read.parquet(written)
+    else:
+        written = replace_table(df, folder, name)
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.catalog.createTable(name, path=written, source="parquet")
+    return spark.table(name)
