@@ -101,13 +101,14 @@ def row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def add_columns(df: DataFrame, column: str, make: Callable[[], Callable[[pa.Array], list]],
-                fields: str, keep: list[str] | None = None) -> DataFrame:
+                fields: str, keep: list[str] | None = None, size: int = SLICE_BYTES) -> DataFrame:
     """Append columns computed from a text column in Arrow batches.
 
     ``make`` is called once per task and returns the function from a slice of
     texts to one array per field of ``fields`` (a DDL string). ``keep`` names
     the input columns to carry along (all by default); an input column with
-    the name of a new one is replaced by it.
+    the name of a new one is replaced by it. ``size`` bounds the text bytes
+    handled at once, and so a task's memory.
     """
     new = StructType.fromDDL(fields)
     names = {f.name.lower() for f in new}
@@ -118,7 +119,7 @@ def add_columns(df: DataFrame, column: str, make: Callable[[], Callable[[pa.Arra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            for part in slices(batch, _TEXT):
+            for part in slices(batch, _TEXT, size):
                 arrays = [part.column(c) for c in kept] + [pa.array(a) for a in compute(part.column(_TEXT))]
                 yield pa.RecordBatch.from_arrays(arrays, [f.name for f in schema])
 

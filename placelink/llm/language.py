@@ -22,6 +22,8 @@ SIZES = (3,)
 BUCKETS = 1 << 16
 # Labelled documents per language that the model is counted from, on average.
 DOCUMENTS_PER_LANGUAGE = 3000
+# Text bytes scored at once; scoring needs some 40 times as much memory.
+SCORED_BYTES = 1 << 20
 # Language of a text that is null or has no letter.
 UNDETERMINED = "und"
 
@@ -124,7 +126,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: li
             best, probability = score_texts(shared.value, texts)
             return [pa.array(names[best], pa.string()), probability]
         return compute
-    return add_columns(docs, text, make, "lang_pred string, score double", keep)
+    return add_columns(docs, text, make, "lang_pred string, score double", keep, SCORED_BYTES)
 
 
 def held_out(doc_id: str, parts: int, part: int) -> Column:
