@@ -1,12 +1,11 @@
-"""Removing passages that repeat across documents, by winnowing.
+"""Removing passages that repeat across documents, by hashes of word runs.
 
-A text is a sequence of short lines: it is cut at line breaks and after
-punctuation, so a passage pasted into the middle of a paragraph still yields
-whole lines. Every line has a hash. In each window of consecutive lines the
-one with the greatest key is a fingerprint, so two texts that share a run of
-at least ``window`` lines share a fingerprint. Fingerprints point to the first
-document that has them; from there the match is extended line by line in both
-directions, and if the run is long enough, the later document loses it.
+A text is a sequence of short pieces, cut at line breaks and after punctuation.
+Every ``window`` neighbouring pieces have a
+hash. Pieces whose window an earlier document has as well are repeated; if a
+run of them is long enough, the later document loses it. All windows are
+compared with all documents, so neither the document that holds a passage first
+nor the number of copies in one text matters.
 
 Everything is built from DataFrame functions.
 """
@@ -16,98 +15,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.session import work_root
-
-# A line (group 1) with the separators that follow it. The matches add up to the text.
-LINE = r"(?s)(?=.)([^\n.,;:!?]*+)[\n.,;:!?]*+\s*+"
+# A piece (group 1) with the separators that follow it. The matches add up to the text.
+PIECE = r"(?s)(?=.)([^\n.,;:!?]*+)[\n.,;:!?]*+\s*+"
 # Characters of a repeated run from which it counts as a copied passage (some 25 words).
 MIN_CHARACTERS = 150
 WINDOW = 4
 
-_HASH_BITS = 53
-
-
-def _key(line: Column) -> Column:
-    """Length of a line (1,023 at most) in the upper bits, then a 53-bit hash of it.
-
-    The greatest key of a window thus belongs to its longest line, which is
-    rarely a common phrase.
-    """
-    return F.shiftleft(F.least(F.length(line), F.lit(1023)).cast("long"), _HASH_BITS).bitwiseOR(
-        F.shiftrightunsigned(F.xxhash64(line), 64 - _HASH_BITS))
-
-
-def _short(key: Column) -> Column:
-    """The lower 31 bits of a key, which are enough to compare aligned lines."""
-    return key.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
-
 
 def repeated_runs(docs: DataFrame, doc_id: str, text: str, window: int = WINDOW) -> DataFrame:
-    """Runs of lines that an earlier document has too: ``doc`` and ``runs``.
+    """Runs of pieces that earlier documents have too: ``doc`` and ``runs``.
 
     ``doc`` is the document's id and a hash of its text, which tells rows of
-    one id apart and orders documents; ``runs`` lists the first and last line
-    (from 0) of each run.
+    one id apart and orders documents; ``runs`` lists the first and last piece
+    (from 0) of each run. Every window within a run is in an earlier document.
     """
-    work_root(docs.sparkSession)
     keys = docs.where(F.length(text) > 0).select(_document(doc_id, text), F.transform(
-        F.regexp_extract_all(text, F.lit(LINE), F.lit(1)), _key).alias("keys"))
+        F.regexp_extract_all(text, F.lit(PIECE), F.lit(1)), lambda piece: F.xxhash64(piece)).alias("keys"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("keys") - window + 1, F.lit(1)))
-    lines = keys.select("doc", F.transform("keys", _short).alias("lines"), F.array_distinct(F.transform(
-        starts, lambda i: F.array_max(F.slice("keys", i, window)))).alias("prints")).checkpoint()
+    prints = keys.select("doc", F.posexplode(F.transform(
+        starts, lambda i: F.xxhash64(F.slice("keys", i, window)))).alias("start", "print"))
 
-    # The first document of every fingerprint that several documents have.
-    prints = lines.select("doc", F.explode("prints").alias("print"))
+    # The first document of every window that several documents have.
     first = prints.groupBy("print").agg(F.min("doc").alias("origin"), F.max("doc").alias("last")).where(
         "origin < last").select("print", "origin")
-    shared = prints.join(first, "print").where("doc > origin").groupBy("doc", "origin").agg(
-        F.collect_set(_short(F.col("print"))).alias("prints"))
-
-    pairs = shared.join(lines.select(F.col("doc").alias("origin"), F.col("lines").alias("origin_lines")), "origin")
-    pairs = pairs.select("doc", "prints", "origin_lines").join(lines.select("doc", "lines"), "doc")
-    # Fingerprints of one passage lie equally far apart in both documents.
-    shifts = F.array_distinct(F.transform("prints", lambda p: F.array_position("origin_lines", p)
-                                          - F.array_position("lines", p)))
-    runs = pairs.withColumn("shift", F.explode(shifts)).select("doc", _matching_runs().alias("runs"))
-    return runs.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set("runs"))).alias("runs"))
+    found = prints.join(first, "print").where("doc > origin").groupBy("doc").agg(
+        F.array_sort(F.collect_set("start")).alias("starts"))
+    firsts = F.filter("starts", lambda s, i: (i == 0) | (F.get("starts", i - 1) < s - 1))
+    lasts = F.filter("starts", lambda s, i: (i == F.size("starts") - 1) | (F.get("starts", i + 1) > s + 1))
+    return found.select("doc", F.zip_with(firsts, lasts, lambda a, b: F.struct(
+        a.alias("first"), (b + window - 1).alias("last"))).alias("runs"))
 
 
 def _document(doc_id: str, text: str) -> Column:
     return F.struct(F.col(doc_id).alias("id"), F.hash(text).alias("hash")).alias("doc")
 
 
-def _matching_runs() -> Column:
-    """Longest runs of lines with ``lines[i] = origin_lines[i + shift]``."""
-    start = F.struct(F.lit(-1).alias("first"), F.array().cast("array<struct<first:int,last:int>>").alias("runs"))
-
-    def step(state: Column, i: Column) -> Column:
-        same = F.get("lines", i) == F.get("origin_lines", (i + F.col("shift")).cast("int"))
-        run = F.struct(state["first"].alias("first"), (i - 1).alias("last"))
-        return F.when(same, F.when(state["first"] >= 0, state).otherwise(
-            F.struct(i.alias("first"), state["runs"].alias("runs")))
-        ).when(state["first"] < 0, state).otherwise(
-            F.struct(F.lit(-1).alias("first"), F.concat(state["runs"], F.array(run)).alias("runs")))
-
-    # One step beyond the last line ends a run that reaches it.
-    return F.aggregate(F.sequence(F.lit(0), F.size("lines")), start, step, lambda s: s["runs"])
-
-
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            min_characters: int = MIN_CHARACTERS, window: int = WINDOW) -> DataFrame:
     """``docs`` with passages removed that an earlier document (smaller id) has.
 
-    A passage is a run of whole lines with at least ``min_characters``. The
-    first document keeps it. A later copy of a whole text becomes empty; no row
+    A passage is a run of whole pieces with at least ``min_characters``, every
+    ``window`` neighbours of which an earlier document has. The first document
+    keeps it. A later copy of a whole text becomes empty; no row
     is dropped. Null and empty texts stay as they are. Rows that are equal in
     id and text count as one document. Rows with a null id come first in the
     order. All columns are kept.
     """
     runs = repeated_runs(docs, doc_id, text, window).select(F.col("doc").alias("_doc"), F.col("runs").alias("_runs"))
     out = docs.withColumn("_doc", _document(doc_id, text)).join(runs, "_doc", "left")
-    out = out.withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.regexp_extract_all(
-        text, F.lit(LINE), F.lit(0))))
-    size = lambda r: F.length(F.array_join(F.slice("_lines", r["first"] + 1, r["last"] - r["first"] + 1), ""))
+    out = out.withColumn("_pieces", F.when(F.col("_runs").isNotNull(), F.regexp_extract_all(
+        text, F.lit(PIECE), F.lit(0))))
+    size = lambda r: F.length(F.array_join(F.slice("_pieces", r["first"] + 1, r["last"] - r["first"] + 1), ""))
     out = out.withColumn("_runs", F.filter("_runs", lambda r: size(r) >= min_characters))
-    kept = F.filter("_lines", lambda line, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
+    kept = F.filter("_pieces", lambda piece, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
     cut = F.when(F.size("_runs") > 0, F.array_join(kept, "")).otherwise(F.col(text))
     return out.select(*[cut.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])

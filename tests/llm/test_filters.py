@@ -60,6 +60,20 @@ def test_later_copies_of_a_passage_are_removed(spark):
     assert line_dedup.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def _without_passages(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [r["text"] for r in line_dedup.drop_repeated_passages(docs).orderBy("doc_id").collect()]
+
+
+def test_a_passage_is_found_though_an_earlier_document_has_its_longest_sentences(spark):
+    rng = random.Random(5)
+    passage = [_sentence(rng, 24 if i % 3 == 0 else 6) + ".\n" for i in range(12)]
+    own = [_sentence(rng) + ".\n" for _ in range(8)]
+    scattered = "".join(s + o for s, o in zip(passage[::3], own, strict=False))
+    texts = [scattered, own[5] + "".join(passage) + own[6], own[7] + "".join(passage)]
+    assert _without_passages(spark, texts)[2] == own[7]
+
+
 def test_languages_of_held_out_documents(spark):
     rows = queries.predicted_languages(spark, FOLDER).where("held_out").join(
         spark.read.parquet(f"{FOLDER}/documents.parquet").select("doc_id", "lang"), "doc_id").where(
