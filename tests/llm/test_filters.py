@@ -74,6 +74,14 @@ def test_a_passage_is_found_though_an_earlier_document_has_its_longest_sentences
     assert _without_passages(spark, texts)[2] == own[7]
 
 
+def test_every_copy_of_a_passage_in_a_later_document_is_removed(spark):
+    rng = random.Random(6)
+    passage = "".join(_sentence(rng) + ".\n" for _ in range(8))
+    own = [_sentence(rng) + ".\n" for _ in range(4)]
+    found = _without_passages(spark, [own[0] + passage, own[1] + passage + own[2] + passage + own[3]])
+    assert found == [own[0] + passage, own[1] + own[2] + own[3]]
+
+
 def test_languages_of_held_out_documents(spark):
     rows = queries.predicted_languages(spark, FOLDER).where("held_out").join(
         spark.read.parquet(f"{FOLDER}/documents.parquet").select("doc_id", "lang"), "doc_id").where(
