@@ -1,7 +1,10 @@
 """Removing passages that repeat across documents, by hashes of word runs.
 
-A text is a sequence of short pieces, cut at line breaks and after punctuation.
-Every ``window`` neighbouring pieces have a
+A text is a sequence of short pieces. It is cut at line breaks, after
+punctuation and after words with certain last letters, or after five words at
+the latest. A passage pasted into the middle of a sentence thus soon yields the
+same pieces as its source; of passages of 50 words without any punctuation,
+about one in a thousand is missed. Every ``window`` neighbouring pieces have a
 hash. Pieces whose window an earlier document has as well are repeated; if a
 run of them is long enough, the later document loses it. All windows are
 compared with all documents, so neither the document that holds a passage first
@@ -15,8 +18,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A piece (group 1) with the separators that follow it. The matches add up to the text.
-PIECE = r"(?s)(?=.)([^\n.,;:!?]*+)[\n.,;:!?]*+\s*+"
+# Separators: blanks, and what ends a piece wherever it stands (with the stops of East Asian scripts).
+_BLANKS = r" \t\r\x0b\f"
+_STOPS = r"\n.,;:!?"
+_WIDE_STOPS = r"、。！，：；？"
+# Ends of words after which a text is cut too: about every third word has one.
+_ENDS = 'srnSRN13579&%)"'
+# Latin letters come first, as they are matched many times faster than others.
+_LATIN = rf"[\x00-\xff&&[^{_BLANKS}{_STOPS}]]*+"
+_WORD = rf"{_LATIN}(?:[^\x00-\xff{_WIDE_STOPS}]++{_LATIN})*+"
+# A piece (group 1) with the separators that follow it: up to five words. The matches add up to the text.
+PIECE = (rf"(?s)(?=.)({_WORD}(?:(?<![{_ENDS}])[{_BLANKS}]++(?![{_STOPS}]){_WORD}){{0,4}})"
+         rf"[{_BLANKS}{_STOPS}{_WIDE_STOPS}]*+")
 # Characters of a repeated run from which it counts as a copied passage (some 25 words).
 MIN_CHARACTERS = 150
 WINDOW = 4

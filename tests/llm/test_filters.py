@@ -82,6 +82,17 @@ def test_every_copy_of_a_passage_in_a_later_document_is_removed(spark):
     assert found == [own[0] + passage, own[1] + own[2] + own[3]]
 
 
+def test_fifty_words_without_punctuation_are_found_within_sentences(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("aeionrstdlm") for _ in range(rng.randint(3, 8)))
+    words = lambda n: " ".join(word() for _ in range(n))
+    passages = [words(50) for _ in range(200)]
+    texts = [f"{words(30)} {p} {words(30)}" for p in passages * 2]
+    found = _without_passages(spark, texts)
+    assert found[:200] == texts[:200]
+    assert sum(len(f.split()) <= len(t.split()) - 25 for f, t in zip(found[200:], texts[200:], strict=True)) >= 198
+
+
 def test_languages_of_held_out_documents(spark):
     rows = queries.predicted_languages(spark, FOLDER).where("held_out").join(
         spark.read.parquet(f"{FOLDER}/documents.parquet").select("doc_id", "lang"), "doc_id").where(
