@@ -137,6 +137,24 @@ def test_main_text_of_pages(spark):
     assert found[2] == found[3] == ""
 
 
+def _main_texts(spark, bodies):
+    pages = spark.createDataFrame([(i, f"<html><body>{b}</body></html>") for i, b in enumerate(bodies)],
+                                  "page_id int, html string")
+    marked = spark.createDataFrame([(f"<body><div>Home</div><article><p>{_sentence(random.Random(i), 90)}</p></article>"
+                                     "<div>Imprint</div></body>",) for i in range(20)], "html string")
+    found = html_text.extract_text(pages, html_text.learn_weights(marked), keep=["page_id"])
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_a_marked_wrapper_keeps_the_article_inside(spark):
+    story = _sentence(random.Random(8), 80)
+    inner = f"<article><p>{story}</p></article><div class='sidebar'>More news</div>"
+    comments = f"<div class='comments'><p>{_sentence(random.Random(9), 300)}</p></div>"
+    bodies = [f"<div class='content-sidebar-wrap'>{inner}</div>", f"<form>{inner}</form>", inner + comments,
+              f"<div class='has-sidebar'>{inner}</div>{comments}", f"<div class='has-sidebar'><p>{story}</p></div>"]
+    assert _main_texts(spark, bodies) == [story] * 5
+
+
 def test_toxicity_of_unseen_texts(spark):
     """Made-up insults stand for toxic texts."""
     rng = random.Random(4)
