@@ -155,6 +155,15 @@ def test_a_marked_wrapper_keeps_the_article_inside(spark):
     assert _main_texts(spark, bodies) == [story] * 5
 
 
+def test_the_story_wins_over_teasers_marked_as_articles(spark):
+    story = _sentence(random.Random(10), 120)
+    teasers = "".join(f"<article><p>{_sentence(random.Random(i), 8)}</p></article>" for i in range(3))
+    bodies = [f"<div><p>{story}</p></div>{teasers}", f"{teasers}<div><p>{story}</p></div>", f"<div><p>{story}</p></div>",
+              f"<article><p>{story}</p></article>{teasers}"]
+    assert _main_texts(spark, bodies)[:3] == [story] * 3
+    assert _main_texts(spark, bodies)[3].startswith(story)
+
+
 def test_toxicity_of_unseen_texts(spark):
     """Made-up insults stand for toxic texts."""
     rng = random.Random(4)
