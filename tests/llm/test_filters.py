@@ -67,9 +67,9 @@ def _without_passages(spark, texts):
 
 def test_a_passage_is_found_though_an_earlier_document_has_its_longest_sentences(spark):
     rng = random.Random(5)
-    passage = [_sentence(rng, 24 if i % 3 == 0 else 6) + ".\n" for i in range(12)]
+    passage = [_sentence(rng, 18 if i % 3 == 0 else 6) + ".\n" for i in range(12)]
     own = [_sentence(rng) + ".\n" for _ in range(8)]
-    scattered = "".join(s + o for s, o in zip(passage[::3], own, strict=False))
+    scattered = "".join(s + "".join(_sentence(rng, 5) + ".\n" for _ in range(3)) for s in passage[::3])
     texts = [scattered, own[5] + "".join(passage) + own[6], own[7] + "".join(passage)]
     assert _without_passages(spark, texts)[2] == own[7]
 
