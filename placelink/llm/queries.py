@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from placelink.llm import html_text, language, line_dedup, packing, quality, simhash, toxicity, url_filter
 from placelink.llm.bpe import with_tokens
+from placelink.llm.substring_dedup import drop_repeated_windows
 from placelink.llm.top_products import top_products
 from placelink.llm.url_filter import Rule
 
@@ -107,3 +108,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(labelled, language.train(learned))
     return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def without_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every document, and a digest of what is left without words copied from earlier ones."""
+    cut = drop_repeated_windows(read(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
