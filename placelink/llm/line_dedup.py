@@ -1,21 +1,26 @@
-"""Removing passages that repeat across documents, by hashes of word runs.
+"""Removing passages that repeat across documents, by winnowing.
 
 A text is a sequence of short pieces. It is cut at line breaks, after
 punctuation and after words with certain last letters, or after five words at
 the latest. A passage pasted into the middle of a sentence thus soon yields the
 same pieces as its source; of passages of 50 words without any punctuation,
-about one in a thousand is missed. Every ``window`` neighbouring pieces have a
-hash. Pieces whose window an earlier document has as well are repeated; if a
-run of them is long enough, the later document loses it. All windows are
-compared with all documents, so neither the document that holds a passage first
-nor the number of copies in one text matters.
+about one in a hundred is missed. Every ``WINDOW`` neighbouring pieces have a
+hash, and every ``GROUP`` neighbouring windows are represented by their smallest
+hash. Two texts that share a group of windows share its representative, so only
+windows near a representative that several documents have are compared. This
+extends a match both ways, as far as an earlier document has the same windows.
+If the run is long enough, the later document loses it. Every window is compared
+with all documents, so neither the document that holds a passage first nor the
+number of copies in one text matters.
 
 Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Separators: blanks, and what ends a piece wherever it stands (with the stops of East Asian scripts).
@@ -32,54 +37,81 @@ PIECE = (rf"(?s)(?=.)({_WORD}(?:(?<![{_ENDS}])[{_BLANKS}]++(?![{_STOPS}]){_WORD}
          rf"[{_BLANKS}{_STOPS}{_WIDE_STOPS}]*+")
 # Characters of a repeated run from which it counts as a copied passage (some 25 words).
 MIN_CHARACTERS = 150
-WINDOW = 4
+WINDOW, GROUP = 4, 6
+
+
+def _with_later(values: str, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with the one ``distance`` later, or with null at the end."""
+    return F.zip_with(values, F.slice(values, distance + 1, F.greatest(F.size(values), F.lit(1))), combine).alias(values)
+
+
+def _windows(texts: DataFrame, *others: str) -> DataFrame:
+    """``doc``, ``others`` and the hashes of all ``windows`` of four pieces."""
+    keys = texts.select("doc", *others, F.transform(
+        F.regexp_extract_all("text", F.lit(PIECE), F.lit(1)), lambda piece: F.xxhash64(piece)).alias("windows"))
+    for distance in (1, 2):
+        keys = keys.select("doc", *others, _with_later("windows", distance, lambda a, b: F.xxhash64(a, b)))
+    return keys
 
 
-def repeated_runs(docs: DataFrame, doc_id: str, text: str, window: int = WINDOW) -> DataFrame:
+def shared_places(texts: DataFrame) -> DataFrame:
+    """Per ``doc`` the windows (``places``, from 0) near a representative that several documents have."""
+    least = _windows(texts.where("text != ''")).withColumnRenamed("windows", "least")
+    for distance in (1, 2, 2):  # the smallest of 2, 4 and then 6 windows
+        least = least.select("doc", _with_later("least", distance, lambda a, b: F.least(a, b)))
+    # A representative counts once for all the groups in a row that it stands for.
+    new = lambda hash, i: F.when((i == 0) | (F.get("least", i - 1) != hash), F.struct(hash.alias("hash"), i.alias("at")))
+    prints = least.select("doc", F.inline(F.array_compact(F.transform("least", new))))
+    same = Window.partitionBy("hash").orderBy("doc")
+    shared = prints.withColumn("others", F.coalesce(F.lag("doc").over(same), F.lead("doc").over(same)))
+    return shared.where("others is not null").groupBy("doc").agg(F.collect_set("at").alias("starts")).select(
+        "doc", F.array_distinct(F.flatten(F.transform(
+            "starts", lambda at: F.sequence(at, at + 2 * GROUP - 2)))).alias("places"))
+
+
+def repeated_runs(texts: DataFrame) -> DataFrame:
     """Runs of pieces that earlier documents have too: ``doc`` and ``runs``.
 
-    ``doc`` is the document's id and a hash of its text, which tells rows of
-    one id apart and orders documents; ``runs`` lists the first and last piece
-    (from 0) of each run. Every window within a run is in an earlier document.
+    ``texts`` has the columns ``doc`` and ``text``; documents are ordered by
+    ``doc``. ``runs`` lists the first and last piece (from 0) of each run.
+    Every window within a run is in an earlier document.
     """
-    keys = docs.where(F.length(text) > 0).select(_document(doc_id, text), F.transform(
-        F.regexp_extract_all(text, F.lit(PIECE), F.lit(1)), lambda piece: F.xxhash64(piece)).alias("keys"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("keys") - window + 1, F.lit(1)))
-    prints = keys.select("doc", F.posexplode(F.transform(
-        starts, lambda i: F.xxhash64(F.slice("keys", i, window)))).alias("start", "print"))
-
-    # The first document of every window that several documents have.
-    first = prints.groupBy("print").agg(F.min("doc").alias("origin"), F.max("doc").alias("last")).where(
-        "origin < last").select("print", "origin")
-    found = prints.join(first, "print").where("doc > origin").groupBy("doc").agg(
-        F.array_sort(F.collect_set("start")).alias("starts"))
-    firsts = F.filter("starts", lambda s, i: (i == 0) | (F.get("starts", i - 1) < s - 1))
-    lasts = F.filter("starts", lambda s, i: (i == F.size("starts") - 1) | (F.get("starts", i + 1) > s + 1))
+    near = _windows(texts.join(shared_places(texts), "doc"), "places")
+    windows = near.select("doc", F.explode(F.filter("places", lambda at: at < F.size("windows"))).alias("at"),
+                          "windows").select("doc", "at", F.get("windows", F.col("at")).alias("hash"))
+    first = F.first("doc").over(Window.partitionBy("hash").orderBy("doc"))
+    found = windows.withColumn("first", first).where("first < doc").groupBy("doc").agg(
+        F.array_sort(F.collect_set("at")).alias("at"))
+    firsts = F.filter("at", lambda s, i: (i == 0) | (F.get("at", i - 1) < s - 1))
+    lasts = F.filter("at", lambda s, i: (i == F.size("at") - 1) | (F.get("at", i + 1) > s + 1))
     return found.select("doc", F.zip_with(firsts, lasts, lambda a, b: F.struct(
-        a.alias("first"), (b + window - 1).alias("last"))).alias("runs"))
-
-
-def _document(doc_id: str, text: str) -> Column:
-    return F.struct(F.col(doc_id).alias("id"), F.hash(text).alias("hash")).alias("doc")
+        a.alias("first"), (b + WINDOW - 1).alias("last"))).alias("runs"))
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                           min_characters: int = MIN_CHARACTERS, window: int = WINDOW) -> DataFrame:
+                           min_characters: int = MIN_CHARACTERS) -> DataFrame:
     """``docs`` with passages removed that an earlier document (smaller id) has.
 
     A passage is a run of whole pieces with at least ``min_characters``, every
-    ``window`` neighbours of which an earlier document has. The first document
-    keeps it. A later copy of a whole text becomes empty; no row
-    is dropped. Null and empty texts stay as they are. Rows that are equal in
-    id and text count as one document. Rows with a null id come first in the
-    order. All columns are kept.
+    ``WINDOW`` neighbours of which an earlier document has, found if it holds
+    ``WINDOW + GROUP - 1`` pieces or is a whole text. The first document keeps
+    it. A later copy of a whole text becomes empty; no row is dropped. Null and
+    empty texts stay as they are. Rows that are equal in id and text count as
+    one document. Rows with a null id come first in the order. All columns are
+    kept.
     """
-    runs = repeated_runs(docs, doc_id, text, window).select(F.col("doc").alias("_doc"), F.col("runs").alias("_runs"))
-    out = docs.withColumn("_doc", _document(doc_id, text)).join(runs, "_doc", "left")
-    out = out.withColumn("_pieces", F.when(F.col("_runs").isNotNull(), F.regexp_extract_all(
-        text, F.lit(PIECE), F.lit(0))))
-    size = lambda r: F.length(F.array_join(F.slice("_pieces", r["first"] + 1, r["last"] - r["first"] + 1), ""))
-    out = out.withColumn("_runs", F.filter("_runs", lambda r: size(r) >= min_characters))
-    kept = F.filter("_pieces", lambda piece, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
-    cut = F.when(F.size("_runs") > 0, F.array_join(kept, "")).otherwise(F.col(text))
-    return out.select(*[cut.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    # Tells rows of one id apart.
+    document = F.struct(F.col(doc_id).alias("id"), F.hash(text).alias("hash"))
+    texts = docs.select(document.alias("doc"), F.col(text).alias("text"))
+    out = texts.join(repeated_runs(texts), "doc", "left")
+    out = out.withColumn("pieces", F.when(F.col("runs").isNotNull(), F.regexp_extract_all(
+        "text", F.lit(PIECE), F.lit(0))))
+    size = lambda r: F.length(F.array_join(F.slice("pieces", r["first"] + 1, r["last"] - r["first"] + 1), ""))
+    out = out.withColumn("runs", F.filter("runs", lambda r: size(r) >= min_characters))
+    kept = F.filter("pieces", lambda piece, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
+    cut = out.select("doc", F.when(F.size("runs") > 0, F.array_join(kept, "")).otherwise(F.col("text")).alias("text"))
+    # The other columns meet the texts again here, so that only one shuffle carries the texts.
+    rows = docs.select(document.alias("_doc_"), *[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("rows")
+    cut = cut.dropDuplicates(["doc"]).select(F.col("doc").alias("_cut_doc_"), F.col("text").alias("_cut_text_"))
+    return rows.join(cut, F.col("_doc_") == F.col("_cut_doc_")).select(
+        *[F.col("_cut_text_").alias(c) if c == text else F.col(f"rows.`{c}`") for c in docs.columns])

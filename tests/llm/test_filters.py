@@ -93,6 +93,36 @@ def test_fifty_words_without_punctuation_are_found_within_sentences(spark):
     assert sum(len(f.split()) <= len(t.split()) - 25 for f, t in zip(found[200:], texts[200:], strict=True)) >= 198
 
 
+def test_passages_equal_a_comparison_of_all_windows(spark):
+    """Made-up texts of short sentences, each of which is one piece."""
+    rng = random.Random(9)
+    sentence = lambda: f"{rng.randrange(10 ** 6)} {rng.randrange(10 ** 4)}. "
+    passages = [[sentence() for _ in range(n)] for n in (3, 5, 8, 14, 20, 40, 90)]
+    texts = []
+    for _ in range(150):
+        parts = [rng.choice(passages) if rng.random() < 0.6 else [sentence() for _ in range(rng.randint(1, 9))]
+                 for _ in range(rng.randint(0, 4))]
+        cut = [part[rng.randint(0, 2):len(part) - rng.randint(0, 2)] for part in parts]
+        texts.append([piece for part in cut for piece in part])
+    seen, expected = set(), []
+    for pieces in texts:
+        windows = [tuple(pieces[i:i + 4]) for i in range(len(pieces) - 3)]
+        kept, at = [], 0
+        while at < len(pieces):
+            end = at
+            while end < len(windows) and windows[end] in seen:
+                end += 1
+            run = pieces[at:end + 3] if end > at else []
+            if len("".join(run)) >= line_dedup.MIN_CHARACTERS:
+                at = end + 3
+            else:
+                kept += run or pieces[at:at + 1]
+                at = end + 3 if run else at + 1
+        seen.update(windows)
+        expected.append("".join(kept))
+    assert _without_passages(spark, ["".join(pieces) for pieces in texts]) == expected
+
+
 def test_languages_of_held_out_documents(spark):
     rows = queries.predicted_languages(spark, FOLDER).where("held_out").join(
         spark.read.parquet(f"{FOLDER}/documents.parquet").select("doc_id", "lang"), "doc_id").where(
