@@ -1,12 +1,11 @@
 """Removing passages that repeat across documents, by winnowing.
 
 A text is a sequence of short pieces. It is cut at line breaks, after
-punctuation and after words with certain last letters, or after five words at
-the latest. A passage pasted into the middle of a sentence thus soon yields the
-same pieces as its source; of passages of 50 words without any punctuation,
-about one in a hundred is missed. Every ``WINDOW`` neighbouring pieces have a
-hash, and every ``GROUP`` neighbouring windows are represented by their smallest
-hash. Two texts that share a group of windows share its representative, so only
+punctuation and after words with certain last letters, so a passage pasted into
+the middle of a sentence soon yields the same pieces as its source; of passages
+of 50 words without any punctuation, about one in a hundred is missed. Every
+``WINDOW`` neighbouring pieces have a hash, and every ``GROUP`` neighbouring
+windows are represented by their smallest hash. Two texts that share a group of windows share its representative, so only
 windows near a representative that several documents have are compared. This
 extends a match both ways, as far as an earlier document has the same windows.
 If the run is long enough, the later document loses it. Every window is compared
@@ -23,21 +22,25 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Separators: blanks, and what ends a piece wherever it stands (with the stops of East Asian scripts).
-_BLANKS = r" \t\r\x0b\f"
-_STOPS = r"\n.,;:!?"
-_WIDE_STOPS = r"、。！，：；？"
-# Ends of words after which a text is cut too: about every third word has one.
-_ENDS = 'srnSRN13579&%)"'
-# Latin letters come first, as they are matched many times faster than others.
-_LATIN = rf"[\x00-\xff&&[^{_BLANKS}{_STOPS}]]*+"
-_WORD = rf"{_LATIN}(?:[^\x00-\xff{_WIDE_STOPS}]++{_LATIN})*+"
-# A piece (group 1) with the separators that follow it: up to five words. The matches add up to the text.
-PIECE = (rf"(?s)(?=.)({_WORD}(?:(?<![{_ENDS}])[{_BLANKS}]++(?![{_STOPS}]){_WORD}){{0,4}})"
-         rf"[{_BLANKS}{_STOPS}{_WIDE_STOPS}]*+")
+# A piece ends with a stop and the blanks after it, or with a blank after one of these letters: about every other word.
+CUT = r"([dnrstDNRST13579&%)\"])[ \t]|[\n.,;:!?][\n.,;:!? \t\r\x0b\f]*+"
+# Stops of East Asian scripts, which need no blank. Few texts have them, and looking for them takes long.
+WIDE_STOPS = "、。！，：；？"
+# Marks the cuts while a text is split. Unicode keeps this code free of characters; a text that is cut loses it.
+_MARK = "\uffff"
 # Characters of a repeated run from which it counts as a copied passage (some 25 words).
 MIN_CHARACTERS = 150
-WINDOW, GROUP = 4, 6
+WINDOW, GROUP = 4, 8
+
+
+def _pieces(text: str, whole: bool) -> Column:
+    """Pieces of a text: ``whole`` ones add up to the text, others lack the separators at their end."""
+    cut = F.regexp_replace(text, CUT, ("$0" if whole else "$1") + _MARK)
+    wide = F.regexp_replace(cut, f"[{WIDE_STOPS}]", ("$0" if whole else "") + _MARK)
+    has_wide = F.lit(False)
+    for stop in WIDE_STOPS:
+        has_wide = has_wide | F.contains(F.col(text), F.lit(stop))
+    return F.split(F.when(has_wide, wide).otherwise(cut), _MARK)
 
 
 def _with_later(values: str, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
@@ -48,7 +51,7 @@ def _with_later(values: str, distance: int, combine: Callable[[Column, Column],
 def _windows(texts: DataFrame, *others: str) -> DataFrame:
     """``doc``, ``others`` and the hashes of all ``windows`` of four pieces."""
     keys = texts.select("doc", *others, F.transform(
-        F.regexp_extract_all("text", F.lit(PIECE), F.lit(1)), lambda piece: F.xxhash64(piece)).alias("windows"))
+        _pieces("text", whole=False), lambda piece: F.xxhash64(piece)).alias("windows"))
     for distance in (1, 2):
         keys = keys.select("doc", *others, _with_later("windows", distance, lambda a, b: F.xxhash64(a, b)))
     return keys
@@ -57,7 +60,7 @@ def _windows(texts: DataFrame, *others: str) -> DataFrame:
 def shared_places(texts: DataFrame) -> DataFrame:
     """Per ``doc`` the windows (``places``, from 0) near a representative that several documents have."""
     least = _windows(texts.where("text != ''")).withColumnRenamed("windows", "least")
-    for distance in (1, 2, 2):  # the smallest of 2, 4 and then 6 windows
+    for distance in (1, 2, 4):  # the smallest of 2, 4 and then 8 windows
         least = least.select("doc", _with_later("least", distance, lambda a, b: F.least(a, b)))
     # A representative counts once for all the groups in a row that it stands for.
     new = lambda hash, i: F.when((i == 0) | (F.get("least", i - 1) != hash), F.struct(hash.alias("hash"), i.alias("at")))
@@ -104,8 +107,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     document = F.struct(F.col(doc_id).alias("id"), F.hash(text).alias("hash"))
     texts = docs.select(document.alias("doc"), F.col(text).alias("text"))
     out = texts.join(repeated_runs(texts), "doc", "left")
-    out = out.withColumn("pieces", F.when(F.col("runs").isNotNull(), F.regexp_extract_all(
-        "text", F.lit(PIECE), F.lit(0))))
+    out = out.withColumn("pieces", F.when(F.col("runs").isNotNull(), _pieces("text", whole=True)))
     size = lambda r: F.length(F.array_join(F.slice("pieces", r["first"] + 1, r["last"] - r["first"] + 1), ""))
     out = out.withColumn("runs", F.filter("runs", lambda r: size(r) >= min_characters))
     kept = F.filter("pieces", lambda piece, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))

@@ -104,7 +104,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     held_out = language.held_out("doc_id", 5, 0)
     learned = docs.where(~held_out)
-    labelled = learned.select("doc_id", "text").join(read(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    # The drawn labels are few by design, so they can go to all tasks.
+    drawn = toxicity.draw(read(spark, folder, "labels").where(~held_out).select("doc_id", "toxic"), "doc_id")
+    labelled = learned.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     model = toxicity.train(labelled, language.train(learned))
     return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted")

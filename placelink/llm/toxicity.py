@@ -217,17 +217,24 @@ def _calibrate(model: ToxicityModel, texts: list[str], labels: np.ndarray) -> No
         model.thresholds[name] = float(np.clip((low + high) / 2, 0.02, 0.98))
 
 
+def draw(labelled: DataFrame, key: str, label: str = "toxic", per_class: int = DOCUMENTS_PER_CLASS) -> DataFrame:
+    """About ``per_class`` rows of each label (0 or 1), chosen by a hash of ``key``.
+
+    Labels can be drawn before they meet their texts, so that no text has to move.
+    """
+    rows = labelled.where(F.col(key).isNotNull() & F.col(label).isin(0, 1))
+    sizes = {r["label"]: r["count"] for r in rows.groupBy(F.col(label).cast("int").alias("label")).count().collect()}
+    share = F.when(F.col(label) == 1, min(1.0, per_class / sizes.get(1, 1))).otherwise(
+        min(1.0, per_class / sizes.get(0, 1)))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1e6 < share)
+
+
 def train(labelled: DataFrame, languages: LanguageModel, text: str = "text", label: str = "toxic",
           per_class: int = DOCUMENTS_PER_CLASS) -> ToxicityModel:
     """Train on rows with a non-null text and label (0 or 1), about ``per_class``
-    of each label, chosen by a hash of the text. Only this sample is collected."""
+    of each label. Only this sample is collected."""
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where("text is not null and label in (0, 1)")
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    share = F.when(F.col("label") == 1, min(1.0, per_class / sizes.get(1, 1))).otherwise(
-        min(1.0, per_class / sizes.get(0, 1)))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    sample = sorted((r["text"], r["label"]) for r in rows.where(draw < share).collect())
+    sample = sorted((r["text"], r["label"]) for r in draw(rows, "text", "label", per_class).collect())
     return fit([t for t, _ in sample], np.array([y for _, y in sample]), languages)
 
 
