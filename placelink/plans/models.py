@@ -2,7 +2,7 @@
 
 Tables are written to the work folder and registered by path, so publishing
 again makes the name point to a new version and never adds rows. Views are
-defined over the published tables and computed when they are queried.
+computed when they are queried and follow the tables beneath them.
 """
 
 from __future__ import annotations
@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from placelink.plans import linkage as L
 from placelink.plans import restaurants as R
 from placelink.session import new_run_folder
-from placelink.sources.tables import publish, read_log
+from placelink.sources.tables import define_view, publish, read_log
 
 
-def publish_views(spark: SparkSession) -> None:
-    """Define the intermediate views over the staged tables published last."""
-    publish(R.prepare_inspections(spark.table("stage_inspections")), "prepare_inspections", kind="view")
-    publish(R.prepare_places(spark.table("stage_places")), "prepare_places", kind="view")
-    hot = R.restaurant_hot_cells(spark.table("stage_inspections"))
-    publish(R.candidate_pairs(spark.table("prepare_inspections"), spark.table("prepare_places"), hot=hot),
-            "candidate_pairs", kind="view")
+def _candidate_pairs(spark: SparkSession) -> DataFrame:
+    return R.candidate_pairs(spark.table("prepare_inspections"), spark.table("prepare_places"),
+                             hot=R.restaurant_hot_cells(spark.table("stage_inspections")))
+
+
+# Views over the staged tables, each after those it reads.
+VIEWS = {
+    "prepare_inspections": lambda spark: R.prepare_inspections(spark.table("stage_inspections")),
+    "prepare_places": lambda spark: R.prepare_places(spark.table("stage_places")),
+    "candidate_pairs": _candidate_pairs,
+}
 
 
 def publish_models(inspections: DataFrame, places: DataFrame, text_search_log: DataFrame, details_log: DataFrame,
@@ -39,11 +43,12 @@ def publish_models(inspections: DataFrame, places: DataFrame, text_search_log: D
     }
     for name, df in staged.items():
         publish(df, name, folder)
-    publish_views(spark)
+    for name, build in VIEWS.items():
+        define_view(spark, name, build)
     publish(R.link_restaurants(spark.table("candidate_pairs"), spark.table("extract_google_ratings"),
                                spark.table("extract_tripadvisor_ratings")), "restaurant_mart", folder)
     models = [("staging", name, "table") for name in staged]
-    models += [("intermediate", name, "view") for name in ("prepare_inspections", "prepare_places", "candidate_pairs")]
+    models += [("intermediate", name, "view") for name in VIEWS]
     models.append(("mart", "restaurant_mart", "table"))
     counts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(layer).alias("layer"), F.lit(name).alias("model"), F.lit(kind).alias("kind"), "row_count")

@@ -288,7 +288,7 @@ def place_key_issues(tables: dict[str, DataFrame], key: str = "meta_osm_id") ->
         k = F.col(key)
         per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
         issue = (F.when(k.isNull(), F.lit("null"))
-                 .when(~k.rlike("^[0-9]+$"), F.lit("malformed"))
+                 .when(~k.rlike(r"\A[0-9]+\z"), F.lit("malformed"))
                  .when(F.col("rows") >= 2, F.lit("repeated")))
         part = per_key.select(F.lit(name).alias("table_name"), k.alias(key), issue.alias("issue"), "rows").where(
             F.col("issue").isNotNull())

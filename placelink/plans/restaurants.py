@@ -347,8 +347,8 @@ def latest_tripadvisor_rating(ratings: DataFrame) -> DataFrame:
     return pick_one(keyed, ["meta_osm_id"], order).select(*ratings.columns)
 
 
-# Tasks that the rating rows of one place are spread over.
-RATING_BUCKETS = 16
+# Rating rows of one place that are joined in one task.
+RATINGS_PER_TASK = 20_000
 
 
 def attach_ratings(entities: DataFrame, google: DataFrame, tripadvisor: DataFrame) -> DataFrame:
@@ -359,21 +359,25 @@ def attach_ratings(entities: DataFrame, google: DataFrame, tripadvisor: DataFram
     return _join_ratings(_join_ratings(entities, g), t).select(*MART_COLUMNS)
 
 
-def _join_ratings(entities: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Left join on ``meta_osm_id`` that spreads an id's rating rows over buckets.
+def _join_ratings(entities: DataFrame, ratings: DataFrame, per_task: int = RATINGS_PER_TASK) -> DataFrame:
+    """Left join on ``meta_osm_id`` that spreads the rating rows of frequent ids.
 
-    An entity with ratings is copied to every bucket, and copies that meet no
-    rating are dropped. Entities without ratings get a bucket by their own hash,
-    so many null or unrated ids do not meet in one task either.
+    Ids with more than ``per_task`` rows get one bucket for each ``per_task`` of
+    them, and only entities with such an id are copied to every bucket. Copies
+    that meet no rating are dropped. Entities without an id are spread by their
+    own hash, so they do not meet in one task either.
     """
-    rated = ratings.groupBy("meta_osm_id").agg(F.lit(True).alias("_rated"))
-    spread = F.when(F.col("_rated"), F.sequence(F.lit(0), F.lit(RATING_BUCKETS - 1))).otherwise(
-        F.array((-1 - F.pmod(F.hash("alimconfiance_name", "osm_name"), F.lit(RATING_BUCKETS))).cast("int")))
-    left = entities.join(rated, "meta_osm_id", "left").withColumn("_bucket", F.explode(spread))
-    right = ratings.withColumn("_bucket", F.pmod(F.hash(*ratings.columns), F.lit(RATING_BUCKETS))).withColumn(
-        "_found", F.lit(True)).drop("created_at")
+    frequent = ratings.groupBy("meta_osm_id").agg(F.count(F.lit(1)).alias("_rows")).where(
+        F.col("_rows") > per_task).select("meta_osm_id", F.ceil(F.col("_rows") / per_task).alias("_buckets"))
+    buckets = F.coalesce("_buckets", F.lit(1).cast("bigint"))
+    own = F.array(F.when(F.col("meta_osm_id").isNull(), F.xxhash64("alimconfiance_name", "osm_name")).otherwise(0))
+    left = entities.join(frequent, "meta_osm_id", "left").withColumn("_bucket", F.explode(
+        F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0).cast("bigint"), buckets - 1)).otherwise(own)))
+    right = ratings.join(frequent, "meta_osm_id", "left").withColumn(
+        "_bucket", F.pmod(F.xxhash64(*ratings.columns), buckets)).withColumn("_found", F.lit(True)).drop(
+        "created_at", "_buckets")
     joined = left.join(right, ["meta_osm_id", "_bucket"], "left")
-    return joined.where("_rated is null or _found").drop("_rated", "_found", "_bucket")
+    return joined.where("_buckets is null or _found").drop("_buckets", "_found", "_bucket")
 
 
 def link_restaurants(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,18 +121,38 @@ def ensure_table(spark: SparkSession, root: str, name: str, schema: T.StructType
     return True
 
 
-def publish(df: DataFrame, name: str, folder: str | None = None, kind: str = "table") -> DataFrame:
-    """Make a model readable by name in the session's catalog.
+# Definitions of the views of each session, in the order they were made.
+_VIEWS: dict[str, dict[str, Callable[[SparkSession], DataFrame]]] = {}
 
-    ``table`` writes a new version under ``folder`` and points the catalog
-    table ``name`` to it; earlier versions stay on disk. ``view`` registers a
-    temporary view, computed when it is read.
+
+def _views(spark: SparkSession) -> dict[str, Callable[[SparkSession], DataFrame]]:
+    return _VIEWS.setdefault(str(spark._jsparkSession.sessionUUID()), {})
+
+
+def define_view(spark: SparkSession, name: str, build: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """Register the temporary view ``name``, computed when it is read.
+
+    ``build`` looks up the tables and views beneath it by name. It is called
+    again whenever ``publish`` replaces a table, so the view always shows the
+    rows of the tables as they are published now.
+    """
+    views = _views(spark)
+    views.pop(name, None)
+    views[name] = build
+    build(spark).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+def publish(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Make a table readable by name in the session's catalog.
+
+    Writes a new version under ``folder``, points the catalog table ``name`` to
+    it and lets all views follow; earlier versions stay on disk.
     """
     spark = df.sparkSession
-    if kind == "view":
-        df.createOrReplaceTempView(name)
-    else:
-        written = replace_table(df, folder, name)
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        spark.catalog.createTable(name, path=written, source="parquet")
+    written = replace_table(df, folder, name)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(name, path=written, source="parquet")
+    for view, build in _views(spark).items():
+        build(spark).createOrReplaceTempView(view)
     return spark.table(name)

@@ -58,5 +58,4 @@ def test_models_are_read_by_name_and_replaced(spark, scratch_dir):
     assert M.publish_models(*tables, scratch_dir).collect() == first
     # A new version of the table is what the view shows next.
     M.publish(spark.table("stage_places").limit(1), "stage_places", scratch_dir)
-    M.publish_views(spark)
     assert spark.table("prepare_places").count() <= 1
