@@ -93,13 +93,14 @@ def lookup(
 
 def answered(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Responses to ``requests`` from recorded ``answers`` (``request``,
-    ``status``, ``response``, ``answered_at``), without calling a service.
+    ``status``, ``response``, ``answered_at`` and perhaps ``answer_id``),
+    without calling a service.
 
-    Of several answers to one request the latest counts, then the largest
-    response. A request without an answer is a failed call.
+    Of several answers to one request the latest counts, then the one with the
+    largest ``answer_id``. A request without an answer is a failed call.
     """
-    latest = answers.groupBy("request").agg(
-        F.max(F.struct("answered_at", "response", "status")).alias("_answer"))
+    order = [c for c in ("answered_at", "answer_id", "response", "status") if c in answers.columns]
+    latest = answers.groupBy("request").agg(F.max(F.struct(*order)).alias("_answer"))
     rows = requests.join(latest, "request", "left")
     return rows.select(
         "meta_osm_id", "request", F.col("_answer.status").cast("int").alias("status"), "_answer.response",

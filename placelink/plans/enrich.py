@@ -15,29 +15,36 @@ import datetime as dt
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placelink.functions import payloads as P
 from placelink.functions.dates import month_of
 from placelink.operators.lookup import RESPONSE_SCHEMA, Fetch, lookup, successful
 from placelink.plans import enrichment as X
 from placelink.plans import linkage as L
+from placelink.plans import restaurants as R
 from placelink.sources import fs
-from placelink.sources.archive import archive_responses
+from placelink.sources.archive import archive_exists, archive_responses
 from placelink.sources.tables import RESPONSE_LOG_SCHEMA, current_version, write_version
 
 # Fields a map-search ``fetch`` asks for (its response field mask); the
 # rating extraction reads rating, userRatingCount and displayName.text.
 TEXT_SEARCH_FIELDS = "places.displayName,places.rating,places.userRatingCount,places.formattedAddress"
 
-LOGS = {"google": [L.TEXT_SEARCH_LOG], "tripadvisor": [L.LOCATION_SEARCH_LOG, L.LOCATION_DETAILS_LOG]}
+# Details calls made for one search hit in a month before it is given up.
+MAX_TRIES = 3
 
 
 def log_path(work: str, log: str) -> str:
     return posixpath.join(work, "logs", log)
 
 
+def archive_path(work: str, log: str) -> str:
+    return posixpath.join(work, "archive", log)
+
+
 def read_run_log(spark: SparkSession, work: str, log: str, since: dt.date | str | None = None) -> DataFrame:
     """A run folder's log; an absent log, or one without rows, is empty. With
     ``since`` only the months from that date on are read."""
@@ -85,6 +92,9 @@ def _log_calls(spark: SparkSession, calls: DataFrame, work: str, provider: str,
     logged = read_run_log(spark, work, log, first).select("meta_osm_id", "created_at")
     new = successful(calls).join(logged, ["meta_osm_id", "created_at"], "left_anti")
     append_responses(new, work, log)
+    # The first run archives the whole log, later ones fold in what they add.
+    archive = archive_path(work, log)
+    archive_responses(successful(calls) if archive_exists(spark, archive) else read_run_log(spark, work, log), archive)
     fs.create_marker(spark, _logged_marker(work, provider, step, run_id))
 
 
@@ -123,7 +133,6 @@ def google_enrichment(spark: SparkSession, mart: DataFrame, work: str, fetch: Fe
     calls = _write_calls(lookup(requests, fetch, calls_per_second=calls_per_second, tasks=tasks),
                          work, "google", "search", run_id)
     _log_calls(spark, calls, work, "google", "search", run_id, L.TEXT_SEARCH_LOG)
-    archive_responses(read_run_log(spark, work, L.TEXT_SEARCH_LOG), posixpath.join(work, "archive", L.TEXT_SEARCH_LOG))
     return calls
 
 
@@ -141,30 +150,79 @@ def tripadvisor_enrichment(spark: SparkSession, mart: DataFrame, work: str, sear
     searches = _write_calls(lookup(requests, search, calls_per_second=calls_per_second, tasks=tasks),
                             work, "tripadvisor", "search", run_id)
     _log_calls(spark, searches, work, "tripadvisor", "search", run_id, L.LOCATION_SEARCH_LOG)
-    hits = pending_details(spark, work, run_date).select(
-        "meta_osm_id", F.concat(F.lit("location/"), F.col("location_id"), F.lit("/details?language=fr&currency=EUR"))
-        .alias("request"))
+    hits = pending_details(spark, work, run_date).select("meta_osm_id", "request")
     found = _write_calls(lookup(hits, details, calls_per_second=calls_per_second, tasks=tasks),
                          work, "tripadvisor", "details", run_id)
     _log_calls(spark, found, work, "tripadvisor", "details", run_id, L.LOCATION_DETAILS_LOG)
-    for log in LOGS["tripadvisor"]:
-        archive_responses(read_run_log(spark, work, log), posixpath.join(work, "archive", log))
     return found
 
 
-def pending_details(spark: SparkSession, work: str, run_date: dt.date | str) -> DataFrame:
-    """First hit of each id's latest location search this month, for ids
-    whose details were not asked for since the month began.
+def details_request(location_id: str) -> Column:
+    return F.concat(F.lit("location/"), F.col(location_id), F.lit("/details?language=fr&currency=EUR"))
+
+
+def pending_details(spark: SparkSession, work: str, run_date: dt.date | str, max_tries: int = MAX_TRIES) -> DataFrame:
+    """First hit of each id's latest location search this month whose details
+    are still missing, with the ``request`` to make and the ``tries`` so far.
 
-    Written calls of all runs count, so a search whose run stopped before its
-    details call gets it from the next run.
+    The written calls of all runs are the record of attempts per id and
+    request. A search whose run stopped before its details call gets it from
+    the next run, and so does a call that failed, up to ``max_tries`` calls.
     """
     searches = successful(_written_calls(spark, work, "search"))
     hits = X.details_requests(X.month_to_date(searches, run_date))
     latest = hits.groupBy("meta_osm_id").agg(F.max(F.struct("created_at", "location_id")).alias("_hit")).select(
-        "meta_osm_id", "_hit.location_id")
-    asked = X.month_to_date(_written_calls(spark, work, "details"), run_date)
-    return latest.join(asked.select("meta_osm_id"), "meta_osm_id", "left_anti")
+        "meta_osm_id", "_hit.location_id").withColumn("request", details_request("location_id"))
+    calls = _written_calls(spark, work, "details")
+    # A call that got no answer at all may lack a time.
+    asked = calls.where("created_at is null").unionByName(X.month_to_date(calls, run_date))
+    tries = asked.groupBy("meta_osm_id", "request").agg(
+        F.count(F.lit(1)).alias("tries"), F.count_if(F.col("status") == 200).alias("_answered"))
+    return latest.join(tries, ["meta_osm_id", "request"], "left").where(
+        F.col("tries").isNull() | ((F.col("_answered") == 0) & (F.col("tries") < max_tries))).select(
+        "meta_osm_id", "location_id", "request", F.coalesce("tries", F.lit(0)).cast("long").alias("tries"))
+
+
+def missing_details(search_log: DataFrame, details_log: DataFrame) -> DataFrame:
+    """Ids whose latest location search had a hit, but no details call since:
+    ``meta_osm_id``, ``location_id`` and ``searched_at``.
+
+    Of several searches at the same time the largest hit counts.
+    """
+    hit = P.first_hit_location_id(P.document("response")).alias("location_id")
+    latest = search_log.where(F.col("meta_osm_id").isNotNull()).select("meta_osm_id", "created_at", hit).groupBy(
+        "meta_osm_id").agg(F.max(F.struct("created_at", "location_id")).alias("_hit"))
+    details = details_log.groupBy("meta_osm_id").agg(F.max("created_at").alias("_last"))
+    return latest.join(details, "meta_osm_id", "left").where(
+        "_hit.location_id is not null and (_last is null or _last < _hit.created_at)").select(
+        "meta_osm_id", "_hit.location_id", F.col("_hit.created_at").alias("searched_at"))
+
+
+def retry_details(spark: SparkSession, work: str, details: Fetch | DataFrame, calls_per_second: float = 25.0,
+                  tasks: int = 4) -> DataFrame:
+    """Make every details call that earlier runs, of any month, left open.
+
+    Answers are logged and archived under the searched id. Failed calls stay
+    open for the next run. Returns one row per call with its ``status`` (null
+    without an answer) and the ratings found.
+    """
+    resume(spark, work, "tripadvisor")
+    run_id = _run_id()
+    due = missing_details(read_run_log(spark, work, L.LOCATION_SEARCH_LOG),
+                          read_run_log(spark, work, L.LOCATION_DETAILS_LOG))
+    due_path = posixpath.join(work, "due_details", run_id)
+    write_version(due, due_path)
+    due = spark.read.parquet(current_version(spark, due_path))
+    requests = due.select("meta_osm_id", details_request("location_id").alias("request"))
+    answers = lookup(requests, details, calls_per_second=calls_per_second, tasks=tasks)
+    # A replayed answer can be older than the search; it is logged as given after it.
+    answers = answers.join(due.select("meta_osm_id", "searched_at"), "meta_osm_id").withColumn(
+        "created_at", F.greatest("created_at", "searched_at")).drop("searched_at")
+    calls = _write_calls(answers, work, "tripadvisor", "details", run_id)
+    _log_calls(spark, calls, work, "tripadvisor", "details", run_id, L.LOCATION_DETAILS_LOG)
+    found = R.extract_tripadvisor_ratings(successful(calls)).drop("created_at")
+    return due.join(calls.select("meta_osm_id", F.col("status").cast("long").alias("status")), "meta_osm_id").join(
+        found, "meta_osm_id", "left")
 
 
 def _written_calls(spark: SparkSession, work: str, step: str) -> DataFrame:

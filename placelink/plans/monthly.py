@@ -27,7 +27,7 @@ def recorded_answers(spark: SparkSession, root: str, service: str) -> DataFrame:
                "location_search": F.col("request"),
                "location_details": F.concat(F.lit("location/"), "request")}[service]
     return read_table(spark, root, ANSWERS).where(F.col("service") == service).select(
-        request.alias("request"), "status", "response", "answered_at")
+        request.alias("request"), "status", "response", "answered_at", "answer_id")
 
 
 def start_run(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
@@ -60,6 +60,13 @@ def tripadvisor_enrichment_job(spark: SparkSession, root: str, run_date=DEFAULT_
     return E.read_run_log(spark, work, L.LOCATION_DETAILS_LOG)
 
 
+def retry_missing_details_job(spark: SparkSession, root: str) -> DataFrame:
+    """Make the details calls that the logs show as open; returns each with its outcome."""
+    work = new_run_folder(spark, "retry")
+    E.seed_logs(spark, work, {name: read_log(spark, root, name) for name in LOGS[1:]})
+    return E.retry_details(spark, work, recorded_answers(spark, root, "location_details"))
+
+
 def monthly_refresh_job(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Look places up on both services, then rebuild the mart with the new
     ratings and write the check report."""

@@ -12,6 +12,7 @@ from placelink.plans import enrichment as X
 from placelink.plans import linkage as L
 from placelink.plans.lookups import DEFAULT_RUN_DATE
 from placelink.session import new_run_folder
+from placelink.sources.keyed import read_keyed
 from placelink.streaming import jobs as S
 
 _GOOGLE = ("meta_osm_id bigint, created_at timestamp_ntz, google_rating double, "
@@ -33,7 +34,7 @@ def stream_google_ratings(spark: SparkSession, root: str) -> DataFrame:
     table = posixpath.join(work, "latest_google_ratings")
     S.run_to_end(S.stream_google_ratings(S.read_stream(spark, root, L.TEXT_SEARCH_LOG), table,
                                    posixpath.join(work, "checkpoint")))
-    return S.read_merged(spark, table, _GOOGLE)
+    return read_keyed(spark, table, _GOOGLE)
 
 
 def stream_response_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +42,7 @@ def stream_response_archive(spark: SparkSession, root: str) -> DataFrame:
     table = posixpath.join(work, "google_archive")
     S.run_to_end(S.stream_response_archive(S.read_stream(spark, root, L.TEXT_SEARCH_LOG), table,
                                      posixpath.join(work, "checkpoint")))
-    return S.read_merged(spark, table, _ARCHIVE)
+    return read_keyed(spark, table, _ARCHIVE)
 
 
 def stream_remaining_quota(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -50,5 +51,5 @@ def stream_remaining_quota(spark: SparkSession, root: str, run_date=DEFAULT_RUN_
     logs = {"google": S.read_stream(spark, root, L.TEXT_SEARCH_LOG),
             "tripadvisor": S.read_stream(spark, root, L.LOCATION_SEARCH_LOG)}
     S.run_to_end(S.stream_seen_ids(logs, run_date, table, posixpath.join(work, "checkpoint")))
-    seen = S.read_merged(spark, table, _SEEN)
+    seen = read_keyed(spark, table, _SEEN)
     return S.quota_from_seen(spark, seen, {"google": X.GOOGLE_QUOTA, "tripadvisor": X.TRIPADVISOR_QUOTA})

@@ -2,22 +2,18 @@
 
 An archive holds one JSON object per id: its newest logged response (ties
 on time go to the larger response text), unwrapped when it was stored as a
-JSON string literal. Refreshing an archive merges the previous archive with
-new log rows and writes a new version, so each id's entry is overwritten
-without rewriting ids one file at a time.
+JSON string literal. An archive is a keyed table: new log rows overwrite the
+entries of their ids, and only the parts that hold those ids are rewritten.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placelink.functions.payloads import document
-from placelink.sources import fs
-from placelink.sources.tables import current_version, write_version
+from placelink.sources.keyed import bucket_folders, read_keyed, update_keyed
 
 # Call times keep their microseconds in the JSON text.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -39,24 +35,18 @@ def latest_payloads(log: DataFrame) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    current = current_version(spark, path)
-    if current is None:
-        return spark.createDataFrame([], ARCHIVE_SCHEMA)
-    return spark.read.schema(ARCHIVE_SCHEMA).options(**JSON_OPTIONS).json(current)
+    return read_keyed(spark, path, ARCHIVE_SCHEMA, "json", JSON_OPTIONS)
 
 
-def archive_responses(log: DataFrame, path: str) -> str:
-    """Fold ``log`` into the JSON Lines archive at ``path`` and commit it.
+def archive_responses(log: DataFrame, path: str) -> None:
+    """Fold ``log`` (a whole log or only its new rows) into the archive at ``path``.
 
     Log rows already unwrapped by an earlier archive compare the same way,
     since ``document`` leaves plain JSON unchanged.
     """
-    spark = log.sparkSession
-    previous = read_archive(spark, path)
-    merged = latest_payloads(previous.select("meta_osm_id", "response", "created_at").unionByName(
-        log.select("meta_osm_id", "response", "created_at")))
-    return write_version(merged, path, fmt="json", options=JSON_OPTIONS)
+    update_keyed(latest_payloads(log), path, ["meta_osm_id"], lambda old, new: latest_payloads(old.unionByName(new)),
+                 "json", JSON_OPTIONS)
 
 
 def archive_exists(spark: SparkSession, path: str) -> bool:
-    return fs.exists(spark, posixpath.join(path, "_committed"))
+    return bool(bucket_folders(spark, path))

@@ -78,16 +78,21 @@ def read_snapshot(spark: SparkSession, root: str, dataset: str,
 
 # ------------------------------------------------------ versioned tables
 
-_COMMITS = "_committed"
+COMMITS = "_committed"
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the current version of a versioned table, if it is one:
     the newest version with a commit marker."""
-    names = sorted(fs.list_names(spark, posixpath.join(path, _COMMITS)))
+    names = sorted(fs.list_names(spark, posixpath.join(path, COMMITS)))
     return posixpath.join(path, names[-1]) if names else None
 
 
+def version_name() -> str:
+    """Name of a new version; later ones sort after earlier ones."""
+    return "v-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 def write_version(df: DataFrame, path: str, fmt: str = "parquet",
                   options: dict[str, str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``path`` and commit it.
@@ -98,10 +103,10 @@ def write_version(df: DataFrame, path: str, fmt: str = "parquet",
     current and readable. Old versions are kept; one writer per table.
     """
     spark = df.sparkSession
-    name = "v-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    name = version_name()
     target = posixpath.join(path, name)
     df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(target)
-    fs.create_marker(spark, posixpath.join(path, _COMMITS, name))
+    fs.create_marker(spark, posixpath.join(path, COMMITS, name))
     return target
 
 

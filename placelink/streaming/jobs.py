@@ -5,9 +5,10 @@ Sources are append-only Parquet tables read as file streams; no row is
 dropped as late, since none of the results depends on arrival order. The
 checkpoint folder keeps progress, so a stopped query restarts where it left
 off: the staging sink is Spark's exactly-once file sink, and the per-id
-results are streaming aggregations whose updated rows are merged into a
-versioned table by key in ``foreachBatch`` (a replayed batch writes the same
-rows again, so restarts neither lose nor double anything).
+results are streaming aggregations whose updated rows are merged into a keyed
+table in ``foreachBatch``. A batch rewrites only the buckets of its own keys,
+and a replayed batch writes the same rows again, so restarts neither lose nor
+double anything.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from placelink.functions.payloads import document
 from placelink.plans import enrichment as X
 from placelink.plans import restaurants as R
 from placelink.sources import fs
-from placelink.sources.tables import current_version, write_version
+from placelink.sources.keyed import read_keyed, update_keyed
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,24 +73,12 @@ def stream_inspection_staging(source: DataFrame, sink: str, checkpoint: str,
 
 def merge_by_key(path: str, keys: list[str]):
     """``foreachBatch`` function: replace the rows of the batch's keys in the
-    versioned table at ``path`` and commit a new version."""
+    keyed table at ``path``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = current_version(spark, path)
-        if current is None:
-            merged = batch
-        else:
-            old = spark.read.parquet(current)
-            merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        write_version(merged, path)
+        update_keyed(batch, path, keys)
     return merge
 
 
-def read_merged(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
-    current = current_version(spark, path)
-    return spark.read.parquet(current) if current else spark.createDataFrame([], empty_schema)
-
-
 def stream_google_ratings(log: DataFrame, table: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep each id's latest extracted map rating current in ``table``."""

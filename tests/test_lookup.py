@@ -8,6 +8,7 @@ from placelink.operators.lookup import lookup, successful
 from placelink.plans import enrich as E
 from placelink.plans import linkage as L
 from placelink.plans import restaurants as R
+from placelink.sources.archive import read_archive
 
 # Made-up service answers for the test: a hit, a server error, no hits.
 SEARCH = {
@@ -103,6 +104,46 @@ def test_details_of_an_interrupted_run_are_fetched_once(spark, scratch_dir):
     assert set(searched) <= set(everything) and sorted(found) == sorted(everything)
 
 
+def test_failed_details_calls_are_made_again(spark, scratch_dir):
+    mart = R.restaurant_mart(*golden.tables(spark))
+    answer = '{"location_id": "901", "rating": "4.0", "num_reviews": "37"}'
+    enrich = lambda details, run="2025-01-20": {r["meta_osm_id"] for r in E.tripadvisor_enrichment(
+        spark, mart, scratch_dir, lambda req: SEARCH["q1"], details, run, calls_per_second=1000, tasks=1).collect()}
+    logged = lambda: [r["meta_osm_id"] for r in E.read_run_log(spark, scratch_dir, L.LOCATION_DETAILS_LOG).collect()]
+    # Made-up answers: the service is down at first.
+    asked = enrich(lambda req: (503, "down"))
+    assert asked and logged() == []
+    assert enrich(lambda req: (200, answer)) == asked and sorted(logged()) == sorted(asked)
+    assert enrich(lambda req: (200, answer)) == set()
+    archive = read_archive(spark, E.archive_path(scratch_dir, L.LOCATION_DETAILS_LOG))
+    assert {r["meta_osm_id"]: r["response"] for r in archive.collect()} == dict.fromkeys(asked, answer)
+
+
+def test_failing_details_calls_are_given_up(spark, scratch_dir):
+    mart = R.restaurant_mart(*golden.tables(spark))
+    counts = [E.tripadvisor_enrichment(
+        spark, mart, scratch_dir, lambda req: SEARCH["q1"], lambda req: (503, "down"), "2025-01-20",
+        calls_per_second=1000, tasks=1).count() for _ in range(E.MAX_TRIES + 1)]
+    assert counts[0] > 0 and counts == [counts[0]] * E.MAX_TRIES + [0]
+    # A retry over the logs still knows the open calls, and a second one only those that failed again.
+    fetch = lambda req: (200, '{"rating": "3.5", "num_reviews": "8"}')
+    done = E.retry_details(spark, scratch_dir, fetch, calls_per_second=1000, tasks=1).collect()
+    assert len(done) == counts[0] and {(r["status"], r["tripadvisor_rating"]) for r in done} == {(200, 3.5)}
+    assert E.retry_details(spark, scratch_dir, fetch, calls_per_second=1000, tasks=1).count() == 0
+
+
+def test_open_details_calls(spark):
+    hit = lambda i: '{"data": [{"location_id": "%s"}]}' % i
+    at = lambda day: dt.datetime(2025, 1, day)
+    log = "meta_osm_id long, response string, created_at timestamp_ntz"
+    # Made-up searches: 1 was answered, 2 was searched again since, 3 and 4 never asked, 5 has no hit.
+    searches = [(1, hit(10), at(1)), (2, hit(20), at(1)), (2, hit(21), at(3)), (3, hit(30), at(2)), (3, hit(31), at(2)),
+                (4, '"{\\"data\\": [{\\"location_id\\": \\"40\\"}]}"', at(1)), (5, hit(50), at(1)), (5, '{"data": []}', at(2))]
+    details = [(1, "{}", at(1)), (2, "{}", at(2))]
+    got = E.missing_details(spark.createDataFrame(searches, log), spark.createDataFrame(details, log)).collect()
+    assert {tuple(r) for r in got} == {(2, "21", at(3)), (3, "31", at(2)), (4, "40", at(1))}
+
+
 def test_a_run_without_any_answer_leaves_a_readable_log(spark, scratch_dir):
     mart = R.restaurant_mart(*golden.tables(spark))
     run = dt.date(2025, 1, 20)

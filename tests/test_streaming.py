@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
@@ -9,6 +10,8 @@ from conftest import data_dir
 from placelink.plans import linkage as L
 from placelink.plans import linkage_sql as LS
 from placelink.plans import refresh_sql as RS
+from placelink.plans import streams as P
+from placelink.sources.keyed import bucket_folders, read_keyed, update_keyed
 from placelink.streaming import jobs as S
 
 
@@ -42,8 +45,8 @@ def test_latest_ratings_and_archive_survive_restart(spark, scratch_dir):
         S.run_to_end(S.stream_google_ratings(_stream_from(spark, live, L.TEXT_SEARCH_LOG), table, ck1))
         S.run_to_end(S.stream_response_archive(_stream_from(spark, live, L.TEXT_SEARCH_LOG), archive, ck2))
     con = oracle.duck(folder)
-    oracle.assert_same(S.read_merged(spark, table, "x int"), con, LS.LATEST_GOOGLE_RATING_PER_PLACE_SQL)
-    oracle.assert_same(S.read_merged(spark, archive, "x int"), con, RS.ARCHIVE_GOOGLE_RESPONSES_SQL)
+    oracle.assert_same(read_keyed(spark, table, P._GOOGLE), con, LS.LATEST_GOOGLE_RATING_PER_PLACE_SQL)
+    oracle.assert_same(read_keyed(spark, archive, P._ARCHIVE), con, RS.ARCHIVE_GOOGLE_RESPONSES_SQL)
 
 
 def test_staging_stream_survives_restart(spark, scratch_dir):
@@ -61,3 +64,22 @@ def test_staging_stream_survives_restart(spark, scratch_dir):
         # A second run with nothing new must not add rows.
         S.run_to_end(S.stream_inspection_staging(_stream_from(spark, live, L.INSPECTIONS), sink, ck))
     oracle.assert_same(spark.read.parquet(sink), oracle.duck(folder), LS.STAGE_INSPECTIONS_SQL)
+
+
+def test_an_update_rewrites_only_the_buckets_of_its_keys(spark, scratch_dir):
+    path, schema = os.path.join(scratch_dir, "keyed"), "k long, v string"
+    table = lambda: {r["k"]: r["v"] for r in read_keyed(spark, path, schema).collect()}
+    assert table() == {}
+    update_keyed(spark.range(500).selectExpr("id as k", "'old' as v"), path, ["k"])
+    before = bucket_folders(spark, path)
+    touched = update_keyed(spark.createDataFrame([(3, "new"), (1000, "new"), (None, "new")], schema), path, ["k"])
+    after = bucket_folders(spark, path)
+    assert len(touched) <= 3 and {b for b in after if after[b] != before.get(b)} == set(touched)
+    assert table() == {k: "old" for k in range(500)} | {3: "new", 1000: "new", None: "new"}
+    # A failed update leaves the table as it was.
+    bad = spark.range(9).select(F.col("id").alias("k"), F.raise_error(F.lit("stop")).cast("string").alias("v"))
+    with pytest.raises(Exception, match="stop"):
+        update_keyed(bad, path, ["k"])
+    assert bucket_folders(spark, path) == after and len(table()) == 502
+    update_keyed(spark.createDataFrame([], schema), path, ["k"])
+    assert len(table()) == 502
