@@ -33,6 +33,9 @@ from placelink.sources.tables import RESPONSE_LOG_SCHEMA, current_version, write
 # rating extraction reads rating, userRatingCount and displayName.text.
 TEXT_SEARCH_FIELDS = "places.displayName,places.rating,places.userRatingCount,places.formattedAddress"
 
+# Calls that are committed together; a lost task repeats no more than these.
+CALLS_PER_SLICE = 500
+
 # Details calls made for one search hit in a month before it is given up.
 MAX_TRIES = 3
 
@@ -98,6 +101,36 @@ def _log_calls(spark: SparkSession, calls: DataFrame, work: str, provider: str,
     fs.create_marker(spark, _logged_marker(work, provider, step, run_id))
 
 
+def make_calls(requests: DataFrame, fetch: Fetch | DataFrame, work: str, provider: str, step: str, log: str,
+               calls_per_second: float, tasks: int, per_slice: int = CALLS_PER_SLICE) -> DataFrame:
+    """Make one call per request and log the answers; returns all calls as written.
+
+    The requests are written first and then called in slices of about
+    ``per_slice``. Each slice is committed and logged when it is finished, so a
+    run that stops, or loses an executor, repeats at most one slice of paid
+    calls. Recorded answers cost nothing and are one slice. An answer is never
+    logged as given before the request's ``searched_at``, if it has one.
+    """
+    spark, run_id, slices = requests.sparkSession, _run_id(), 1
+    if not isinstance(fetch, DataFrame):
+        planned = posixpath.join(work, "requests", provider, step, run_id)
+        write_version(requests, planned)
+        requests = spark.read.parquet(current_version(spark, planned))
+        slices = max(1, -(-requests.count() // per_slice))
+    written = []
+    for number in range(slices):
+        part = requests.where(F.pmod(F.xxhash64("meta_osm_id"), F.lit(slices)) == number) if slices > 1 else requests
+        calls = lookup(part, fetch, calls_per_second=calls_per_second, tasks=tasks)
+        if "searched_at" in requests.columns:
+            calls = calls.join(part.select("meta_osm_id", "searched_at"), "meta_osm_id").withColumn(
+                "created_at", F.greatest("created_at", "searched_at")).drop("searched_at")
+        name = f"{run_id}-{number:05d}"
+        calls = _write_calls(calls, work, provider, step, name)
+        _log_calls(spark, calls, work, provider, step, name, log)
+        written.append(current_version(spark, posixpath.join(_calls_root(work, provider, step), name)))
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(*written)
+
+
 def resume(spark: SparkSession, work: str, provider: str) -> int:
     """Log the committed, unlogged responses of interrupted runs; returns how
     many runs were completed."""
@@ -126,14 +159,10 @@ def google_enrichment(spark: SparkSession, mart: DataFrame, work: str, fetch: Fe
     answers in its place replay the service.
     """
     resume(spark, work, "google")
-    run_id = _run_id()
     log = read_run_log(spark, work, L.TEXT_SEARCH_LOG, run_date)
     requests = X.text_search_requests(X.google_worklist(mart, log, run_date, quota)).select(
         "meta_osm_id", F.to_json(F.struct(F.col("text_query").alias("textQuery"))).alias("request"))
-    calls = _write_calls(lookup(requests, fetch, calls_per_second=calls_per_second, tasks=tasks),
-                         work, "google", "search", run_id)
-    _log_calls(spark, calls, work, "google", "search", run_id, L.TEXT_SEARCH_LOG)
-    return calls
+    return make_calls(requests, fetch, work, "google", "search", L.TEXT_SEARCH_LOG, calls_per_second, tasks)
 
 
 def tripadvisor_enrichment(spark: SparkSession, mart: DataFrame, work: str, search: Fetch | DataFrame,
@@ -143,18 +172,12 @@ def tripadvisor_enrichment(spark: SparkSession, mart: DataFrame, work: str, sear
     """One review-site run: location search, then details for each search's
     first hit, logged under the place's own id. Returns the details calls."""
     resume(spark, work, "tripadvisor")
-    run_id = _run_id()
     search_log = read_run_log(spark, work, L.LOCATION_SEARCH_LOG, run_date)
     requests = X.geo_search_requests(X.tripadvisor_worklist(mart, search_log, run_date, quota)).select(
         "meta_osm_id", F.col("query").alias("request"))
-    searches = _write_calls(lookup(requests, search, calls_per_second=calls_per_second, tasks=tasks),
-                            work, "tripadvisor", "search", run_id)
-    _log_calls(spark, searches, work, "tripadvisor", "search", run_id, L.LOCATION_SEARCH_LOG)
+    make_calls(requests, search, work, "tripadvisor", "search", L.LOCATION_SEARCH_LOG, calls_per_second, tasks)
     hits = pending_details(spark, work, run_date).select("meta_osm_id", "request")
-    found = _write_calls(lookup(hits, details, calls_per_second=calls_per_second, tasks=tasks),
-                         work, "tripadvisor", "details", run_id)
-    _log_calls(spark, found, work, "tripadvisor", "details", run_id, L.LOCATION_DETAILS_LOG)
-    return found
+    return make_calls(hits, details, work, "tripadvisor", "details", L.LOCATION_DETAILS_LOG, calls_per_second, tasks)
 
 
 def details_request(location_id: str) -> Column:
@@ -207,19 +230,14 @@ def retry_details(spark: SparkSession, work: str, details: Fetch | DataFrame, ca
     without an answer) and the ratings found.
     """
     resume(spark, work, "tripadvisor")
-    run_id = _run_id()
     due = missing_details(read_run_log(spark, work, L.LOCATION_SEARCH_LOG),
                           read_run_log(spark, work, L.LOCATION_DETAILS_LOG))
-    due_path = posixpath.join(work, "due_details", run_id)
+    due_path = posixpath.join(work, "due_details")
     write_version(due, due_path)
     due = spark.read.parquet(current_version(spark, due_path))
-    requests = due.select("meta_osm_id", details_request("location_id").alias("request"))
-    answers = lookup(requests, details, calls_per_second=calls_per_second, tasks=tasks)
-    # A replayed answer can be older than the search; it is logged as given after it.
-    answers = answers.join(due.select("meta_osm_id", "searched_at"), "meta_osm_id").withColumn(
-        "created_at", F.greatest("created_at", "searched_at")).drop("searched_at")
-    calls = _write_calls(answers, work, "tripadvisor", "details", run_id)
-    _log_calls(spark, calls, work, "tripadvisor", "details", run_id, L.LOCATION_DETAILS_LOG)
+    requests = due.select("meta_osm_id", details_request("location_id").alias("request"), "searched_at")
+    calls = make_calls(requests, details, work, "tripadvisor", "details", L.LOCATION_DETAILS_LOG, calls_per_second,
+                       tasks)
     found = R.extract_tripadvisor_ratings(successful(calls)).drop("created_at")
     return due.join(calls.select("meta_osm_id", F.col("status").cast("long").alias("status")), "meta_osm_id").join(
         found, "meta_osm_id", "left")

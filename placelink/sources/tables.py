@@ -93,19 +93,23 @@ def version_name() -> str:
     return "v-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_version(df: DataFrame, path: str, fmt: str = "parquet",
-                  options: dict[str, str] | None = None) -> str:
+def write_version(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None,
+                  check: Callable[[DataFrame], object] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``path`` and commit it.
 
     The data lands in a fresh ``v-<time>-<id>`` folder and a commit marker of
     that name is created only after the write succeeded. Readers take the
     newest committed version, so a failed write leaves the previous version
-    current and readable. Old versions are kept; one writer per table.
+    current and readable. ``check`` gets the written rows before the commit; if
+    it raises an error, the version never becomes current. Old versions are
+    kept; one writer per table.
     """
     spark = df.sparkSession
     name = version_name()
     target = posixpath.join(path, name)
     df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(target)
+    if check is not None:
+        check(df.sparkSession.read.format(fmt).options(**(options or {})).load(target))
     fs.create_marker(spark, posixpath.join(path, COMMITS, name))
     return target
 

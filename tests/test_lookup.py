@@ -1,5 +1,7 @@
 import datetime as dt
 import json
+import os
+from collections import Counter
 
 import pytest
 
@@ -132,6 +134,31 @@ def test_failing_details_calls_are_given_up(spark, scratch_dir):
     assert E.retry_details(spark, scratch_dir, fetch, calls_per_second=1000, tasks=1).count() == 0
 
 
+def test_a_stopped_run_repeats_one_slice_of_calls(spark, scratch_dir):
+    requests = spark.range(40).selectExpr("id as meta_osm_id", "cast(id as string) as request")
+    made = os.path.join(scratch_dir, "made")
+
+    def fetch(request):
+        # Made-up service that breaks the task at request 7 while the file "broken" exists.
+        with open(made, "a") as calls:
+            calls.write(request + "\n")
+        if request == "7" and os.path.exists(made + "-broken"):
+            raise SystemExit("lost")
+        return 200, "{}"
+
+    call = lambda rows: E.make_calls(rows, fetch, scratch_dir, "google", "search", L.TEXT_SEARCH_LOG, 10_000, 1, 10)
+    open(made + "-broken", "w").close()
+    with pytest.raises(Exception):
+        call(requests)
+    logged = {r["meta_osm_id"] for r in E.read_run_log(spark, scratch_dir, L.TEXT_SEARCH_LOG).collect()}
+    os.rename(made + "-broken", made + "-mended")
+    rest = requests.where(~requests.meta_osm_id.isin(list(logged)))
+    assert call(rest).count() == 40 - len(logged)
+    counts = Counter(open(made).read().split())
+    assert set(counts) == {str(i) for i in range(40)} and all(counts[str(i)] == 1 for i in logged)
+    assert E.read_run_log(spark, scratch_dir, L.TEXT_SEARCH_LOG).count() == 40
+
+
 def test_open_details_calls(spark):
     hit = lambda i: '{"data": [{"location_id": "%s"}]}' % i
     at = lambda day: dt.datetime(2025, 1, day)
