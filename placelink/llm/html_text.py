@@ -33,7 +33,12 @@ MARKS = frozenset("ad ads advert advertisement adverts advertising sponsored pro
                   "consent notice notices alert sidebar menu nav navbar navigation breadcrumb breadcrumbs footer "
                   "comment comments disqus replies share sharing social related recommended newsletter subscribe "
                   "signup login popup modal complementary contentinfo search pagination".split())
-# The same, but only outside an article, where a heading may be in a header.
+# Within an article these words count only next to words for a layout box, so "related-links" goes and
+# "related-work" stays.
+BOXES = frozenset("area articles bar block body box button buttons card cards container content form group header inner "
+                  "item items left link links list module outer panel posts right section slot stories top unit widget "
+                  "wrap wrapper".split())
+# Marks too, but only outside an article, where a heading may be in a header.
 PAGE_MARKS = frozenset("header masthead".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp "
@@ -41,12 +46,14 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 ARTICLE = ("article", "main")
 # Keys of weights that belong to no tag: a word in an article, an article's edge; and of the number of pages.
 IN_ARTICLE, EDGE, PAGES = "#word", "#edge", "#pages"
-# A start tag of a block ends an open element of these kinds.
-_CLOSED_BY_BLOCK = frozenset(["p"])
+# Cost of a tag within an article.
+WITHIN = -0.01
+# A start tag of a block ends an open element of this kind.
+_CLOSED_BY_BLOCK = "p"
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)", re.I)
@@ -57,8 +64,11 @@ def _marked(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in ("html", "body", *ARTICLE) or not attributes:
         return False
-    words = {w.lower() for m in _NAMES.finditer(attributes) for w in _PART.findall(m[1] or m[2] or m[3] or "")}
-    return bool(words & MARKS) or (not in_article and bool(words & PAGE_MARKS))
+    names = [{w.lower() for w in _PART.findall(name)} for m in _NAMES.finditer(attributes)
+             for name in (m[1] or m[2] or m[3] or "").split()]
+    if in_article:
+        return any(words & MARKS and words <= MARKS | BOXES for words in names)
+    return any(words & (MARKS | PAGE_MARKS) for words in names)
 
 
 def _dropped(found: list[tuple[str, str, int, int]], parents: list[int], homes: list[int]) -> list[bool]:
@@ -91,7 +101,7 @@ def tokens(page: str) -> list[tuple[str, str, int]]:
     found: list[tuple[str, str, int, int]] = []
     parents, homes = [0], [0]
     stack: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]  # name, unwanted, article, marked part
-    at = 0
+    at, depths = 0, Counter()  # open elements by name
     for m in _TOKEN.finditer(page):
         _, unwanted, article, part = stack[-1]
         if m.start() > at and not unwanted:
@@ -101,14 +111,16 @@ def tokens(page: str) -> list[tuple[str, str, int]]:
         if not name:
             continue
         if m[2]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
+            while depths[name]:
+                closed = stack.pop()[0]
+                depths[closed] -= 1
+                if closed == name:
                     break
         else:
-            if name not in INLINE and name not in VOID:
+            if name not in INLINE and name not in VOID and depths[_CLOSED_BY_BLOCK]:
                 for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth][0] in _CLOSED_BY_BLOCK:
+                    if stack[depth][0] == _CLOSED_BY_BLOCK:
+                        depths.subtract(s[0] for s in stack[depth:])
                         del stack[depth:]
                         break
                     if stack[depth][0] not in INLINE:
@@ -125,6 +137,7 @@ def tokens(page: str) -> list[tuple[str, str, int]]:
                     homes.append(part)
                     inner = len(homes) - 1
                 stack.append((name, unwanted, inner, part))
+                depths[name] += 1
         if not unwanted:
             found.append((name, "", article, part))
     if at < len(page) and not stack[-1][1]:
@@ -140,7 +153,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counts[PAGES, True] += 1
             for name, text, article in tokens(page):
                 counts[name, article > 0] += len(text.split()) if not name else 1
-    rows = [(name, article, n) for (name, article), n in counts.items() if len(name) < 12]
+    rows = [(name, article, n) for (name, article), n in counts.items()]
     name, article, n = zip(*rows) if rows else ((), (), ())
     yield pa.RecordBatch.from_arrays([pa.array(name, pa.string()), pa.array(article, pa.bool_()),
                                       pa.array(n, pa.int64())], ["name", "article", "n"])
@@ -200,7 +213,8 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         else:
             if name not in INLINE:
                 close()
-            score += weights.get(name, -1.0)
+            # Within an article, lists and tables are text like any other.
+            score += WITHIN if article else weights.get(name, -1.0)
     close()
     best, best_range, total, start = 0.0, (0, 0), 0.0, 0
     for i, s in enumerate(scores):

@@ -124,8 +124,10 @@ def judged(docs: DataFrame, text: str = "text", lang: str = "lang", source: str
     ``kept``: the base rules hold and every measure is within the limit of the
     document's language and source. The limits come from all documents that
     pass the base rules. Null languages and sources are groups of their own.
+    Columns of ``docs`` with the name of a new one are replaced by it.
     """
-    columns = list(docs.columns if keep is None else keep)
+    counts = [c.split()[0] for c in COUNTS.split(", ")]
+    columns = [c for c in (docs.columns if keep is None else keep) if c.lower() not in (*counts, "base_failed", "kept")]
     base = docs.select(*[F.col(f"`{c}`") for c in columns], F.col(text).alias("_body"),
                        F.col(lang).cast("string").alias("_lang"), F.col(source).cast("string").alias("_source"))
     rows = measured(base, "_body", columns + ["_lang", "_source"])
@@ -140,6 +142,5 @@ def judged(docs: DataFrame, text: str = "text", lang: str = "lang", source: str
     fine = ~F.col("base_failed")
     for m, (e, _) in MEASURES.items():
         fine = fine & (F.expr(e) <= F.least(F.col(f"_g_{m}"), LOOSEST * F.col(f"_l_{m}")))
-    counts = [c.split()[0] for c in COUNTS.split(", ")]
-    return rows.select(*[F.col(f"`{c}`") for c in columns if c not in counts], *counts, "base_failed",
+    return rows.select(*[F.col(f"`{c}`") for c in columns], *counts, "base_failed",
                        F.coalesce(fine, F.lit(False)).alias("kept"))

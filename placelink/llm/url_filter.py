@@ -121,7 +121,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], weights: np.ndarray, url
     and are judged by the same classifier.
     """
     columns = [c for c in (pages.columns if keep is None else keep)
-               if c not in ("host", "path", "rule", "verdict", "block_score")]
+               if c.lower() not in ("host", "path", "rule", "verdict", "block_score")]
     host, path = host_and_path(F.col(url))
     rows = pages.select(*[F.col(f"`{c}`") for c in columns], host.alias("host"), path.alias("path"))
     rows = rows.withColumn("_site", F.concat(F.lit("^"), "host", F.lit("$ "), "path"))

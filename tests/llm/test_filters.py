@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -210,3 +211,20 @@ def test_toxicity_of_unseen_texts(spark):
     assert sum(r["predicted"] == r["toxic"] for r in scored) >= 0.95 * len(scored)
     odd = spark.createDataFrame([(None,), ("",), ("a " * 50_000,)], "text string")
     assert all(0 <= r["score"] <= 1 for r in toxicity.score_toxicity(odd, model).collect())
+
+
+def test_whole_articles_are_kept(spark):
+    """A made-up page with a list, a table and sections whose names look like page furniture."""
+    words = lambda name, n=40: " ".join(f"{name}{i}" for i in range(n))
+    page = (f"<html><body><nav>{words('menu')}</nav><article><h1>title</h1><p>{words('story')}</p>"
+            f"<section class='related-work'><p>{words('study')}</p></section><div id='social-history'>{words('past', 3)}</div>"
+            f"<div class='related-links'>{words('link')}</div><div class='ad'>{words('buy')}</div>"
+            "<table><tr><td>one</td><td>two</td></tr></table><ul><li>last</li><li>items</li></ul></article>"
+            f"<footer>{words('legal')}</footer></body></html>")
+    weights = html_text.learn_weights(spark.createDataFrame([(page,)] * 3, "html string"))
+    assert html_text.main_text(page, weights) == " ".join(
+        ["title", words("story"), words("study"), words("past", 3), "one two last items"])
+    # Broken pages take time in proportion to their length.
+    for broken in ("<a " * 300_000, '<a "' * 100_000, "<b>" * 50_000 + "</i>" * 200_000, "<p><b>" * 50_000):
+        start = time.monotonic()
+        assert html_text.main_text(broken, weights) is not None and time.monotonic() - start < 20

@@ -18,3 +18,17 @@ def test_repeated_and_incomplete_rows_run_through_all_stages(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     packed = corpus_pipeline.run(spark, folder).collect()
     assert packed and all(0 < r["length"] <= 2048 for r in packed)
+
+
+def test_filters_keep_columns_with_names_of_their_own(spark):
+    """Also columns named like those that the operators add."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    names = ["score", "Lang_pred", "kept", "base_failed", "n_words", "row", "_doc", "runs"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 300").selectExpr(
+        "*", *[f"doc_id * {i + 2} as `{name}`" for i, name in enumerate(names)])
+    for stage in (corpus_pipeline.identify_language, corpus_pipeline.apply_quality_rules,
+                  corpus_pipeline.remove_repeated_passages, corpus_pipeline.remove_near_duplicates):
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert len(rows) > 50 and all(r[name] == r["doc_id"] * (i + 2) for r in rows for i, name in enumerate(names))
