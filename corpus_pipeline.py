@@ -22,16 +22,28 @@ from placelink.session import new_run_folder
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def _row_and(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` for an operator to read, and all but the text packed in ``row``, where no new column can clash."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), *columns)
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in missing language codes."""
-    found = language.identify(docs, language.train(docs))
+    """Drop documents without a recognisable language; fill in missing language codes.
+
+    Null and empty texts, and texts without letters, have none.
+    """
+    found = language.identify(_row_and(docs, "text"), language.train(docs))
     kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return _unpacked(kept.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))), docs)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return quality.judged(docs).where("kept").select(*docs.columns)
+    """Drop documents that fail the quality rules, null and empty texts among them."""
+    return _unpacked(quality.judged(_row_and(docs, "text", "lang", "source")).where("kept"), docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +61,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into training sequences."""
+    """Tokenise the documents and pack them into training sequences. A null text counts as empty."""
     return packing.pack(docs, vocabulary(), keep=["doc_id"])
 
 
