@@ -22,25 +22,25 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A piece ends with a stop and the blanks after it, or with a blank after one of these letters: about every other word.
-CUT = r"([dnrstDNRST13579&%)\"])[ \t]|[\n.,;:!?][\n.,;:!? \t\r\x0b\f]*+"
+# Ends of pieces: a stop and the blanks after it, or one of these last letters of a word with a blank. About every
+# third word ends like that.
+CUT = r"[nrstNRST][ \t]|[\n.,;:!?][\n.,;:!? \t\r\x0b\f]*+"
 # Stops of East Asian scripts, which need no blank. Few texts have them, and looking for them takes long.
 WIDE_STOPS = "、。！，：；？"
 # Marks the cuts while a text is split. Unicode keeps this code free of characters; a text that is cut loses it.
 _MARK = "\uffff"
 # Characters of a repeated run from which it counts as a copied passage (some 25 words).
 MIN_CHARACTERS = 150
-WINDOW, GROUP = 4, 8
+WINDOW, GROUP = 3, 4
 
 
 def _pieces(text: str, whole: bool) -> Column:
-    """Pieces of a text: ``whole`` ones add up to the text, others lack the separators at their end."""
-    cut = F.regexp_replace(text, CUT, ("$0" if whole else "$1") + _MARK)
-    wide = F.regexp_replace(cut, f"[{WIDE_STOPS}]", ("$0" if whole else "") + _MARK)
+    """Pieces of a text: ``whole`` ones add up to the text, others lack what the cut matched."""
     has_wide = F.lit(False)
     for stop in WIDE_STOPS:
         has_wide = has_wide | F.contains(F.col(text), F.lit(stop))
-    return F.split(F.when(has_wide, wide).otherwise(cut), _MARK)
+    split = lambda cut: F.split(F.regexp_replace(text, cut, "$0" + _MARK), _MARK) if whole else F.split(text, cut)
+    return F.when(has_wide, split(f"{CUT}|[{WIDE_STOPS}]")).otherwise(split(CUT))
 
 
 def _with_later(values: str, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
@@ -49,18 +49,18 @@ def _with_later(values: str, distance: int, combine: Callable[[Column, Column],
 
 
 def _windows(texts: DataFrame, *others: str) -> DataFrame:
-    """``doc``, ``others`` and the hashes of all ``windows`` of four pieces."""
+    """``doc``, ``others`` and the hashes of all ``windows`` of three pieces."""
     keys = texts.select("doc", *others, F.transform(
         _pieces("text", whole=False), lambda piece: F.xxhash64(piece)).alias("windows"))
-    for distance in (1, 2):
-        keys = keys.select("doc", *others, _with_later("windows", distance, lambda a, b: F.xxhash64(a, b)))
+    for _ in range(WINDOW - 1):
+        keys = keys.select("doc", *others, _with_later("windows", 1, lambda a, b: F.xxhash64(a, b)))
     return keys
 
 
 def shared_places(texts: DataFrame) -> DataFrame:
     """Per ``doc`` the windows (``places``, from 0) near a representative that several documents have."""
     least = _windows(texts.where("text != ''")).withColumnRenamed("windows", "least")
-    for distance in (1, 2, 4):  # the smallest of 2, 4 and then 8 windows
+    for distance in (1, 2):  # the smallest of 2 and then 4 windows
         least = least.select("doc", _with_later("least", distance, lambda a, b: F.least(a, b)))
     # A representative counts once for all the groups in a row that it stands for.
     new = lambda hash, i: F.when((i == 0) | (F.get("least", i - 1) != hash), F.struct(hash.alias("hash"), i.alias("at")))

@@ -105,20 +105,20 @@ def test_passages_equal_a_comparison_of_all_windows(spark):
                  for _ in range(rng.randint(0, 4))]
         cut = [part[rng.randint(0, 2):len(part) - rng.randint(0, 2)] for part in parts]
         texts.append([piece for part in cut for piece in part])
-    seen, expected = set(), []
+    seen, expected, size = set(), [], line_dedup.WINDOW
     for pieces in texts:
-        windows = [tuple(pieces[i:i + 4]) for i in range(len(pieces) - 3)]
+        windows = [tuple(pieces[i:i + size]) for i in range(len(pieces) - size + 1)]
         kept, at = [], 0
         while at < len(pieces):
             end = at
             while end < len(windows) and windows[end] in seen:
                 end += 1
-            run = pieces[at:end + 3] if end > at else []
+            run = pieces[at:end + size - 1] if end > at else []
             if len("".join(run)) >= line_dedup.MIN_CHARACTERS:
-                at = end + 3
+                at = end + size - 1
             else:
                 kept += run or pieces[at:at + 1]
-                at = end + 3 if run else at + 1
+                at = end + size - 1 if run else at + 1
         seen.update(windows)
         expected.append("".join(kept))
     assert _without_passages(spark, ["".join(pieces) for pieces in texts]) == expected
