@@ -31,7 +31,7 @@ WIDE_STOPS = "、。！，：；？"
 _MARK = "\uffff"
 # Characters of a repeated run from which it counts as a copied passage (some 25 words).
 MIN_CHARACTERS = 150
-WINDOW, GROUP = 3, 4
+WINDOW, GROUP = 3, 6
 
 
 def _pieces(text: str, whole: bool) -> Column:
@@ -60,7 +60,7 @@ def _windows(texts: DataFrame, *others: str) -> DataFrame:
 def shared_places(texts: DataFrame) -> DataFrame:
     """Per ``doc`` the windows (``places``, from 0) near a representative that several documents have."""
     least = _windows(texts.where("text != ''")).withColumnRenamed("windows", "least")
-    for distance in (1, 2):  # the smallest of 2 and then 4 windows
+    for distance in (1, 2, 2):  # the smallest of 2, 4 and then 6 windows
         least = least.select("doc", _with_later("least", distance, lambda a, b: F.least(a, b)))
     # A representative counts once for all the groups in a row that it stands for.
     new = lambda hash, i: F.when((i == 0) | (F.get("least", i - 1) != hash), F.struct(hash.alias("hash"), i.alias("at")))
