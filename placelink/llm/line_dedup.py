@@ -22,9 +22,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ends of pieces: a stop and the blanks after it, or one of these last letters of a word with a blank. About every
-# third word ends like that.
-CUT = r"[nrstNRST][ \t]|[\n.,;:!?][\n.,;:!? \t\r\x0b\f]*+"
+# Ends of pieces: a stop and the blanks after it, or a blank after one of these last letters of a word. About every
+# third word ends like that. One set of characters in front lets the search pass over all others fast.
+CUT = r"[ \t\n.,;:!?](?:(?<=[nrstNRST][ \t])|(?<=[\n.,;:!?])[\n.,;:!? \t\r\x0b\f]*+)"
 # Stops of East Asian scripts, which need no blank. Few texts have them, and looking for them takes long.
 WIDE_STOPS = "、。！，：；？"
 # Marks the cuts while a text is split. Unicode keeps this code free of characters; a text that is cut loses it.
@@ -39,6 +39,7 @@ def _pieces(text: str, whole: bool) -> Column:
     has_wide = F.lit(False)
     for stop in WIDE_STOPS:
         has_wide = has_wide | F.contains(F.col(text), F.lit(stop))
+    has_wide = (F.octet_length(text) > F.length(text)) & has_wide  # plain ASCII texts have none
     split = lambda cut: F.split(F.regexp_replace(text, cut, "$0" + _MARK), _MARK) if whole else F.split(text, cut)
     return F.when(has_wide, split(f"{CUT}|[{WIDE_STOPS}]")).otherwise(split(CUT))
 
