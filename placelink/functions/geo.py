@@ -45,9 +45,10 @@ def haversine_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column,
 
 
 def distance_m(p: Column | str, q: Column | str, radius_m: float = EARTH_RADIUS_M) -> Column:
-    """Great-circle distance in metres between two points; null if either is null."""
+    """Great-circle distance in metres between two points; null if either or a coordinate is null."""
     p, q = _col(p), _col(q)
-    return haversine_m(p["lon"], p["lat"], q["lon"], q["lat"], radius_m)
+    known = (p["lon"] + p["lat"] + q["lon"] + q["lat"]).isNotNull()
+    return F.when(known, haversine_m(p["lon"], p["lat"], q["lon"], q["lat"], radius_m))
 
 
 def valid_point(p: Column | str) -> Column:
