@@ -19,30 +19,45 @@ from placelink.llm.columns import add_columns, utf8
 BUCKETS = 1 << 16
 SIZES = (3, 4, 5)
 
-# Labelled URLs: invented sites, unwanted ones (gambling, adult, drug sale,
-# link spam, tracking) and ordinary ones.
-BLOCKED_URLS = """
-casino-royal-slots.test/play online-casino.test/bonus win-casino.test/ best-casino-win.test/en/7 mega-jackpot-slots.test/spin
-poker-bets.test/join free-bets-today.test/odds sports-bets.test/de/12 bets365-free.test/ betting-tips.test/live
-cheap-pills-online.test/buy buy-cheap-viagra.test/order discount-pills.test/fr/9 pills-pharmacy.test/ cheap-meds.test/en/rx
-adult-video-x.test/watch adult-dating.test/ free-adult-cams.test/live xxx-adult.test/en/3 hot-porn-tube.test/video sex-cams.test/
-spam-links-farm.test/page link-farm-seo.test/ spam-farm-blog.test/en/22 backlinks-spam.test/buy
-ads-tracker.test/pixel click-track-ads.test/r ads-track-server.test/de/1 adserver-popup.test/click track-clicks.test/id
-win-free-iphone.test/claim free-prize-win.test/now loan-payday-fast.test/apply crypto-double-win.test/ replica-watches-cheap.test/
+# Words in the names of unwanted sites, by kind: gambling, adult, drug sale, advertising and tracking, spam and link
+# sale, fraud, pirated software.
+BLOCKED_WORDS = """
+casino slots jackpot roulette poker blackjack betting bets bookmaker wager gambling
+porn xxx sex escort nude hentai erotic camgirls adult fetish
+viagra cialis xanax steroids pills tramadol weightloss painkillers
+adserver ads popunder banner-ads clicktracker tracking pixeltrack doubleads affiliate-clicks
+spam backlinks link-exchange traffic-bot bulk-email linkfarm buy-followers
+payday-loans get-rich bitcoin-doubler replica-watches prize-claim account-verify lottery-winner phishing
+warez keygen cracked serial-keys torrents malware
 """.split()
-ALLOWED_URLS = """
-city-library.test/opening-hours university-press.test/en/books daily-news.test/2023/05/politics weather-report.test/de/today
-museum-of-art.test/exhibitions open-source-docs.test/guide/install cooking-recipes.test/fr/soup travel-notes.test/en/151
-school-district.test/calendar history-archive.test/en/882 science-journal.test/articles/77 local-theatre.test/programme
-garden-forum.test/es/topic/5 football-club.test/results health-service.test/advice/flu parliament.test/minutes/2020
-maps-and-walks.test/route/8 music-lessons.test/piano bird-watching.test/en/404 village-council.test/news/12
-thorn-lane.test/en/31 northern-light.test/de/614 ether-and-stone.test/fr/27 tinder-wood.test/en/90 than-valley.test/es/405
-repair-manuals.test/bikes public-radio.test/episodes/61 photo-diary.test/en/12 language-course.test/de/lesson/4
-the-other-inn.test/en/55.html shed-tools.test/en/808.html nation-and-region.test/de/233 thunder-hill.test/en/675
-rethink-design.test/fr/41 earth-station.test/en/930.html weather-house.test/en/118 ontario-teachers.test/es/72
-northern-edition.test/en/3 heat-pumps.test/de/9 stone-and-thread.test/en/71 wholesome-tables.test/en/27
-bakery-anderson.test/ tram-timetable.test/line/3 research-institute.test/en/papers/18 children-hospital.test/visit
+# Words in the names of ordinary sites, by kind: public life, learning, news, leisure, trade, places, people, computing,
+# and common words of English, German, French and Spanish.
+ALLOWED_WORDS = """
+parliament council ministry hospital clinic police court embassy charity transport railway airport
+library museum school university college academy research science history physics language dictionary
+news times journal herald magazine radio weather stories letters review
+garden recipes cooking football cycling hiking theatre cinema music orchestra painting photography chess sailing
+bakery furniture clothing books hardware insurance bank kitchen plumbing restaurant hotel winery farm market
+river mountain valley harbour village island forest bridge castle street northern southern
+anderson schneider moreau garcia rossi thompson peters brothers family wedding children
+software database compiler network security support forum wiki archive maps track records
+the-other with-them together nothing thinking whether another something between through without
+gesellschaft werkstatt zeitung wissenschaft freiwillige bibliothek wohnung nachrichten
+maison voyage entreprise quartier association bonjour lumiere
+ciudad noticias trabajo escuela cultura viajes
 """.split()
+# Words that both kinds of sites use, and paths, which say nothing about a site.
+COMMON_WORDS = "online free best shop world my club daily win cheap".split()
+PATHS = "|en/|about.html|news/12|de/archive/340|index.php|fr/7.html|search/results".split("|")
+
+
+def labelled_urls(words: Iterable[str]) -> list[str]:
+    """URLs without scheme of invented sites: each word alone, with its neighbour and with a common word."""
+    words = list(words)
+    names = [name for i, word in enumerate(words) for name in (
+        word, f"{word}-{words[i - 1]}", f"{COMMON_WORDS[i % len(COMMON_WORDS)]}-{word}",
+        f"{word}{COMMON_WORDS[(i + 3) % len(COMMON_WORDS)]}")]
+    return [f"{name}.test/{PATHS[i % len(PATHS)]}" for i, name in enumerate(names)]
 
 
 @dataclass(frozen=True)
@@ -94,20 +109,25 @@ def _site(host: str, path: str) -> str:
     return f"^{host}$ {path}"
 
 
-def train(blocked: Iterable[str] = BLOCKED_URLS, allowed: Iterable[str] = ALLOWED_URLS,
-          rounds: int = 300, rate: float = 0.5, decay: float = 1e-3) -> np.ndarray:
-    """Weights of the n-gram buckets, then the intercept. URLs are given without scheme."""
+def train(blocked: Iterable[str] = tuple(labelled_urls(BLOCKED_WORDS)),
+          allowed: Iterable[str] = tuple(labelled_urls(ALLOWED_WORDS)),
+          rounds: int = 300, rate: float = 0.5, decay: float = 1e-3, prior: float = 0.1) -> np.ndarray:
+    """Weights of the n-gram buckets, then the intercept. URLs are given without scheme.
+
+    The intercept is fixed by ``prior``, the share of unwanted sites to expect,
+    so that a site without any known n-gram is allowed.
+    """
     blocked, allowed = list(blocked), list(allowed)
     sites = [_site(*(u.partition("/")[0], "/" + u.partition("/")[2])) for u in blocked + allowed]
     label = np.array([1.0] * len(blocked) + [0.0] * len(allowed))
     bucket, row = _features(pa.array(sites))
     scale = 1 / np.sqrt(np.maximum(np.bincount(row, minlength=len(sites)), 1))
     weights = np.zeros(BUCKETS + 1)
+    weights[-1] = np.log(prior / (1 - prior))
     for _ in range(rounds):
         score = np.bincount(row, weights[bucket], len(sites)) * scale + weights[-1]
         error = 1 / (1 + np.exp(-score)) - label
         weights[:-1] -= rate * (np.bincount(bucket, (error * scale)[row], BUCKETS) + decay * weights[:-1])
-        weights[-1] -= rate * error.mean()
     return weights
 
 

@@ -228,3 +228,23 @@ def test_whole_articles_are_kept(spark):
     for broken in ("<a " * 300_000, '<a "' * 100_000, "<b>" * 50_000 + "</i>" * 200_000, "<p><b>" * 50_000):
         start = time.monotonic()
         assert html_text.main_text(broken, weights) is not None and time.monotonic() - start < 20
+
+
+# Sites made up for the test; none of them is in the training table.
+UNWANTED_SITES = """
+grandpoker-room.com/ bingo-casino.co/ livebetting-odds.net/en/1 amateurporn-clips.com/ adultchat-rooms.org/
+viagra-generic.net/order anabolic-steroids.co/ pills4less.com/ ad-tracking.co/1.gif popunderads.com/ buy-backlinks.io/
+spamblaster.net/ fast-paydayloan.net/ replicawatch-store.com/ keygens-and-cracks.org/ free-torrents.cc/
+""".split()
+ORDINARY_SITES = """
+maple-syrup-farm.ca/ bristol-chess.org/en/2 gemeinde-lindau.de/termine ecole-saint-paul.fr/ museo-del-agua.es/
+hillside-vets.com/ python-patterns.net/en/3 marathon-coach.com/ tidal-energy.org/reports lakehouse-rentals.com/
+thursday-book-club.org/ norwich-cathedral.org/visit city-bus-routes.net/9 robotics-olympiad.org/ honeybee-keepers.net/
+""".split()
+
+
+def test_unknown_sites_are_judged_by_their_names(spark):
+    pages = spark.createDataFrame([(f"https://{site}",) for site in UNWANTED_SITES + ORDINARY_SITES], "url string")
+    verdict = {r["url"][8:]: r["verdict"] for r in url_filter.judge_urls(pages, [], url_filter.train()).collect()}
+    assert sum(verdict[site] == "block" for site in UNWANTED_SITES) >= 0.85 * len(UNWANTED_SITES)
+    assert sum(verdict[site] == "allow" for site in ORDINARY_SITES) >= 0.85 * len(ORDINARY_SITES)
