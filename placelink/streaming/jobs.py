@@ -25,20 +25,17 @@ from placelink.plans import enrichment as X
 from placelink.plans import restaurants as R
 from placelink.sources import fs
 from placelink.sources.keyed import read_keyed, update_keyed
+from placelink.sources.tables import table_path
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet table ``name`` under ``root``: a folder of files, or
-    a single ``<name>.parquet`` file (picked with a file-name filter)."""
-    single = posixpath.join(root, f"{name}.parquet")
-    if fs.is_file(spark, single):
-        schema = spark.read.parquet(single).schema
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-        path = root
-    else:
-        path = posixpath.join(root, name)
-        schema = spark.read.parquet(path).schema
-        reader = spark.readStream.schema(schema)
+    """Stream the Parquet table ``name`` under ``root``: a folder of files
+    (``<name>`` or ``<name>.parquet``), or a single ``<name>.parquet`` file
+    (picked with a file-name filter)."""
+    path = table_path(spark, root, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if fs.is_file(spark, path):
+        reader, path = reader.option("pathGlobFilter", posixpath.basename(path)), root
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -66,6 +66,16 @@ def test_staging_stream_survives_restart(spark, scratch_dir):
     oracle.assert_same(spark.read.parquet(sink), oracle.duck(folder), LS.STAGE_INSPECTIONS_SQL)
 
 
+def test_streams_read_tables_of_several_files(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    for name in (L.TEXT_SEARCH_LOG, L.LOCATION_SEARCH_LOG, L.INSPECTIONS):
+        rows = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+        rows.repartition(3).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    con = oracle.duck(folder)
+    for job, sql in ((P.stream_google_ratings, LS.LATEST_GOOGLE_RATING_PER_PLACE_SQL),):
+        oracle.assert_same(job(spark, scratch_dir), con, sql)
+
+
 def test_an_update_rewrites_only_the_buckets_of_its_keys(spark, scratch_dir):
     path, schema = os.path.join(scratch_dir, "keyed"), "k long, v string"
     table = lambda: {r["k"]: r["v"] for r in read_keyed(spark, path, schema).collect()}
