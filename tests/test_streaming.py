@@ -72,7 +72,8 @@ def test_streams_read_tables_of_several_files(spark, scratch_dir):
         rows = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
         rows.repartition(3).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
     con = oracle.duck(folder)
-    for job, sql in ((P.stream_google_ratings, LS.LATEST_GOOGLE_RATING_PER_PLACE_SQL),):
+    for job, sql in ((P.stream_google_ratings, LS.LATEST_GOOGLE_RATING_PER_PLACE_SQL),
+                     (P.stream_inspection_staging, LS.STAGE_INSPECTIONS_SQL)):
         oracle.assert_same(job(spark, scratch_dir), con, sql)
 
 
