@@ -9,6 +9,7 @@ import oracle
 from conftest import data_dir
 from placelink.plans import linkage as L
 from placelink.plans import linkage_sql as LS
+from placelink.plans import lookups_sql as QS
 from placelink.plans import refresh_sql as RS
 from placelink.plans import streams as P
 from placelink.sources.keyed import bucket_folders, read_keyed, update_keyed
@@ -73,7 +74,8 @@ def test_streams_read_tables_of_several_files(spark, scratch_dir):
         rows.repartition(3).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
     con = oracle.duck(folder)
     for job, sql in ((P.stream_google_ratings, LS.LATEST_GOOGLE_RATING_PER_PLACE_SQL),
-                     (P.stream_inspection_staging, LS.STAGE_INSPECTIONS_SQL)):
+                     (P.stream_inspection_staging, LS.STAGE_INSPECTIONS_SQL),
+                     (P.stream_remaining_quota, QS.REMAINING_QUOTA_SQL)):
         oracle.assert_same(job(spark, scratch_dir), con, sql)
 
 
