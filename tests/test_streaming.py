@@ -75,7 +75,8 @@ def test_streams_read_tables_of_several_files(spark, scratch_dir):
     con = oracle.duck(folder)
     for job, sql in ((P.stream_google_ratings, LS.LATEST_GOOGLE_RATING_PER_PLACE_SQL),
                      (P.stream_inspection_staging, LS.STAGE_INSPECTIONS_SQL),
-                     (P.stream_remaining_quota, QS.REMAINING_QUOTA_SQL)):
+                     (P.stream_remaining_quota, QS.REMAINING_QUOTA_SQL),
+                     (P.stream_response_archive, RS.ARCHIVE_GOOGLE_RESPONSES_SQL)):
         oracle.assert_same(job(spark, scratch_dir), con, sql)
 
 
