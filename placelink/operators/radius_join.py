@@ -36,6 +36,12 @@ ROWS_PER_TASK = 200_000
 
 _CELL = ("_cell_x", "_cell_y", "_cell_z")
 
+# Columns by which probe rows are dealt out: their cube and its bucket.
+CELL_KEYS = [*_CELL, "_salt"]
+
+# Tasks over which rows without a valid point are spread.
+_UNPLACED = 4096
+
 
 def _cells(p: Column, cell_m: float) -> list[Column]:
     return [F.floor(v / F.lit(cell_m)) for v in cartesian(p)]
@@ -49,6 +55,29 @@ def _cell_ranges(p: Column, cell_m: float, reach_m: float) -> list[Column]:
     ]
 
 
+def deal_by_cell(rows: DataFrame, point: str, hot: DataFrame, cell_m: float) -> DataFrame:
+    """Deal probe rows out by cube and bucket, which become the columns ``CELL_KEYS``.
+
+    Both follow from the row alone, so equal rows meet. ``radius_join`` takes
+    such rows as they lie, and so does any distinct or grouping whose columns
+    include ``CELL_KEYS``: one shuffle serves them all. Rows without a valid
+    point have no cube and are spread by their hash.
+    """
+    own, placed = F.xxhash64(*[F.col(c) for c in rows.columns]), valid_point(point)
+    for name, c in zip(_CELL, _cells(F.col(point), cell_m)):
+        rows = rows.withColumn(name, F.when(placed, c))
+    # Few cubes are dense: there is at most one for each ROWS_PER_TASK rows.
+    salt = (F.when(F.col("_cell_x").isNull(), F.pmod(own, F.lit(_UNPLACED)))
+            .when(F.col("_buckets").isNotNull(), F.pmod(own, F.col("_buckets"))).otherwise(0).cast("bigint"))
+    return rows.join(F.broadcast(hot), list(_CELL), "left").withColumn("_salt", salt).drop(
+        "_buckets").repartition(*CELL_KEYS)
+
+
+def default_cell(meters: float) -> float:
+    """Edge of the cubes for a radius."""
+    return max(4.0 * meters, 1.0)
+
+
 def radius_join(
     probe: DataFrame,
     build: DataFrame,
@@ -61,8 +90,10 @@ def radius_join(
     equal: list[tuple[str, str]] | None = None,
     rows_per_task: int = ROWS_PER_TASK,
     hot: DataFrame | None = None,
+    how: str = "inner",
+    keep_cells: bool = False,
 ) -> DataFrame:
-    """Inner join of ``probe`` and ``build`` rows whose points are at most
+    """Join of ``probe`` and ``build`` rows whose points are at most
     ``meters`` apart on the sphere.
 
     ``build`` is the side that is copied to neighbouring cubes; pass the
@@ -79,52 +110,58 @@ def radius_join(
     that cube copied to each bucket. ``hot`` passes a list made by
     ``hot_cells`` from a cheaper source (for example the probe rows before
     deduplication), so the probe side is not computed twice.
+
+    Probe rows from ``deal_by_cell`` are joined where they lie (with the same
+    ``hot`` and cube edge). With ``keep_cells`` the result keeps ``CELL_KEYS``,
+    so that grouping by them and others needs no shuffle. ``how="left"`` also
+    keeps probe rows without a partner.
     """
     if meters < 0:
         raise ValueError("meters must be non-negative")
-    cell = float(cell_m) if cell_m else max(4.0 * meters, 1.0)
+    cell = float(cell_m) if cell_m else default_cell(meters)
     if cell < 2.0 * meters:
         raise ValueError("cell_m must be at least twice the radius")
     reach = meters + SLACK_M
 
-    left = probe.where(valid_point(probe_point))
-    for name, c in zip(_CELL, _cells(F.col(probe_point), cell)):
-        left = left.withColumn(name, c)
+    dealt = set(CELL_KEYS) <= set(probe.columns)
+    left = probe if how == "left" else probe.where(valid_point(probe_point))
+    if salt > 1:
+        for name, c in zip(_CELL, _cells(F.col(probe_point), cell)):
+            left = left.withColumn(name, c)
 
     right = build.where(valid_point(build_point))
     for name, rng in zip(_CELL, _cell_ranges(F.col(build_point), cell, reach)):
         right = right.withColumn("_b" + name, F.explode(rng))
 
-    keys = list(_CELL)
+    keys = CELL_KEYS
     if salt == 1:
         if hot is None:
             hot = hot_cells(probe, probe_point, meters, rows_per_task, cell)
-        left = left.join(hot, list(_CELL), "left").withColumn(
-            "_salt", F.when(F.col("_buckets").isNull(), F.lit(0).cast("bigint")).otherwise(
-                F.pmod(F.xxhash64(*[F.col(c) for c in probe.columns]), F.col("_buckets")))).drop("_buckets")
+        if not dealt:
+            left = deal_by_cell(left, probe_point, hot, cell)
         bhot = hot.select(*[F.col(c).alias("_b" + c) for c in _CELL], "_buckets")
-        right = right.join(bhot, ["_b" + c for c in _CELL], "left").withColumn(
+        right = right.join(F.broadcast(bhot), ["_b" + c for c in _CELL], "left").withColumn(
             "_b_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                             F.coalesce(F.col("_buckets"), F.lit(1)).cast("bigint") - 1))
         ).drop("_buckets")
-        keys.append("_salt")
     else:
         # Deterministic salt from the probe row's point, so a retried task
         # sees the same split.
         left = left.withColumn("_salt", F.pmod(F.xxhash64(F.col(probe_point)), F.lit(salt)))
         right = right.withColumn("_b_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt - 1).cast("bigint"))))
-        keys.append("_salt")
 
     cond = [F.col(k) == F.col("_b" + k) for k in keys]
     for pc, bc in equal or []:
         cond.append(F.col(pc) == F.col(bc))
-    joined = left.join(right, cond, "inner").drop(*["_b" + k for k in keys])
     dist = distance_m(F.col(probe_point), F.col(build_point))
+    if how == "left":
+        cond.append(dist <= F.lit(meters))
+    joined = left.join(right, cond, how).drop(*["_b" + k for k in keys])
     if distance_col:
-        joined = joined.withColumn(distance_col, dist).where(F.col(distance_col) <= F.lit(meters))
-    else:
-        joined = joined.where(dist <= F.lit(meters))
-    return joined.drop(*keys)
+        joined = joined.withColumn(distance_col, dist)
+    if how != "left":
+        joined = joined.where((F.col(distance_col) if distance_col else dist) <= F.lit(meters))
+    return joined if keep_cells else joined.drop(*keys)
 
 
 def hot_cells(df: DataFrame, point: str, meters: float = 30.0, rows_per_task: int = ROWS_PER_TASK,
@@ -140,7 +177,7 @@ def cell_counts(df: DataFrame, point: str, meters: float = 30.0, cell_m: float |
     """Points per grid cube as the radius join sees them (probe side), with
     the cube's first point for orientation. Dense cubes are where a join on
     skewed data needs ``salt``."""
-    cell = float(cell_m) if cell_m else max(4.0 * meters, 1.0)
+    cell = float(cell_m) if cell_m else default_cell(meters)
     rows = df.where(valid_point(point))
     for name, c in zip(_CELL, _cells(F.col(point), cell)):
         rows = rows.withColumn(name, c)

@@ -113,8 +113,8 @@ def build_models(inspections: DataFrame, places: DataFrame, text_search_log: Dat
     replace_table(report, stg, CHECK_REPORT)
     if checks_gate:
         gate(read_table(spark, stg, CHECK_REPORT))
-    pairs = R.candidate_pairs(R.prepare_inspections(si), R.prepare_places(sp), with_wkb=False,
-                              hot=R.restaurant_hot_cells(si))
+    hot = R.restaurant_hot_cells(si)
+    pairs = R.candidate_pairs(R.deal_inspections(si, hot), R.prepare_places(sp), with_wkb=False, hot=hot)
     replace_table(R.link_restaurants(pairs, sg, st), mart, MART)
     return read_table(spark, mart, MART)
 

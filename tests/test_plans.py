@@ -1,5 +1,7 @@
 """Physical-plan properties that keep the jobs scalable."""
 
+import pytest
+
 from conftest import data_dir
 from placelink.plans import linkage as L
 from placelink.plans import lookups as K
@@ -30,3 +32,12 @@ def test_scans_are_pruned(spark):
 def test_worklist_ranks_only_a_bounded_prefix(spark):
     plan = _plan(K.google_worklist(spark, data_dir("sf0.01")))
     assert "TakeOrderedAndProject" in plan or "limit=5000" in plan.replace(" ", "")
+
+
+@pytest.mark.parametrize("job", [
+    L.restaurant_mart,
+])
+def test_inspections_are_shuffled_once_to_meet_places(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.01")))
+    assert "hashpartitioning(_cell_x" in plan
+    assert "hashpartitioning(app_libelle_etablissement" not in plan
