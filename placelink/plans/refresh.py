@@ -250,32 +250,39 @@ def place_changes(registry: DataFrame, export: DataFrame, key: str = "meta_osm_i
     """Per key: row counts on each side, the kind of change and the columns
     whose sets of distinct values differ between the sides."""
     cols = registry.columns
+    others = [c for c in cols if c != key]
     both = registry.select(*cols, F.lit(0).alias("_side")).unionByName(
         export.select(*cols, F.lit(1).alias("_side"))).where(F.col(key).isNotNull())
-    counts = both.groupBy(key).agg(
-        F.count_if(F.col("_side") == 0).cast("bigint").alias("registry_rows"),
-        F.count_if(F.col("_side") == 1).cast("bigint").alias("export_rows"))
-    rows = both.groupBy(*cols).agg(F.min("_side").alias("_lo"), F.max("_side").alias("_hi"))
-    row_diff = rows.groupBy(key).agg(F.count_if(F.col("_lo") == F.col("_hi")).alias("_one_sided_rows"))
-    others = [c for c in cols if c != key]
-    # Only keys whose row sets differ can have changed columns; the others
-    # skip the per-cell comparison.
-    differing = row_diff.where(F.col("_one_sided_rows") > 0).select(key)
-    cells = both.join(differing, key, "left_semi").select(key, "_side", F.explode(F.array(*[
+    rows = both.groupBy(*cols).agg(F.count_if(F.col("_side") == 0).alias("_old"),
+                                   F.count_if(F.col("_side") == 1).alias("_new"))
+    only_old, only_new = F.col("_new") == 0, F.col("_old") == 0
+    # Rows found on both sides need not travel: their values cannot tell the sides apart.
+    one = lambda where: F.first(F.when(where, F.struct(*others)), ignorenulls=True)
+    keys = rows.groupBy(key).agg(
+        F.sum("_old").alias("registry_rows"), F.sum("_new").alias("export_rows"),
+        F.count_if(only_old | only_new).alias("_one_sided_rows"),
+        F.greatest(F.count_if(F.col("_old") > 0), F.count_if(F.col("_new") > 0)).alias("_variants"),
+        one(only_old).alias("_before"), one(only_new).alias("_after"))
+    keys = keys.withColumn("_single", F.array_sort(F.array_compact(F.array(*[
+        F.when(~F.col("_before")[c].eqNullSafe(F.col("_after")[c]), F.lit(c)) for c in others]))))
+    # Most keys have one row on each side, which are compared as they are. Only
+    # keys with several different rows need their sets of values per column.
+    several = keys.where("_variants > 1 and _one_sided_rows > 0 and registry_rows > 0 and export_rows > 0").select(key)
+    cells = rows.join(several, key, "left_semi").select(key, "_old", "_new", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"),
                  F.to_json(F.struct(F.col(c).alias("v")), {"ignoreNullFields": "false"}).alias("value"))
         for c in others])).alias("_cell"))
-    values = cells.groupBy(key, "_cell.column", "_cell.value").agg(
-        F.min("_side").alias("_lo"), F.max("_side").alias("_hi"))
-    col_diff = values.where(F.col("_lo") == F.col("_hi")).groupBy(key).agg(
+    values = cells.groupBy(key, "_cell.column", "_cell.value").agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    col_diff = values.where("_old = 0 or _new = 0").groupBy(key).agg(
         F.sort_array(F.collect_set("column")).alias("_changed"))
-    out = counts.join(row_diff, key).join(col_diff, key, "left")
+    out = keys.select(key, "registry_rows", "export_rows", "_one_sided_rows", F.when(
+        F.col("_variants") == 1, F.col("_single")).alias("_single")).join(col_diff, key, "left")
     change = (F.when(F.col("registry_rows") == 0, F.lit("new"))
               .when(F.col("export_rows") == 0, F.lit("gone"))
               .when(F.col("_one_sided_rows") == 0, F.lit("same"))
               .otherwise(F.lit("changed")))
     changed_cols = F.when(change.isin("new", "gone"), F.lit(None).cast("array<string>")).otherwise(
-        F.coalesce(F.col("_changed"), F.array().cast("array<string>")))
+        F.coalesce("_single", "_changed", F.array().cast("array<string>")))
     return out.select(key, "registry_rows", "export_rows", change.alias("change"),
                       changed_cols.alias("changed_columns"))
 

@@ -5,6 +5,7 @@ import pytest
 from conftest import data_dir
 from placelink.plans import linkage as L
 from placelink.plans import lookups as K
+from placelink.plans.refresh import place_changes
 
 
 def _plan(df) -> str:
@@ -41,3 +42,24 @@ def test_inspections_are_shuffled_once_to_meet_places(spark, job):
     plan = _plan(job(spark, data_dir("sf0.01")))
     assert "hashpartitioning(_cell_x" in plan
     assert "hashpartitioning(app_libelle_etablissement" not in plan
+
+
+def _generated_rows(node) -> int:
+    own = node.metrics().apply("numOutputRows").value() if node.nodeName() == "Generate" else 0
+    return own + sum(_generated_rows(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_only_keys_with_several_rows_are_compared_value_by_value(spark):
+    schema = "k string, a string, b string"
+    old = [(str(i), "x", None) for i in range(50)] + [("two", "x", "1"), ("two", "y", "1"), ("gone", "x", "1")]
+    new = [(str(i), "x", "z") for i in range(50)] + [("two", "y", "1"), ("two", "y", "2"), ("new", "x", "1")]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = place_changes(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema), "k")
+        got = {r["k"]: (r["registry_rows"], r["export_rows"], r["change"], r["changed_columns"]) for r in df.collect()}
+        generated = _generated_rows(df._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert got == {str(i): (1, 1, "changed", ["b"]) for i in range(50)} | {
+        "two": (2, 2, "changed", ["a", "b"]), "gone": (1, 0, "gone", None), "new": (0, 1, "new", None)}
+    assert generated == 3 * 2  # the three different rows of "two", two values each
