@@ -91,8 +91,9 @@ def update_mart(folder: str, staged_inspections: DataFrame, old_places: DataFram
     replace_table(changed_places(R.prepare_places(old_places), places), folder, "changed_places")
     changed = read_table(spark, folder, "changed_places")
     at_changed = (F.col("name") == F.col("osm_name")) & (F.col("meta_geo_point") == F.col("geo_osm"))
-    pairs = R.candidate_pairs(R.prepare_inspections(staged_inspections), places.join(changed, at_changed, "left_semi"),
-                              with_wkb=False, hot=R.restaurant_hot_cells(staged_inspections))
+    hot = R.restaurant_hot_cells(staged_inspections)
+    pairs = R.candidate_pairs(R.deal_inspections(staged_inspections, hot), places.join(changed, at_changed, "left_semi"),
+                              with_wkb=False, hot=hot)
     replace_table(R.link_restaurants(pairs, google_ratings, tripadvisor_ratings, latest_only=True), folder, "relinked")
     relinked, current = read_table(spark, folder, "relinked"), read_table(spark, folder, MART)
     place = ["osm_name", "geo_osm"]
