@@ -3,6 +3,7 @@
 import pytest
 
 from conftest import data_dir
+from placelink.plans import analytics as A
 from placelink.plans import linkage as L
 from placelink.plans import lookups as K
 from placelink.plans.refresh import place_changes
@@ -37,6 +38,7 @@ def test_worklist_ranks_only_a_bounded_prefix(spark):
 
 @pytest.mark.parametrize("job", [
     L.restaurant_mart,
+    A.match_rate_by_department_job,
 ])
 def test_inspections_are_shuffled_once_to_meet_places(spark, job):
     plan = _plan(job(spark, data_dir("sf0.01")))
