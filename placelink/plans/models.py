@@ -17,8 +17,10 @@ from placelink.sources.tables import define_view, publish, read_log
 
 
 def _candidate_pairs(spark: SparkSession) -> DataFrame:
-    return R.candidate_pairs(spark.table("prepare_inspections"), spark.table("prepare_places"),
-                             hot=R.restaurant_hot_cells(spark.table("stage_inspections")))
+    # Prepared here, so that the distinct and the join share one shuffle.
+    staged = spark.table("stage_inspections")
+    hot = R.restaurant_hot_cells(staged)
+    return R.candidate_pairs(R.deal_inspections(staged, hot), spark.table("prepare_places"), hot=hot)
 
 
 # Views over the staged tables, each after those it reads.
