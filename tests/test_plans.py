@@ -40,6 +40,7 @@ def test_worklist_ranks_only_a_bounded_prefix(spark):
     L.restaurant_mart,
     A.match_rate_by_department_job,
     A.unmatched_inspections_job,
+    A.nearest_place_per_inspection_job,
 ])
 def test_inspections_are_shuffled_once_to_meet_places(spark, job):
     plan = _plan(job(spark, data_dir("sf0.01")))
