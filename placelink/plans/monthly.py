@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from placelink.plans import enrich as E
 from placelink.plans import linkage as L
+from placelink.plans.enrichment import GOOGLE_WORKLIST_COLUMNS
 from placelink.plans.lookups import DEFAULT_RUN_DATE
 from placelink.plans.refresh import build_models
 from placelink.session import new_run_folder
 from placelink.sources.tables import read_log, read_table, replace_table
 
 ANSWERS = "service_answers"
+WORKLIST_SOURCE = [c for c in GOOGLE_WORKLIST_COLUMNS if c != "ranking"]
 LOGS = (L.TEXT_SEARCH_LOG, L.LOCATION_SEARCH_LOG, L.LOCATION_DETAILS_LOG)
 
 
@@ -31,10 +33,11 @@ def recorded_answers(spark: SparkSession, root: str, service: str) -> DataFrame:
 
 
 def start_run(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
-    """A run folder with copies of the response logs, and the current mart."""
+    """A run folder with copies of the response logs, and the current mart
+    with the columns that the worklists take."""
     work = new_run_folder(spark, "monthly")
     E.seed_logs(spark, work, {name: read_log(spark, root, name) for name in LOGS})
-    replace_table(L.restaurant_mart(spark, root), work, "current_mart")
+    replace_table(L.restaurant_mart(spark, root).select(*WORKLIST_SOURCE), work, "current_mart")
     return work, read_table(spark, work, "current_mart")
 
 
