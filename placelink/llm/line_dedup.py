@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 CUT = r"[ \t\n.,;:!?](?:(?<=[nrstNRST][ \t])|(?<=[\n.,;:!?])[\n.,;:!? \t\r\x0b\f]*+)"
 # Stops of East Asian scripts, which need no blank. Few texts have them, and looking for them takes long.
 WIDE_STOPS = "、。！，：；？"
+# The first bytes of their UTF-8 forms. Few texts hold these, and two are found faster than seven stops.
+WIDE_BYTES = (b"\xe3\x80", b"\xef\xbc")
 # Marks the cuts while a text is split. Unicode keeps this code free of characters; a text that is cut loses it.
 _MARK = "\uffff"
 # Characters of a repeated run from which it counts as a copied passage (some 25 words).
@@ -34,11 +36,16 @@ MIN_CHARACTERS = 150
 WINDOW, GROUP = 3, 6
 
 
+def _document() -> Column:
+    """``doc`` out of its two fields. Rows of hashes carry these as plain columns, which are smaller and sort faster."""
+    return F.struct("id", "version").alias("doc")
+
+
 def _pieces(text: str, whole: bool) -> Column:
     """Pieces of a text: ``whole`` ones add up to the text, others lack what the cut matched."""
     has_wide = F.lit(False)
-    for stop in WIDE_STOPS:
-        has_wide = has_wide | F.contains(F.col(text), F.lit(stop))
+    for first in WIDE_BYTES:
+        has_wide = has_wide | F.contains(F.col(text).cast("binary"), F.lit(first))
     has_wide = (F.octet_length(text) > F.length(text)) & has_wide  # plain ASCII texts have none
     split = lambda cut: F.split(F.regexp_replace(text, cut, "$0" + _MARK), _MARK) if whole else F.split(text, cut)
     return F.when(has_wide, split(f"{CUT}|[{WIDE_STOPS}]")).otherwise(split(CUT))
@@ -65,10 +72,9 @@ def shared_places(texts: DataFrame) -> DataFrame:
         least = least.select("doc", _with_later("least", distance, lambda a, b: F.least(a, b)))
     # A representative counts once for all the groups in a row that it stands for.
     new = lambda hash, i: F.when((i == 0) | (F.get("least", i - 1) != hash), F.struct(hash.alias("hash"), i.alias("at")))
-    prints = least.select("doc", F.inline(F.array_compact(F.transform("least", new))))
-    same = Window.partitionBy("hash").orderBy("doc")
-    shared = prints.withColumn("others", F.coalesce(F.lag("doc").over(same), F.lead("doc").over(same)))
-    return shared.where("others is not null").groupBy("doc").agg(F.collect_set("at").alias("starts")).select(
+    prints = least.select("doc.*", F.inline(F.array_compact(F.transform("least", new))))
+    shared = prints.withColumn("holders", F.count("*").over(Window.partitionBy("hash"))).where("holders > 1")
+    return shared.groupBy(_document()).agg(F.collect_list("at").alias("starts")).select(
         "doc", F.array_distinct(F.flatten(F.transform(
             "starts", lambda at: F.sequence(at, at + 2 * GROUP - 2)))).alias("places"))
 
@@ -82,10 +88,10 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     """
     near = _windows(texts.join(shared_places(texts), "doc"), "places")
     windows = near.select("doc", F.explode(F.filter("places", lambda at: at < F.size("windows"))).alias("at"),
-                          "windows").select("doc", "at", F.get("windows", F.col("at")).alias("hash"))
-    first = F.first("doc").over(Window.partitionBy("hash").orderBy("doc"))
-    found = windows.withColumn("first", first).where("first < doc").groupBy("doc").agg(
-        F.array_sort(F.collect_set("at")).alias("at"))
+                          "windows").select("doc.*", F.get("windows", F.col("at")).alias("hash"), "at")
+    rank = F.rank().over(Window.partitionBy("hash").orderBy("id", "version"))
+    found = windows.withColumn("rank", rank).where("rank > 1").groupBy(_document()).agg(
+        F.sort_array(F.collect_list("at")).alias("at"))
     firsts = F.filter("at", lambda s, i: (i == 0) | (F.get("at", i - 1) < s - 1))
     lasts = F.filter("at", lambda s, i: (i == F.size("at") - 1) | (F.get("at", i + 1) > s + 1))
     return found.select("doc", F.zip_with(firsts, lasts, lambda a, b: F.struct(
@@ -104,8 +110,8 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     one document. Rows with a null id come first in the order. All columns are
     kept.
     """
-    # Tells rows of one id apart.
-    document = F.struct(F.col(doc_id).alias("id"), F.hash(text).alias("hash"))
+    # The version tells rows of one id apart.
+    document = F.struct(F.col(doc_id).alias("id"), F.hash(text).alias("version"))
     texts = docs.select(document.alias("doc"), F.col(text).alias("text"))
     out = texts.join(repeated_runs(texts), "doc", "left")
     out = out.withColumn("pieces", F.when(F.col("runs").isNotNull(), _pieces("text", whole=True)))

@@ -94,6 +94,23 @@ def test_fifty_words_without_punctuation_are_found_within_sentences(spark):
     assert sum(len(f.split()) <= len(t.split()) - 25 for f, t in zip(found[200:], texts[200:], strict=True)) >= 198
 
 
+def test_passages_with_east_asian_stops_are_found(spark):
+    """Made-up texts without blanks, cut by these stops alone."""
+    rng = random.Random(8)
+    text = lambda n: "".join("".join(chr(rng.randrange(0x4e00, 0x9000)) for _ in range(20)) + stop
+                             for stop in (line_dedup.WIDE_STOPS * 2)[:n])
+    passage, own = text(14), [text(3) for _ in range(3)]
+    assert _without_passages(spark, [own[0] + passage, own[1] + passage + own[2]]) == [own[0] + passage, own[1] + own[2]]
+    assert all(stop.encode().startswith(line_dedup.WIDE_BYTES) for stop in line_dedup.WIDE_STOPS)
+
+
+def test_hashes_of_passages_are_sorted_by_plain_columns(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id int, text string")
+    plan = line_dedup.drop_repeated_passages(docs)._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not any("doc#" in line for line in windows)
+
+
 def test_passages_equal_a_comparison_of_all_windows(spark):
     """Made-up texts of short sentences, each of which is one piece."""
     rng = random.Random(9)
